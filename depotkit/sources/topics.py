@@ -70,10 +70,9 @@ def topic_stream_source(spark: SparkSession, topic: Topic, max_per_batch: int |
         if max_per_batch:
             r = r.option("maxOffsetsPerTrigger", str(max_per_batch))
         return r.load()
-    r = spark.readStream.schema(ENVELOPE)
-    if max_per_batch:
-        r = r.option("maxFilesPerTrigger", str(max_per_batch))
-    return r.parquet(topic.path).where(F.col("topic") == topic.name)
+    from depotkit.streaming.batches import file_stream
+    return file_stream(spark, topic.path, ENVELOPE, max_files=max_per_batch).where(
+        F.col("topic") == topic.name)
 
 
 def topic_publish(df: DataFrame, topic: Topic, batch_time=None) -> None:
