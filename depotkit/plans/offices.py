@@ -186,19 +186,54 @@ def office_daily_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("office_id").alias("offices"))
 
 
-# Reference SQL for the parsing rules; DuckDB's JSON functions give types
-# BIGINT/UBIGINT for integers, BOOLEAN and VARCHAR.
-PARSED_SQL = """
-WITH t AS (SELECT partition, "offset", "timestamp", value, try(decode(value)) AS txt FROM office_msgs),
-j AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS o FROM t)
-SELECT partition, "offset", "timestamp", value,
+# Reference SQL for the parsing rules; DuckDB's JSON functions name the
+# types BIGINT/UBIGINT for integers, BOOLEAN, VARCHAR and NULL.
+DECODED_SQL = """
+WITH t AS (SELECT partition, "offset", "timestamp", value, try(decode(value)) AS txt FROM office_msgs)
+SELECT *, CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' THEN txt::JSON END AS o FROM t
+"""
+
+PARSED_SQL = f"""
+SELECT partition, "offset", "timestamp", value, txt, o,
   CASE WHEN json_type(o, '$.office_id') IN ('BIGINT', 'UBIGINT') THEN CAST(o->>'$.office_id' AS BIGINT) END AS office_id,
   CASE WHEN json_type(o, '$.wh_id') IN ('BIGINT', 'UBIGINT') THEN CAST(o->>'$.wh_id' AS BIGINT) END AS wh_id,
   CASE WHEN json_type(o, '$.isdeleted') = 'BOOLEAN' THEN CAST(o->>'$.isdeleted' AS BOOLEAN) END AS isdeleted,
-  CASE WHEN json_type(o, '$.entry') = 'VARCHAR' THEN o->>'$.entry' END AS entry
-FROM j
+  CASE WHEN json_type(o, '$.entry') = 'VARCHAR' THEN o->>'$.entry' END AS entry,
+  coalesce(json_type(o, '$.office_id') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+  OR coalesce(json_type(o, '$.wh_id') NOT IN ('BIGINT', 'UBIGINT', 'NULL'), false)
+  OR coalesce(json_type(o, '$.isdeleted') NOT IN ('BOOLEAN', 'NULL'), false)
+  OR coalesce(json_type(o, '$.entry') NOT IN ('VARCHAR', 'NULL'), false) AS bad_type
+FROM ({DECODED_SQL})
 """
 
+OFFICE_MSG_QUARANTINE_SQL = f"""
+SELECT partition, "offset", reason, value FROM (
+  SELECT partition, "offset", value, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN octet_length(value) = 0 THEN 'empty_value'
+    WHEN txt IS NULL THEN 'bad_utf8'
+    WHEN o IS NULL THEN 'bad_json'
+    WHEN bad_type THEN 'bad_type'
+    WHEN office_id IS NULL THEN 'missing_key'
+    WHEN office_id < 0 OR wh_id < 0 OR wh_id > 65535 THEN 'out_of_range' END AS reason
+  FROM ({PARSED_SQL})) WHERE reason IS NOT NULL
+"""
+
+OFFICE_MSG_CONFORM_SQL = f"""
+SELECT partition, "offset", coalesce(office_id, 0) AS office_id, CAST(coalesce(wh_id, 0) AS INTEGER) AS wh_id,
+       CAST(CASE WHEN isdeleted THEN 1 ELSE 0 END AS SMALLINT) AS isdeleted, 'kafka' AS entry
+FROM ({PARSED_SQL})
+WHERE (office_id IS NULL OR office_id >= 0) AND (wh_id IS NULL OR wh_id BETWEEN 0 AND 65535)
+"""
+
+OFFICE_LATEST_STATUS_SQL = f"""
+SELECT office_id, wh_id, isdeleted, entry, "timestamp" AS last_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY office_id ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) AS rn
+  FROM ({PARSED_SQL}) WHERE office_id IS NOT NULL) WHERE rn = 1
+"""
+
+OFFICE_DIM_LOAD_SQL = "SELECT office_id, open_date FROM office_dim"
+
 OFFICE_UNMATCHED_SQL = f"""
 SELECT office_id, count(*) AS messages, min("timestamp") AS first_at, max("timestamp") AS last_at
 FROM ({PARSED_SQL}) p WHERE office_id IS NOT NULL

@@ -31,12 +31,11 @@ MAX_FILES = 100
 MAX_BYTES = 128 * 1024 * 1024
 
 
-def _source(spark: SparkSession, path: str) -> DataFrame:
-    return file_stream(spark, path, spark.read.parquet(path).schema,
-                       max_files=MAX_FILES, max_bytes=MAX_BYTES)
+def _source(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+    return file_stream(spark, path, spark.read.parquet(path).schema, max_bytes=max_bytes)
 
 
-def shk_buffer_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Gather landed loads of item events into few large appends to the log.
 
     The file stream bounds each flush by size (bytes and files per batch);
@@ -46,20 +45,20 @@ def shk_buffer_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = fresh_path(spark, "item_log")
     log = BatchAppendTable(spark, f"{root}/log")
-    src = _source(spark, f"{data_dir}/shk_moves.parquet").select(
+    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
         "shk_id", "dt", "state_id", "load_id", "seq")
     run_until_done(src, lambda b, i: log.write(b, i, order_by=["shk_id"]), f"{root}/_checkpoint")
     return log.read().select("shk_id", "dt", "state_id", "load_id", "seq")
 
 
-def shk_incremental_view(spark: SparkSession, data_dir: str,
+def shk_incremental_view(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
                          created: str = "2024-06-15 00:00:00") -> DataFrame:
     """Current state maintained only from loads that arrive after the view
     was created; earlier loads are never read (no backfill)."""
     root = fresh_path(spark, "item_view")
     storage.write_text(spark, f"{root}/_created", created)
     since = utc(storage.read_text(spark, f"{root}/_created"))
-    src = (_source(spark, f"{data_dir}/shk_moves.parquet")
+    src = (_source(spark, f"{data_dir}/shk_moves.parquet", max_bytes)
            .where(F.col("loaded_at") > F.lit(since)).select("shk_id", "dt", "state_id", "seq"))
     target = BatchAppendTable(spark, f"{root}/target")
 
@@ -72,7 +71,7 @@ def shk_incremental_view(spark: SparkSession, data_dir: str,
 
 
 def shk_current_stream_upsert(spark: SparkSession, data_dir: str,
-                              compact_every: int = 20) -> DataFrame:
+                              compact_every: int = 20, max_bytes: int = MAX_BYTES) -> DataFrame:
     """The current-state table kept up to date from the item log as a stream.
 
     The stored table is the starting content (rank 0); streamed events rank
@@ -85,7 +84,7 @@ def shk_current_stream_upsert(spark: SparkSession, data_dir: str,
     start = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
     table.seed(start.select("shk_id", "dt", "state_id", F.lit(0).alias("_src"),
                             F.lit(None).cast("long").alias("seq")))
-    src = _source(spark, f"{data_dir}/shk_moves.parquet").select(
+    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
         "shk_id", "dt", "state_id", F.lit(1).alias("_src"), "seq")
     q = stream_upsert_latest(src, table, f"{root}/_checkpoint", compact_every=compact_every)
     q.awaitTermination()
@@ -102,12 +101,12 @@ def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], nam
     return table.read()
 
 
-def shk_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Events per UTC hour of event time and state, from the item log read
     as a stream. Copies (same ``seq``) count once; late events always count,
     so state is kept without a watermark: the de-duplication keys grow with
     the log, the counts with hours times states."""
-    src = _source(spark, f"{data_dir}/shk_moves.parquet").select("seq", "dt", "state_id")
+    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select("seq", "dt", "state_id")
     counts = (src.dropDuplicates(["seq"])
                  .groupBy(F.window("dt", "1 hour").alias("w"), "state_id")
                  .agg(F.count(F.lit(1)).alias("events"))
@@ -116,19 +115,19 @@ def shk_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts")
 
 
-def dq_stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_stream_profile(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Daily write-off counts kept current from write-offs read as a stream;
     a late row updates its day."""
-    src = _source(spark, f"{data_dir}/shk_writeoffs.parquet").select("dt_last", "shk_id", "employee_id")
+    src = _source(spark, f"{data_dir}/shk_writeoffs.parquet", max_bytes).select("dt_last", "shk_id", "employee_id")
     counts = src.groupBy(utc_day("dt_last").alias("dt_date")).agg(
         F.count("shk_id").alias("qty_shk"), F.count("employee_id").alias("qty_employee_id"),
         F.count(F.when(F.col("shk_id") < 1, 1)).alias("qty_null_shk_id"))
     return _running_counts(spark, counts, ["dt_date"], "dq_stream_profile")
 
 
-def loss_mart_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_mart_stream_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Loss-mart counts kept current from lost items read as a stream."""
-    src = _source(spark, f"{data_dir}/lost_shk.parquet").select("shk_id", *GROUP)
+    src = _source(spark, f"{data_dir}/lost_shk.parquet", max_bytes).select("shk_id", *GROUP)
     return _running_counts(spark, loss_counts(src), GROUP, "loss_mart_stream").select("qty", *GROUP)
 
 

@@ -88,6 +88,11 @@ def topic_replay_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_payload(msgs).select("partition", "offset", "timestamp", "payload", "is_empty")
 
 
+TOPIC_REPLAY_DECODE_SQL = """
+SELECT partition, "offset", "timestamp", try(decode(value)) AS payload, value IS NULL AS is_empty FROM office_msgs
+"""
+
+
 def publish_lost_items(spark: SparkSession, data_dir: str, topic: Topic) -> None:
     """One unkeyed JSON message ``{"shk_id", "tare_id"}`` per lost-item row."""
     rows = read_table(spark, f"{data_dir}/lost_shk.parquet", ["shk_id", "tare_id"])

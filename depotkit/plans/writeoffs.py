@@ -215,3 +215,12 @@ def writeoff_state_asof(spark: SparkSession, data_dir: str,
                        slice_rows=slice_rows)
     return joined.select("dt_last", F.col("_id").alias("shk_id"), "state_id",
                          "asof_state_id", "asof_dt")
+
+
+WRITEOFF_STATE_ASOF_SQL = """
+WITH v AS (SELECT shk_id, dt, arg_max(state_id, seq) AS state_id FROM shk_moves GROUP BY 1, 2)
+SELECT w.dt_last, w.shk_id, w.state_id,
+       CASE WHEN w.shk_id >= 1 THEN v.state_id END AS asof_state_id,
+       CASE WHEN w.shk_id >= 1 THEN v.dt END AS asof_dt
+FROM shk_writeoffs w ASOF LEFT JOIN v ON w.shk_id = v.shk_id AND w.dt_last >= v.dt
+"""
