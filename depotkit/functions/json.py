@@ -36,11 +36,25 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
              .withColumn("is_empty", F.col(value).isNull())
 
 
+# Closes the array that a payload is parsed in (see json_object); a payload
+# would have to contain this exact text to fool the completeness check.
+END_MARK = "\u241e-end-of-payload"
+
+
 def json_object(text: Column) -> Column:
     """A VARIANT holding the text's JSON object, NULL unless the text is
-    exactly one complete JSON object."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    exactly one complete JSON object.
+
+    The parser stops after the first complete value and ignores what
+    follows, so the text is parsed as ``[text, END_MARK]``: it is one
+    complete value exactly when the mark is the array's second and last
+    element. This costs one parse per payload.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
+                & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    return F.when(complete & F.schema_of_variant(first).startswith("OBJECT<"), first)
 
 
 def field_type(obj: Column, name: str) -> Column:

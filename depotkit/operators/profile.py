@@ -34,11 +34,16 @@ QTY_NAMES = {"shk_id": "qty_shk"}
 
 def distinct_count(c: str | Column, exact: bool = True, lg_config_k: int = 16) -> Column:
     """Distinct non-NULL values: exact, or a mergeable HLL sketch estimate
-    (lgConfigK 16: about 0.4% relative standard error)."""
+    (lgConfigK 16: about 0.4% relative standard error).
+
+    The sketch is fed a 64-bit hash of each non-NULL value: the sketch
+    itself would skip empty strings, which are values here.
+    """
     col = F.col(c) if isinstance(c, str) else c
     if exact:
         return F.count_distinct(col)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+    hashed = F.when(col.isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)).cast("double")
 
 
 def conditional_count(condition: Column) -> Column:

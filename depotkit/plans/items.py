@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from depotkit.functions.columns import utc, utc_day, utc_hour
 from depotkit.operators.latest import latest_by_key
+from depotkit.operators.profile import distinct_count
 from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, lag_within, lead_within,
                                         running_within, slice_keys)
 from depotkit.session import fresh_path
@@ -280,9 +281,6 @@ SELECT CAST(timezone('UTC', dt) AS DATE) AS day, state_id, count(*) AS events, c
 FROM (SELECT DISTINCT ON (seq) * FROM shk_moves) GROUP BY 1, 2
 """
 
-# HyperLogLog++ relative standard deviation: 0.4% keeps each daily estimate
-# within 2% of the exact count by a margin of five standard deviations.
-APPROX_RSD = 0.004
 
 
 def shk_daily_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +288,7 @@ def shk_daily_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     task sketches its rows and only sketches cross the shuffle."""
     m = moves(spark, data_dir, ["shk_id", "dt"])
     return (m.groupBy(utc_day("dt").alias("day"))
-             .agg(F.approx_count_distinct(KEY, APPROX_RSD).cast("double").alias("items_est")))
+             .agg(distinct_count(KEY, exact=False).alias("items_est")))
 
 
 def shk_top_items(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

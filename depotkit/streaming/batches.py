@@ -29,7 +29,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
         r = r.option("maxBytesPerTrigger", str(max_bytes))
     elif max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
-    if storage.is_dir(spark, path):
+    if any(ch in path for ch in "*?[") or storage.is_dir(spark, path):
         return r.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return r.option("pathGlobFilter", name).parquet(folder)
