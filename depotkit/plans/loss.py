@@ -163,7 +163,7 @@ def loss_mart_json_records(spark: SparkSession, data_dir: str, run_at: str = RUN
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Target rows with the same keys replaced by ``updates``; other target
     rows kept unchanged; new keys added."""
-    kept = target.join(updates.select(*keys), keys, "left_anti")
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 

@@ -105,8 +105,8 @@ def upsert_by_batch(table: VersionedTable, updates: DataFrame, keys: Sequence[st
     before = [v for v in table.versions() if v <= batch_id]
     if before:
         prev = table.spark.read.parquet(table.path(before[-1]))
-        kept = prev.join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates.select(*prev.columns))
+        kept = prev.join(updates.select(*keys), list(keys), "left_anti").select(*updates.columns)
+        merged = kept.unionByName(updates)
     else:
         merged = updates
     table.write(merged, version=batch_id + 1)
