@@ -41,6 +41,43 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
 END_MARK = "\u241e-end-of-payload"
 
 
+def with_json_fields(df: DataFrame, value: str, fields: Mapping[str, str],
+                     keep: Sequence[str]) -> DataFrame:
+    """Decode and parse a binary JSON payload once, in stages, keeping
+    ``keep`` and adding ``_text`` (decoded text), ``_obj`` (the object or
+    NULL) and ``_t_<field>`` (each field's VARIANT type name).
+
+    Each stage is its own projection referenced by column, so the
+    optimizer keeps one parse per payload instead of repeating it in every
+    expression that inspects the result.
+    """
+    staged = df.select(*keep, F.col(value).alias("_value"),
+                       decode_utf8(F.col(value)).alias("_text"))
+    staged = staged.withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(f', "{END_MARK}"]'))))
+    complete = ((F.try_variant_get("_wrapped", "$[1]", "string") == F.lit(END_MARK))
+                & F.try_variant_get("_wrapped", "$[2]", "variant").isNull())
+    staged = staged.withColumn("_first", F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
+    staged = staged.withColumn(
+        "_obj", F.when(F.schema_of_variant("_first").startswith("OBJECT<"), F.col("_first")))
+    staged = staged.select(*keep, "_value", "_text", "_obj")
+    return staged.select("*", *[F.schema_of_variant(F.variant_get("_obj", f"$.{n}", "variant"))
+                                .alias(f"_t_{n}") for n in fields])
+
+
+def staged_field(name: str, json_type: str) -> Column:
+    """A field's value from :func:`with_json_fields` output when it holds
+    ``json_type``, else NULL."""
+    ok = F.col(f"_t_{name}").isin(*JSON_TYPES[json_type])
+    return F.when(ok, F.try_variant_get("_obj", f"$.{name}", SPARK_TYPES[json_type]))
+
+
+def staged_mistyped(name: str, json_type: str) -> Column:
+    """True when a field is present, not null and of another JSON type."""
+    t = F.col(f"_t_{name}")
+    return t.isNotNull() & (t != "VOID") & ~t.isin(*JSON_TYPES[json_type])
+
+
 def json_object(text: Column) -> Column:
     """A VARIANT holding the text's JSON object, NULL unless the text is
     exactly one complete JSON object.

@@ -11,10 +11,11 @@ into ``ceil(rows / slice_rows)`` equal-width ranges of its first order column
 (numeric or timestamp). Light keys form one slice. Every step that reads the
 slice id therefore agrees on it, whatever plan branch recomputes it.
 
-The summaries have one row per slice of a heavy key, at most about
-``2 * rows / slice_rows`` in total. They are broadcast only when their
-measured size is small (see :func:`maybe_broadcast`); otherwise they are
-joined by shuffle.
+The edge summaries have one row per slice of a heavy key. Heavy keys are
+counted before anything is broadcast: up to ``broadcast_rows`` heavy keys
+the heavy-key table and the summaries (about ``rows / slice_rows`` slices
+in all, plus one per heavy key) are broadcast; beyond it they are joined by
+shuffle.
 """
 
 from __future__ import annotations
@@ -40,43 +41,57 @@ def _order_number(c: str, df: DataFrame) -> Column:
     return F.col(c).cast("long")
 
 
-def maybe_broadcast(small: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join side that is broadcast only when its size is known to be small.
+class Sliced:
+    """Rows with a ``_slice`` column, whether any key was split, and whether
+    the per-slice summaries are small enough to broadcast."""
 
-    With adaptive execution on, the planner measures the side once it is
-    materialised and broadcasts it only below
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, keeping a shuffle
-    join otherwise; no extra job is needed. Without it, the rows are counted
-    against ``limit`` first.
-    """
-    spark = small.sparkSession
-    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        return small
-    return F.broadcast(small) if small.count() <= limit else small
+    def __init__(self, df: DataFrame, heavy: bool, small: bool = True):
+        self.df, self.heavy, self.small = df, heavy, small
+
+    def with_df(self, df: DataFrame) -> "Sliced":
+        return Sliced(df, self.heavy, self.small)
+
+    def side(self, summary: DataFrame) -> DataFrame:
+        return F.broadcast(summary) if self.small else summary
 
 
 def slice_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                slice_rows: int = DEFAULT_SLICE_ROWS,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Add ``_slice`` (0 for light keys, an order range for heavy ones) and
-    ``_heavy`` (whether the key was split)."""
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Sliced:
+    """Split keys with more than about ``slice_rows`` rows into ranges of
+    their first order column (``_slice``); light keys get slice 0.
+
+    Heavy keys are found on a sample that still holds about a hundred rows
+    of any key at the threshold, so the extra pass shuffles almost nothing.
+    The sample only sizes the ranges: slices are monotone in the order
+    whatever the sample shows, so results never depend on it. The heavy-key
+    table is counted before it is broadcast; when no key is heavy, the
+    scans below are plain windows with no edge work at all.
+    """
     keys, first = list(keys), order[0]
     num = _order_number(first, df)
-    stats = (df.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias("_n"), F.min(num).alias("_lo"),
-                    F.max(num).alias("_hi"))
-               .where(F.col("_n") > slice_rows))
-    heavy = stats.select(
-        *keys, "_lo",
-        # width of one slice so that the key splits into ceil(n / slice_rows)
-        (F.floor((F.col("_hi") - F.col("_lo")) / F.ceil(F.col("_n") / slice_rows)) + 1)
-        .alias("_width"))
-    heavy = maybe_broadcast(heavy, broadcast_rows)
-    out = df.join(heavy, keys, "left")
+    fraction = min(1.0, 100.0 / slice_rows)
+    sample = df.select(*keys, num.alias("_num"))
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=17)
+    heavy = (sample.groupBy(*keys)
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min("_num").alias("_lo"),
+                        F.max("_num").alias("_hi"))
+                   .where(F.col("_n") * (1.0 / fraction) > slice_rows)
+                   .select(*keys, "_lo",
+                           # equal ranges so the key splits into ceil(n / slice_rows)
+                           (F.floor((F.col("_hi") - F.col("_lo"))
+                                    / F.ceil(F.col("_n") * (1.0 / fraction) / slice_rows)) + 1)
+                           .cast("long").alias("_width")))
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        return Sliced(df.withColumn(SLICE, F.lit(0)).withColumn(HEAVY, F.lit(False)), False)
+    small = n_heavy <= broadcast_rows
+    out = df.join(F.broadcast(heavy) if small else heavy, keys, "left")
     sl = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((num - F.col("_lo")) / F.col("_width")).cast("int"))
-    return (out.withColumn(SLICE, sl).withColumn(HEAVY, F.col("_width").isNotNull())
-               .drop("_lo", "_width"))
+    return Sliced(out.withColumn(SLICE, sl).withColumn(HEAVY, F.col("_width").isNotNull())
+                     .drop("_lo", "_width"), True, small)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> Window:
@@ -94,22 +109,23 @@ def _slice_ends(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
                  .select(*keys, SLICE, *[F.col("_r._v_" + c).alias("_v_" + c) for c in cols]))
 
 
-def lead_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
-                cols: Sequence[str], prefix: str = "next_",
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lead_within(sliced: Sliced, keys: Sequence[str], order: Sequence[str],
+                cols: Sequence[str], prefix: str = "next_") -> DataFrame:
     """Add ``next_<c>`` for each of ``cols`` (the value on the key's next row
     in ``order``, NULL on its last row) and ``_has_next``."""
     keys, cols = list(keys), list(cols)
     w = _window(keys, order)
-    local = sliced.withColumn("_has_next", F.lead(F.lit(True)).over(w).isNotNull())
+    local = sliced.df.withColumn("_has_next", F.lead(F.lit(True)).over(w).isNotNull())
     for c in cols:
         local = local.withColumn(prefix + c, F.lead(c).over(w))
-    firsts = _slice_ends(sliced, keys, order, cols, first=True)
+    if not sliced.heavy:
+        return local
+    firsts = _slice_ends(sliced.df, keys, order, cols, first=True)
     edges = (firsts.withColumn("_to", F.lag(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
                    .where(F.col("_to").isNotNull())
                    .select(*keys, F.col("_to").alias(SLICE), F.lit(True).alias("_e"),
                            *[F.col("_v_" + c).alias("_e_" + c) for c in cols]))
-    joined = local.join(maybe_broadcast(edges, broadcast_rows), [*keys, SLICE], "left")
+    joined = local.join(sliced.side(edges), [*keys, SLICE], "left")
     for c in cols:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_has_next"), F.col(prefix + c)).otherwise(F.col("_e_" + c)))
@@ -117,22 +133,23 @@ def lead_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop("_e", *["_e_" + c for c in cols])
 
 
-def lag_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
-               cols: Sequence[str], prefix: str = "prev_",
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lag_within(sliced: Sliced, keys: Sequence[str], order: Sequence[str],
+               cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each of ``cols`` (the value on the key's previous
     row in ``order``, NULL on its first row) and ``_has_prev``."""
     keys, cols = list(keys), list(cols)
     w = _window(keys, order)
-    local = sliced.withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
+    local = sliced.df.withColumn("_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
     for c in cols:
         local = local.withColumn(prefix + c, F.lag(c).over(w))
-    lasts = _slice_ends(sliced, keys, order, cols, first=False)
+    if not sliced.heavy:
+        return local
+    lasts = _slice_ends(sliced.df, keys, order, cols, first=False)
     edges = (lasts.withColumn("_to", F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)))
                   .where(F.col("_to").isNotNull())
                   .select(*keys, F.col("_to").alias(SLICE), F.lit(True).alias("_e"),
                           *[F.col("_v_" + c).alias("_e_" + c) for c in cols]))
-    joined = local.join(maybe_broadcast(edges, broadcast_rows), [*keys, SLICE], "left")
+    joined = local.join(sliced.side(edges), [*keys, SLICE], "left")
     for c in cols:
         joined = joined.withColumn(
             prefix + c, F.when(F.col("_has_prev"), F.col(prefix + c)).otherwise(F.col("_e_" + c)))
@@ -140,10 +157,9 @@ def lag_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.drop("_e", *["_e_" + c for c in cols])
 
 
-def running_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
+def running_within(sliced: Sliced, keys: Sequence[str], order: Sequence[str],
                    value: str | Column, out: str, how: str = "max",
-                   exclusive: bool = True,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   exclusive: bool = True) -> DataFrame:
     """Add ``out``: the running ``max`` or ``sum`` of ``value`` over the key's
     rows before the current one in ``order`` (``exclusive``) or up to and
     including it. ``max`` works on structs, which gives "latest row so far"."""
@@ -152,10 +168,12 @@ def running_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
     combine = {"max": lambda a, b: F.greatest(a, b),
                "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))}[how]
     v = F.col(value) if isinstance(value, str) else value
-    base = sliced.withColumn("_val", v)
+    base = sliced.df.withColumn("_val", v)
     frame = (_window(keys, order).rowsBetween(Window.unboundedPreceding, -1) if exclusive
              else _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumn(out, fn("_val").over(frame))
+    if not sliced.heavy:
+        return local.drop("_val")
     heavy = base.where(F.col(HEAVY))
     totals = heavy.groupBy(*keys, SLICE).agg(fn("_val").alias("_t"))
     carry = (totals.withColumn("_carry", fn("_t").over(
@@ -163,7 +181,7 @@ def running_within(sliced: DataFrame, keys: Sequence[str], order: Sequence[str],
                       .rowsBetween(Window.unboundedPreceding, -1)))
                    .where(F.col("_carry").isNotNull())
                    .select(*keys, SLICE, "_carry"))
-    joined = local.join(maybe_broadcast(carry, broadcast_rows), [*keys, SLICE], "left")
+    joined = local.join(sliced.side(carry), [*keys, SLICE], "left")
     if how == "sum":
         res = F.when(F.col("_carry").isNull(), F.col(out)).otherwise(combine(F.col(out), F.col("_carry")))
     else:

@@ -401,8 +401,8 @@ def shk_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 6,
     gap = F.unix_seconds("dt") - F.unix_seconds("prev_dt")
     flagged = lagged.withColumn(
         "_new", F.when(F.col("prev_dt").isNull() | (gap > gap_hours * 3600), 1).otherwise(0))
-    numbered = running_within(flagged.drop("_has_prev", "prev_dt"), [KEY], order, "_new",
-                              "_session", how="sum", exclusive=False)
+    numbered = running_within(sliced.with_df(flagged.drop("_has_prev", "prev_dt")), [KEY], order,
+                              "_new", "_session", how="sum", exclusive=False)
     return (numbered.groupBy(KEY, "_session")
                     .agg(F.min("dt").alias("session_start"), F.max("dt").alias("session_end"),
                          F.count(F.lit(1)).alias("events"), F.count_distinct("state_id").alias("states"))

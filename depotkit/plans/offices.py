@@ -10,12 +10,15 @@ JSON object. Extra fields are ignored.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from depotkit.functions.columns import utc_day
-from depotkit.functions.json import decode_utf8, json_object, mistyped, typed_field
+from depotkit.functions.json import staged_field, staged_mistyped, with_json_fields
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.session import fresh_path
@@ -42,26 +45,29 @@ def dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_offices(df: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Typed payload fields next to the ``keep`` envelope columns, plus
-    ``_reason``: the first validation rule the message breaks (NULL if none)."""
-    text = decode_utf8(F.col("value"))
-    obj = json_object(text)
-    bad_type = None
-    for n, t in OFFICE_FIELDS.items():
-        m = mistyped(obj, n, t)
-        bad_type = m if bad_type is None else (bad_type | m)
-    office_id = typed_field(obj, "office_id", "integer")
-    wh_id = typed_field(obj, "wh_id", "integer")
-    reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-               .when(F.length("value") == 0, F.lit("empty_value"))
-               .when(text.isNull(), F.lit("bad_utf8"))
-               .when(obj.isNull(), F.lit("bad_json"))
-               .when(bad_type, F.lit("bad_type"))
-               .when(office_id.isNull(), F.lit("missing_key"))
-               .when(~in_range(office_id, wh_id), F.lit("out_of_range")))
-    return df.select(*keep, office_id.alias("office_id"), wh_id.alias("wh_id"),
-                     typed_field(obj, "isdeleted", "boolean").alias("isdeleted"),
-                     typed_field(obj, "entry", "string").alias("entry"),
-                     reason.alias("_reason"))
+    ``_reason``: the first validation rule the message breaks (NULL if none).
+    The payload is decoded and parsed once per message."""
+    keep = list(keep)
+    others = [c for c in keep if c != "value"]
+    staged = with_json_fields(df, "value", OFFICE_FIELDS, others)
+    fields = staged.select(*others, "_value", "_text", "_obj",
+                           *[staged_field(n, t).alias(n) for n, t in OFFICE_FIELDS.items()],
+                           reduce(lambda a, b: a | b,
+                                  [staged_mistyped(n, t) for n, t in OFFICE_FIELDS.items()]).alias("_bad_type"))
+    reason = (F.when(F.col("_value").isNull(), F.lit("null_value"))
+               .when(F.length("_value") == 0, F.lit("empty_value"))
+               .when(F.col("_text").isNull(), F.lit("bad_utf8"))
+               .when(F.col("_obj").isNull(), F.lit("bad_json"))
+               .when(F.col("_bad_type"), F.lit("bad_type"))
+               .when(F.col("office_id").isNull(), F.lit("missing_key"))
+               .when(~in_range(F.col("office_id"), F.col("wh_id")), F.lit("out_of_range")))
+    value = [F.col("_value").alias("value")] if "value" in keep else []
+    out = fields.select(*others, *value, *OFFICE_FIELDS, reason.alias("_reason"))
+    # The observed counts (messages, failures) mark the end of the parse
+    # stage: filters on the parsed fields stay above it instead of being
+    # rewritten into the parse expressions, which would repeat the parse.
+    return out.observe(f"office_messages_{uuid.uuid4().hex[:12]}",
+                       F.count(F.lit(1)).alias("messages"), F.count("_reason").alias("failed"))
 
 
 def in_range(office_id: Column, wh_id: Column) -> Column:

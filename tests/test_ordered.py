@@ -16,14 +16,14 @@ def _frame(spark):
     return spark.createDataFrame(rows, "k long, t long, v long")
 
 
-@pytest.mark.parametrize("slice_rows", [1, 7, 1000])
+@pytest.mark.parametrize("slice_rows", [1, 7, 1000, 10_000_000])
 def test_lead_lag_running_match_pandas(spark, slice_rows):
     df = _frame(spark)
     sliced = slice_keys(df, ["k"], ["t", "v"], slice_rows=slice_rows)
     out = lead_within(sliced, ["k"], ["t", "v"], ["t", "v"])
-    out = lag_within(out.drop("_has_next"), ["k"], ["t", "v"], ["t"])
-    out = running_within(out.drop("_has_prev"), ["k"], ["t", "v"], "v", "run_max", how="max")
-    out = running_within(out, ["k"], ["t", "v"], "v", "run_sum", how="sum", exclusive=False)
+    out = lag_within(sliced.with_df(out.drop("_has_next")), ["k"], ["t", "v"], ["t"])
+    out = running_within(sliced.with_df(out.drop("_has_prev")), ["k"], ["t", "v"], "v", "run_max", how="max")
+    out = running_within(sliced.with_df(out), ["k"], ["t", "v"], "v", "run_sum", how="sum", exclusive=False)
     got = out.select("k", "t", "v", "next_t", "next_v", "prev_t", "run_max", "run_sum").toPandas()
     pdf = df.toPandas().sort_values(["k", "t", "v"])
     g = pdf.groupby("k")
@@ -38,7 +38,7 @@ def test_lead_lag_running_match_pandas(spark, slice_rows):
 
 
 def test_heavy_key_is_split(spark):
-    sliced = slice_keys(_frame(spark), ["k"], ["t"], slice_rows=10)
+    sliced = slice_keys(_frame(spark), ["k"], ["t"], slice_rows=10).df
     slices = {r["_slice"] for r in sliced.where("k = 1").select("_slice").distinct().collect()}
     assert len(slices) > 10
     assert {r["_slice"] for r in sliced.where("k != 1").collect()} == {0}
