@@ -167,6 +167,27 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(updates.select(*target.columns))
 
 
+def mart_refresh_and_sync(lost_items: DataFrame, mart: LossMart, target: VersionedTable,
+                          run_at: _dt.datetime, jdbc: dict | None = None) -> DataFrame:
+    """One hourly run: recount lost items into a new mart load, read the
+    mart final, stamp the run time and upsert into the mart's copy.
+
+    ``target`` is a versioned table holding the copy; with ``jdbc``
+    (``url``, ``table``, ``properties``) the rows go to the database through
+    :func:`depotkit.sources.jdbc.jdbc_sync` instead. Returns the copy.
+    """
+    mart.append(loss_counts(lost_items.select("shk_id", *GROUP)), run_at)
+    final = mart_read_final(mart.read())
+    stamped = stamp_load_time(final, "dt_last_load", run_at).select("dt_last_load", "qty", *GROUP)
+    if jdbc:
+        from depotkit.sources.jdbc import jdbc_sync
+        jdbc_sync(stamped, jdbc["url"], jdbc["table"], GROUP, jdbc.get("properties", {}))
+        return stamped
+    current = target.read(stamped.schema)
+    target.write(upsert(current, stamped, GROUP))
+    return target.read()
+
+
 def loss_mart_sync(spark: SparkSession, data_dir: str, run_at: str = RUN_AT) -> DataFrame:
     """Upsert the stamped latest mart counts into the mart's copy.
 

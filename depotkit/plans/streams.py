@@ -19,15 +19,14 @@ from depotkit.operators.latest import latest_by_key
 from depotkit.plans import offices
 from depotkit.plans.loss import GROUP, loss_counts
 from depotkit.session import fresh_path
-from depotkit.sources import storage
 from depotkit.sources.tables import VersionedTable, read_table
 from depotkit.sources.topics import topic_stream_source
 from depotkit.streaming.batches import (BatchAppendTable, file_stream, run_until_done,
                                         upsert_by_batch)
+from depotkit.streaming.ingest import buffered_ingest, incremental_view, stream_enrich
 from depotkit.streaming.upsert import LatestStateTable, stream_upsert_latest
 
-# intake caps: files and bytes per micro-batch
-MAX_FILES = 100
+# intake cap: bytes of landed files per micro-batch
 MAX_BYTES = 128 * 1024 * 1024
 
 
@@ -38,17 +37,24 @@ def _source(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES) -> DataF
 def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Gather landed loads of item events into few large appends to the log.
 
-    The file stream bounds each flush by size (bytes and files per batch);
-    a processing-time trigger bounds it by time when run continuously. Each
-    flush is written sorted by item under its batch id, so a flush replayed
-    after a stop overwrites itself: no row is lost or doubled.
+    Each flush is bounded by size (about ``max_bytes`` of landed files) and,
+    when run continuously, by time (a processing-time trigger). Flushes are
+    stored sorted by item under their batch id, so a flush replayed after a
+    stop overwrites itself: no row is lost or doubled.
     """
     root = fresh_path(spark, "item_log")
-    log = BatchAppendTable(spark, f"{root}/log")
-    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
-        "shk_id", "dt", "state_id", "load_id", "seq")
-    run_until_done(src, lambda b, i: log.write(b, i, order_by=["shk_id"]), f"{root}/_checkpoint")
-    return log.read().select("shk_id", "dt", "state_id", "load_id", "seq")
+    landing = f"{data_dir}/shk_moves.parquet"
+    q = buffered_ingest(spark, landing, spark.read.parquet(landing).schema, f"{root}/log",
+                        f"{root}/_checkpoint", ["shk_id"], max_bytes=max_bytes,
+                        columns=["shk_id", "dt", "state_id", "load_id", "seq"])
+    _finish(q)
+    return BatchAppendTable(spark, f"{root}/log").read().select("shk_id", "dt", "state_id", "load_id", "seq")
+
+
+def _finish(q) -> None:
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
 
 
 def shk_incremental_view(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
@@ -56,20 +62,39 @@ def shk_incremental_view(spark: SparkSession, data_dir: str, max_bytes: int = MA
     """Current state maintained only from loads that arrive after the view
     was created; earlier loads are never read (no backfill)."""
     root = fresh_path(spark, "item_view")
-    storage.write_text(spark, f"{root}/_created", created)
-    since = utc(storage.read_text(spark, f"{root}/_created"))
-    src = (_source(spark, f"{data_dir}/shk_moves.parquet", max_bytes)
-           .where(F.col("loaded_at") > F.lit(since)).select("shk_id", "dt", "state_id", "seq"))
-    target = BatchAppendTable(spark, f"{root}/target")
+    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
+        "shk_id", "dt", "state_id", "seq", "loaded_at")
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        target.write(latest_by_key(batch, ["shk_id"], ["dt", "seq"], ["dt", "state_id", "seq"]), batch_id)
+    def latest(batch: DataFrame) -> DataFrame:
+        return latest_by_key(batch, ["shk_id"], ["dt", "seq"], ["dt", "state_id", "seq"])
 
-    run_until_done(src, step, f"{root}/_checkpoint")
-    rows = target.read("shk_id long, dt timestamp, state_id string, seq long")
+    _finish(incremental_view(spark, src, latest, root, f"{root}/_checkpoint",
+                             created_at=utc(created), arrival="loaded_at"))
+    rows = BatchAppendTable(spark, f"{root}/rows").read("shk_id long, dt timestamp, state_id string, seq long")
     return latest_by_key(rows, ["shk_id"], ["dt", "seq"], ["dt", "state_id"])
 
 
+def current_state_pipeline(spark: SparkSession, landing: str, root: str,
+                           max_bytes: int = MAX_BYTES, compact_every: int = 20) -> DataFrame:
+    """Landed item events -> item log -> current-state table, as two chained
+    checkpointed streams; returns the current state read final.
+
+    The log stream flushes landed files in large sorted appends; the
+    current-state stream reads the log folder and keeps one row per item
+    (newest ``dt``, then latest ``seq``), so a replayed or late row never
+    rolls an item back.
+    """
+    schema = spark.read.parquet(landing).schema
+    _finish(buffered_ingest(spark, landing, schema, f"{root}/log", f"{root}/_ck_log", ["shk_id"],
+                            max_bytes=max_bytes, columns=["shk_id", "dt", "state_id", "load_id", "seq"]))
+    log_schema = spark.read.parquet(f"{root}/log").schema
+    table = LatestStateTable(spark, f"{root}/current", ["shk_id"], ["dt", "seq"], ["state_id"])
+    table.seed(spark.createDataFrame([], "shk_id long, dt timestamp, seq long, state_id string"))
+    src = file_stream(spark, f"{root}/log", log_schema, max_bytes=max_bytes)
+    _finish(stream_upsert_latest(src, table, f"{root}/_ck_current", compact_every=compact_every))
+    return table.read().select("shk_id", "dt", "state_id")
+
+
 def shk_current_stream_upsert(spark: SparkSession, data_dir: str,
                               compact_every: int = 20, max_bytes: int = MAX_BYTES) -> DataFrame:
     """The current-state table kept up to date from the item log as a stream.
@@ -142,26 +167,33 @@ def enrich_batch(batch: DataFrame, dimension: DataFrame) -> tuple[DataFrame, Dat
     return rows, held.select("partition", "offset", F.lit("out_of_range").alias("reason"), "value")
 
 
+def dimension_stream_pipeline(spark: SparkSession, topic, dimension_path: str, root: str,
+                              max_per_batch: int = 100, every: str | None = None):
+    """Office messages from the topic's earliest offset -> typed, conformed
+    rows enriched with the dimension (re-read per batch) -> the office table,
+    with out-of-range rows in a quarantine table. Returns the started query
+    and the two tables."""
+    table = BatchAppendTable(spark, f"{root}/offices")
+    held = BatchAppendTable(spark, f"{root}/quarantine")
+    src = topic_stream_source(spark, topic, max_per_batch=max_per_batch)
+
+    def enrich(batch: DataFrame):
+        dim = spark.read.schema(offices.DIM_SCHEMA).parquet(dimension_path)
+        return enrich_batch(batch, dim)
+
+    q = stream_enrich(src, enrich, table, held, f"{root}/_checkpoint", every=every)
+    return q, table, held
+
+
 def office_stream_enrich(spark: SparkSession, data_dir: str, max_per_batch: int = 100) -> DataFrame:
     """Office change messages from the topic's earliest offset, typed,
     conformed, enriched with each office's open date and appended to the
     office table; out-of-range rows go to a quarantine table. The dimension
     is re-read for every batch, so a changed dimension applies from the
     next batch on."""
+    from depotkit.plans.topics import office_topic
     root = fresh_path(spark, "office_stream")
-    table = BatchAppendTable(spark, f"{root}/offices")
-    held_table = BatchAppendTable(spark, f"{root}/quarantine")
-    src = topic_stream_source(spark, offices_topic(data_dir), max_per_batch=max_per_batch)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rows, held = enrich_batch(batch, offices.dimension(spark, data_dir))
-        table.write(rows, batch_id)
-        held_table.write(held, batch_id)
-
-    run_until_done(src, step, f"{root}/_checkpoint")
+    q, table, _ = dimension_stream_pipeline(spark, office_topic(data_dir), f"{data_dir}/office_dim.parquet",
+                                            root, max_per_batch=max_per_batch)
+    _finish(q)
     return table.read("office_id long, wh_id int, open_date date, isdeleted smallint, entry string")
-
-
-def offices_topic(data_dir: str):
-    from depotkit.plans.topics import office_topic
-    return office_topic(data_dir)

@@ -111,14 +111,21 @@ def tare_topic_publish(spark: SparkSession, data_dir: str, topic: Topic | None =
     return topic_replay(spark, t).select("key", "value")
 
 
+def topic_round_trip(df: DataFrame, topic: Topic, schema: StructType) -> DataFrame:
+    """Publish the rows of ``df`` (the fields of ``schema``) as unkeyed JSON
+    messages, then read the topic from its first offset, committing nothing,
+    and parse every message back into typed rows."""
+    topic_publish(encode_json(df, schema.fieldNames()), topic)
+    msgs = topic_replay(df.sparkSession, topic)
+    parsed = msgs.select(F.from_json(F.col("value").cast("string"), schema).alias("m"))
+    return parsed.select(*[F.col(f"m.{c}") for c in schema.fieldNames()])
+
+
 def tare_topic_round_trip(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """Publish lost items' ids, then read the topic from its first offset
     and parse each message back into typed rows."""
-    t = _item_topic(spark, topic)
-    publish_lost_items(spark, data_dir, t)
-    msgs = topic_replay(spark, t)
-    parsed = msgs.select(F.from_json(F.col("value").cast("string"), ITEM_SCHEMA).alias("m"))
-    return parsed.select("m.shk_id", "m.tare_id")
+    rows = read_table(spark, f"{data_dir}/lost_shk.parquet", ["shk_id", "tare_id"])
+    return topic_round_trip(rows, _item_topic(spark, topic), ITEM_SCHEMA)
 
 
 TARE_TOPIC_ROUND_TRIP_SQL = "SELECT shk_id, tare_id FROM lost_shk"

@@ -40,6 +40,16 @@ def dq_report(df: DataFrame, start: str, end: str, grain: str = "day") -> DataFr
     raise ValueError(f"grain must be day or hour, not {grain!r}")
 
 
+def dq_report_job(spark: SparkSession, source: DataFrame, target_root: str, start: str, end: str,
+                  grain: str = "day") -> DataFrame:
+    """Profile ``[start, end)`` and replace the report table at
+    ``target_root`` (a new version, stored in period order)."""
+    report = dq_report(source, start, end, grain)
+    table = VersionedTable(spark, target_root)
+    table.write(report, order_by=["dt_date" if grain == "day" else "dt_hour"])
+    return table.read()
+
+
 def _store_report(spark: SparkSession, report: DataFrame, name: str, order: str) -> DataFrame:
     table = VersionedTable(spark, fresh_path(spark, name))
     table.write(report, order_by=[order])

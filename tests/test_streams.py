@@ -104,3 +104,27 @@ def test_latest_ignores_row_order(spark, odd):
 
 def test_env_points_at_tables():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_current_state_pipeline_equals_batch(spark, split_dir, odd):
+    root = tempfile.mkdtemp(prefix="depotkit-e2e-")
+    got = streams.current_state_pipeline(spark, f"{split_dir}/shk_moves.parquet", root, max_bytes=1,
+                                         compact_every=2)
+    assert_same(got, items.CURRENT_STATE_SQL, odd)
+
+
+def test_read_through_buffer_sees_pending_rows_once(spark, odd):
+    from depotkit.operators.buffer import read_through_buffer
+    from depotkit.streaming.ingest import buffered_ingest
+    root = tempfile.mkdtemp(prefix="depotkit-buffer-")
+    rows = spark.read.parquet(f"{odd}/lost_shk.parquet")
+    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for i, p in enumerate(parts[:2]):
+        p.write.mode("append").parquet(f"{root}/landing")
+    q = buffered_ingest(spark, f"{root}/landing", rows.schema, f"{root}/log", f"{root}/ck", ["shk_id"])
+    q.awaitTermination()
+    parts[2].write.mode("append").parquet(f"{root}/landing")
+    flushed = BatchAppendTable(spark, f"{root}/log").read()
+    landing = spark.read.schema(rows.schema).parquet(f"{root}/landing")
+    both = read_through_buffer(flushed, landing).drop("_source_file")
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)

@@ -89,3 +89,27 @@ def test_merge_statement_quotes_names():
                           ["dt_last_load", "qty", "lostreason_id", "state_id_last"])
     assert 'ON t."lostreason_id" = s."lostreason_id" AND t."state_id_last" = s."state_id_last"' in sql
     assert 'UPDATE SET "dt_last_load" = s."dt_last_load", "qty" = s."qty"' in sql
+
+
+def test_mart_refresh_and_sync_is_repeatable(spark, sf0001):
+    at = dt.datetime(2024, 7, 1, 0, 5, tzinfo=dt.timezone.utc)
+    root = tempfile.mkdtemp(prefix="depotkit-sync-")
+    mart = loss.LossMart(spark, f"{root}/mart")
+    target = VersionedTable(spark, f"{root}/copy")
+    target.write(read_table(spark, f"{sf0001}/loss_sync_target.parquet",
+                            ["dt_last_load", "qty", "lostreason_id", "state_id_last"]))
+    lost = loss.lost(spark, sf0001)
+    once = sorted(map(tuple, loss.mart_refresh_and_sync(lost, mart, target, at).collect()), key=repr)
+    twice = sorted(map(tuple, loss.mart_refresh_and_sync(lost, mart, target, at).collect()), key=repr)
+    assert once == twice
+    keys = {(r[2], r[3]) for r in once}
+    assert len(keys) == len(once)
+
+
+def test_aggregate_helpers(spark):
+    from depotkit.operators.aggregates import group_count, limit_rows, top_k_per_group
+    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 3), ("a", 5)], "g string, v long")
+    assert sorted(map(tuple, group_count(df, ["g"], "v").collect())) == [("a", 2), ("b", 1)]
+    top = top_k_per_group(df, ["g"], [F.desc_nulls_last("v")], 1).collect()
+    assert sorted((r["g"], r["v"]) for r in top) == [("a", 5), ("b", 3)]
+    assert [r["v"] for r in limit_rows(df.where("v is not null"), 2, ["v"]).collect()] == [1, 3]
