@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from depotkit.functions.columns import utc, utc_day, utc_hour
 from depotkit.operators.latest import latest_by_key
 from depotkit.operators.profile import distinct_count
-from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, lag_within, lead_within,
+from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, SLICE, lag_within, lead_within,
                                         running_within, slice_keys)
 from depotkit.session import fresh_path
 from depotkit.sources.tables import VersionedTable, log_append, read_table
@@ -55,10 +55,20 @@ def item_versions(df: DataFrame) -> DataFrame:
 
 
 def versions_with_next(df: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Versions with the item's next version time and state (NULL on the last)."""
-    v = item_versions(df.select(KEY, "dt", "state_id", "seq"))
-    sliced = slice_keys(v, [KEY], ["dt"], slice_rows=slice_rows)
-    return lead_within(sliced, [KEY], ["dt"], ["dt", "state_id"]).select(
+    """Versions with the item's next version time and state (NULL on the last).
+
+    Events are sliced and ordered by (dt, seq) once: rows of one ``dt`` never
+    straddle a slice, so the last row of each ``dt`` is that version, and
+    the next-version scan reuses the same partitioning and order without a
+    second shuffle.
+    """
+    raw = df.select(KEY, "dt", "state_id", "seq")
+    sliced = slice_keys(raw, [KEY], ["dt", "seq"], slice_rows=slice_rows)
+    w = Window.partitionBy(KEY, SLICE).orderBy("dt", "seq")
+    tagged = sliced.df.withColumn("_next_row_dt", F.lead("dt").over(w))
+    versions = tagged.where(F.col("_next_row_dt").isNull() | (F.col("_next_row_dt") != F.col("dt"))) \
+                     .drop("_next_row_dt")
+    return lead_within(sliced.with_df(versions), [KEY], ["dt"], ["dt", "state_id"]).select(
         KEY, "dt", "state_id", F.col("next_dt"), F.col("next_state_id"))
 
 

@@ -197,3 +197,31 @@ def office_stream_enrich(spark: SparkSession, data_dir: str, max_per_batch: int
                                             root, max_per_batch=max_per_batch)
     _finish(q)
     return table.read("office_id long, wh_id int, open_date date, isdeleted smallint, entry string")
+
+
+# Reference SQL: what each stream's table holds once every row is read.
+BUFFER_FLUSH_SQL = "SELECT shk_id, dt, state_id, load_id, seq FROM shk_moves"
+
+INCREMENTAL_VIEW_SQL = """
+SELECT shk_id, max(dt) AS dt, arg_max(state_id, (dt, seq)) AS state_id
+FROM shk_moves WHERE loaded_at > TIMESTAMPTZ '2024-06-15 00:00:00+00' GROUP BY 1
+"""
+
+STREAM_HOURLY_COUNTS_SQL = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt))) AS window_start,
+       timezone('UTC', date_trunc('hour', timezone('UTC', dt))) + INTERVAL 1 HOUR AS window_end,
+       state_id, count(*) AS events
+FROM (SELECT DISTINCT ON (seq) * FROM shk_moves) GROUP BY 1, 2, 3
+"""
+
+DQ_STREAM_PROFILE_SQL = """
+SELECT CAST(timezone('UTC', dt_last) AS DATE) AS dt_date, count(shk_id) AS qty_shk,
+       count(employee_id) AS qty_employee_id, count(*) FILTER (WHERE shk_id < 1) AS qty_null_shk_id
+FROM shk_writeoffs GROUP BY 1
+"""
+
+OFFICE_STREAM_ENRICH_SQL = f"""
+SELECT c.office_id, c.wh_id, CASE WHEN d.office_id IS NULL THEN DATE '1970-01-01' ELSE d.open_date END AS open_date,
+       c.isdeleted, c.entry
+FROM ({offices.OFFICE_MSG_CONFORM_SQL}) c LEFT JOIN ({offices.OFFICE_DIM_ONE_PER_KEY_SQL}) d ON c.office_id = d.office_id
+"""

@@ -28,23 +28,12 @@ def split_dir(spark, odd):
     return root
 
 
-def _duck_dir(odd):
-    return odd  # the SQL reads the same rows from the single-file copy
-
-
 @pytest.mark.parametrize("job,sql", [
-    (streams.shk_buffer_flush, "SELECT shk_id, dt, state_id, load_id, seq FROM shk_moves"),
+    (streams.shk_buffer_flush, streams.BUFFER_FLUSH_SQL),
     (streams.shk_current_stream_upsert, items.CURRENT_MERGE_SQL),
-    (streams.shk_incremental_view, "SELECT shk_id, max(dt) AS dt, arg_max(state_id, (dt, seq)) AS state_id "
-     "FROM shk_moves WHERE loaded_at > TIMESTAMPTZ '2024-06-15 00:00:00+00' GROUP BY 1"),
-    (streams.shk_stream_hourly_counts,
-     "SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt))) AS window_start, "
-     "timezone('UTC', date_trunc('hour', timezone('UTC', dt))) + INTERVAL 1 HOUR AS window_end, state_id, "
-     "count(*) AS events FROM (SELECT DISTINCT ON (seq) * FROM shk_moves) GROUP BY 1, 2, 3"),
-    (streams.dq_stream_profile,
-     "SELECT CAST(timezone('UTC', dt_last) AS DATE) AS dt_date, count(shk_id) AS qty_shk, "
-     "count(employee_id) AS qty_employee_id, count(*) FILTER (WHERE shk_id < 1) AS qty_null_shk_id "
-     "FROM shk_writeoffs GROUP BY 1"),
+    (streams.shk_incremental_view, streams.INCREMENTAL_VIEW_SQL),
+    (streams.shk_stream_hourly_counts, streams.STREAM_HOURLY_COUNTS_SQL),
+    (streams.dq_stream_profile, streams.DQ_STREAM_PROFILE_SQL),
     (streams.loss_mart_stream_counts, loss.LOSS_MART_REFRESH_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stream_equals_batch_in_small_batches(spark, split_dir, odd, job, sql):
@@ -128,3 +117,8 @@ def test_read_through_buffer_sees_pending_rows_once(spark, odd):
     landing = spark.read.schema(rows.schema).parquet(f"{root}/landing")
     both = read_through_buffer(flushed, landing).drop("_source_file")
     assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_office_enrichment_matches_sql(spark, split_dir, odd):
+    assert_same(streams.office_stream_enrich(spark, split_dir, max_per_batch=1),
+                streams.OFFICE_STREAM_ENRICH_SQL, odd)
