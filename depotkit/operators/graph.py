@@ -24,19 +24,22 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
         via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = (edges.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("pl")))
+        proposed = edges.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("pl"))
         step = (labels.join(proposed, "n", "left")
-                      .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.n"), "left") \
-                   .select(F.col("a.n").alias("n"),
-                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                           .alias("label"))
-        new = jump.checkpoint()
-        changed = (new.alias("x").join(labels.alias("y"), "n")
-                      .where(F.col("x.label") != F.col("y.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+                      .select("n", F.col("label").alias("old"),
+                              F.least("label", F.coalesce("pl", "label")).alias("label")))
+        step = _jump_once(step)
+        new = step.withColumn("_changed", F.col("label") != F.col("old")).checkpoint()
+        labels = new.select("n", "label")
+        if new.where("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+
+
+def _jump_once(step: DataFrame) -> DataFrame:
+    """Replace each label by its own label when that is smaller."""
+    target = step.select(F.col("n").alias("_ln"), F.col("label").alias("_ll"))
+    return (step.join(target, F.col("label") == F.col("_ln"), "left")
+                .select("n", "old", F.least("label", F.coalesce("_ll", "label")).alias("label")))

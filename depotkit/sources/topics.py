@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -79,9 +79,10 @@ def topic_publish(df: DataFrame, topic: Topic, batch_time=None) -> None:
     """Send ``key``/``value`` rows as messages.
 
     Kafka: the connector's producer with ``acks=all`` and retries, so a
-    failed send is retried and delivery is at least once. File topic: rows
-    are spread round-robin over the partitions and get offsets after the
-    highest offset already in each partition; a failed task is retried by
+    failed send is retried and delivery is at least once. File topic: every
+    Spark task writes its own rows, numbered after the highest offset
+    already in its topic partition, so offsets stay dense without funnelling
+    the data into one task per topic partition; a failed task is retried by
     Spark and the write commits as a whole.
     """
     if topic.kind == "kafka":
@@ -91,14 +92,27 @@ def topic_publish(df: DataFrame, topic: Topic, batch_time=None) -> None:
         return
     spark = df.sparkSession
     existing = topic_replay(spark, topic).groupBy("partition").agg(F.max("offset").alias("_base"))
-    spread = df.select("key", "value").repartition(topic.partitions)
+    # Number rows within each Spark partition; the rows are materialised
+    # first so every later step sees the same partition ids and positions.
+    pid = F.spark_partition_id()
     # monotonically_increasing_id holds the Spark partition in its upper bits
     # and the row's position within that partition in its lower 33 bits
-    pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    staged = spread.select("key", "value", F.spark_partition_id().alias("partition"), pos.alias("_pos"))
+    pos = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    staged = df.select("key", "value", pid.alias("_pid"), pos.alias("_pos")).checkpoint()
+    # Spark partition p writes to topic partition p mod n, after the rows of
+    # the lower Spark partitions that share it: a table of one row per Spark
+    # partition, so it is broadcast.
+    counts = staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "partition", (F.col("_pid") % topic.partitions).cast("int"))
+    before = F.sum("_n").over(Window.partitionBy("partition").orderBy("_pid")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    starts = (counts.withColumn("_start", F.coalesce(before, F.lit(0)))
+                    .join(existing, "partition", "left")
+                    .select("_pid", "partition",
+                            (F.coalesce(F.col("_base"), F.lit(-1)) + 1 + F.col("_start")).alias("_first")))
     ts = F.lit(batch_time).cast("timestamp") if batch_time is not None else F.current_timestamp()
-    out = (staged.join(F.broadcast(existing), "partition", "left")
-                 .select("key", "value", F.lit(topic.name).alias("topic"), F.col("partition").cast("int"),
-                         (F.coalesce(F.col("_base"), F.lit(-1)) + 1 + F.col("_pos")).alias("offset"),
+    out = (staged.join(F.broadcast(starts), "_pid")
+                 .select("key", "value", F.lit(topic.name).alias("topic"), "partition",
+                         (F.col("_first") + F.col("_pos")).alias("offset"),
                          ts.alias("timestamp"), F.lit(0).alias("timestampType")))
     out.write.mode("append").parquet(topic.path)
