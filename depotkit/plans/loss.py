@@ -147,6 +147,25 @@ WHERE a.load_id IS NULL OR b.load_id IS NULL OR a.qty <> b.qty
 """
 
 
+def loss_mart_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly audit of mart loads: per UTC hour of the load time, the loads,
+    the groups written, their total count, and whether the hour was run more
+    than once (a retried run)."""
+    runs = mart_runs(spark, data_dir)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("dt_load") / 3600) * 3600)
+    return (runs.groupBy(hour.alias("hour"))
+                .agg(F.count_distinct("load_id").alias("loads"), F.count(F.lit(1)).alias("rows"),
+                     F.sum("qty").cast("long").alias("qty"))
+                .withColumn("retried", F.col("loads") > 1))
+
+
+LOSS_MART_RUN_AUDIT_SQL = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt_load))) AS hour, count(DISTINCT load_id) AS loads,
+       count(*) AS rows, CAST(sum(qty) AS BIGINT) AS qty, count(DISTINCT load_id) > 1 AS retried
+FROM loss_mart_runs GROUP BY 1
+"""
+
+
 def stamped_final(spark: SparkSession, data_dir: str, run_at: str) -> DataFrame:
     """The mart's latest counts with one load time on every row."""
     final = mart_read_final(mart_runs(spark, data_dir))

@@ -143,6 +143,28 @@ SELECT office_id, min(open_date) AS open_date, count(*) AS dim_rows FROM office_
 """
 
 
+def office_dim_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offices whose dimension rows disagree: more than one distinct open
+    date, or dates next to NULL dates. The enrichment join resolves these by
+    taking the earliest date; this lists them for the dimension's owners."""
+    dim = dimension(spark, data_dir)
+    per = dim.groupBy("office_id").agg(
+        F.count(F.lit(1)).alias("dim_rows"),
+        F.count_distinct("open_date").alias("dates"),
+        F.count(F.when(F.col("open_date").isNull(), 1)).alias("null_dates"),
+        F.min("open_date").alias("first_date"), F.max("open_date").alias("last_date"))
+    return per.where((F.col("dates") > 1) | ((F.col("dates") == 1) & (F.col("null_dates") > 0)))
+
+
+OFFICE_DIM_CONFLICTS_SQL = """
+SELECT office_id, count(*) AS dim_rows, count(DISTINCT open_date) AS dates,
+       count(*) FILTER (WHERE open_date IS NULL) AS null_dates,
+       min(open_date) AS first_date, max(open_date) AS last_date
+FROM office_dim GROUP BY 1
+HAVING count(DISTINCT open_date) > 1 OR (count(DISTINCT open_date) = 1 AND count(*) FILTER (WHERE open_date IS NULL) > 0)
+"""
+
+
 def office_any_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, with at most one open date from the dimension;
     unmatched messages get 1970-01-01, matched NULL dates stay NULL."""

@@ -43,6 +43,8 @@ CASES = [
     (loss.lost_tare_groups, loss.LOST_TARE_GROUPS_SQL),
     (loss.lost_writeoff_reconcile, loss.LOST_WRITEOFF_RECONCILE_SQL),
     (offices.office_dim_one_per_key, offices.OFFICE_DIM_ONE_PER_KEY_SQL),
+    (offices.office_dim_conflicts, offices.OFFICE_DIM_CONFLICTS_SQL),
+    (loss.loss_mart_run_audit, loss.LOSS_MART_RUN_AUDIT_SQL),
     (offices.office_msg_parse, offices.OFFICE_MSG_PARSE_SQL),
     (offices.office_any_join, offices.OFFICE_ANY_JOIN_SQL),
     (offices.office_unmatched, offices.OFFICE_UNMATCHED_SQL),
