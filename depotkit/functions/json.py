@@ -139,7 +139,8 @@ def json_records(df: DataFrame, chunk_by: str, sort_by: str,
     small (here: the groups of one loss reason).
     """
     cols = df.columns
-    fields = [F.date_format(F.col(c), timestamp_format).alias(c)
+    # timestamps are written as UTC wall time, whatever the session time zone
+    fields = [F.date_format(F.to_utc_timestamp(F.col(c), F.current_timezone()), timestamp_format).alias(c)
               if df.schema[c].dataType.typeName() == "timestamp" else F.col(c) for c in cols]
     keyed = df.select(F.col(chunk_by).alias("_chunk"), F.col(sort_by).alias("_sort"),
                       F.struct(*fields).alias("_rec"))

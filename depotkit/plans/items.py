@@ -54,6 +54,18 @@ def item_versions(df: DataFrame) -> DataFrame:
     return latest_by_key(df, [KEY, "dt"], ["seq"], ["state_id"])
 
 
+def sliced_events(df: DataFrame, order: list[str], slice_rows: int = DEFAULT_SLICE_ROWS):
+    """Events sliced by item along ``order`` (which ends with ``seq``), with
+    copies dropped inside the window: copies share ``seq`` and every order
+    value, so they sit in one slice, next to each other, and only the first
+    is kept. This spares a separate de-duplication shuffle."""
+    sliced = slice_keys(df, [KEY], order, slice_rows=slice_rows)
+    w = Window.partitionBy(KEY, SLICE).orderBy(*order)
+    tagged = sliced.df.withColumn("_prev_seq", F.lag("seq").over(w))
+    once = tagged.where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))).drop("_prev_seq")
+    return sliced.with_df(once)
+
+
 def versions_with_next(df: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Versions with the item's next version time and state (NULL on the last).
 
@@ -258,8 +270,7 @@ def shk_late_rows(spark: SparkSession, data_dir: str,
                   slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Events that arrived after a newer event of the same item, with the
     newest earlier-arrived time (``ahead_dt``) and the lag behind it."""
-    ev = dedup_events(moves(spark, data_dir, ["shk_id", "seq", "dt", "load_id"]))
-    sliced = slice_keys(ev, [KEY], ["seq"], slice_rows=slice_rows)
+    sliced = sliced_events(moves(spark, data_dir, ["shk_id", "seq", "dt", "load_id"]), ["seq"], slice_rows)
     run = running_within(sliced, [KEY], ["seq"], "dt", "ahead_dt", how="max", exclusive=True)
     return (run.where(F.col("ahead_dt") > F.col("dt"))
                .select(KEY, "seq", "dt", "load_id", "ahead_dt",
@@ -404,9 +415,8 @@ def shk_dwell_quantiles_approx(spark: SparkSession, data_dir: str,
 def shk_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 6,
                  slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Bursts of an item's activity separated by more than ``gap_hours``."""
-    ev = dedup_events(moves(spark, data_dir, ["seq", "shk_id", "dt", "state_id"]))
     order = ["dt", "seq"]
-    sliced = slice_keys(ev, [KEY], order, slice_rows=slice_rows)
+    sliced = sliced_events(moves(spark, data_dir, ["seq", "shk_id", "dt", "state_id"]), order, slice_rows)
     lagged = lag_within(sliced, [KEY], order, ["dt"])
     gap = F.unix_seconds("dt") - F.unix_seconds("prev_dt")
     flagged = lagged.withColumn(

@@ -113,3 +113,28 @@ def test_aggregate_helpers(spark):
     top = top_k_per_group(df, ["g"], [F.desc_nulls_last("v")], 1).collect()
     assert sorted((r["g"], r["v"]) for r in top) == [("a", 5), ("b", 3)]
     assert [r["v"] for r in limit_rows(df.where("v is not null"), 2, ["v"]).collect()] == [1, 3]
+
+
+def test_json_records_are_utc_in_any_session_zone(spark, sf0001):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        out = loss.loss_mart_json_records(spark, sf0001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert all(x["dt_last_load"] == "2024-07-01T00:05:00" for r in out for x in json.loads(r["records"]))
+
+
+def test_conform_schema_and_table_writes(spark):
+    from depotkit.functions.columns import conform_schema
+    from depotkit.sources.tables import insert_select, replace_table_as
+    df = spark.createDataFrame([(1, None), (None, 70000), (-2, 5)], "office_id long, wh_id long")
+    out, fits = conform_schema(df, {"office_id": ("long", 0, 0, None), "wh_id": ("int", 0, 0, 65535)})
+    rows = sorted(map(tuple, out.where(fits).drop("_fits").collect()))
+    assert rows == [(1, 0)]
+    root = tempfile.mkdtemp(prefix="depotkit-write-")
+    insert_select(df.select("wh_id", "office_id"), f"{root}/t", ["a", "b"])
+    assert read_table(spark, f"{root}/t").columns == ["a", "b"]
+    replace_table_as(df, f"{root}/r", ["office_id"])
+    replace_table_as(df.limit(1), f"{root}/r", ["office_id"])
+    assert read_table(spark, f"{root}/r").count() == 1
