@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotkit.session import ensure_checkpoint_dir
+
 
 def connected_components(pairs: DataFrame, node: str, via: str,
                          max_rounds: int = 200) -> DataFrame:
@@ -20,6 +22,7 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     grow with the number of rounds. Returns ``node`` and ``component``, the
     smallest node of the component.
     """
+    ensure_checkpoint_dir(pairs.sparkSession)
     edges = pairs.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
+from depotkit.session import ensure_checkpoint_dir
 from depotkit.sources import storage
 
 ENVELOPE = StructType([
@@ -91,6 +92,7 @@ def topic_publish(df: DataFrame, topic: Topic, batch_time=None) -> None:
            .option("topic", topic.name).save())
         return
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     existing = topic_replay(spark, topic).groupBy("partition").agg(F.max("offset").alias("_base"))
     # Number rows within each Spark partition; the rows are materialised
     # first so every later step sees the same partition ids and positions.
