@@ -22,7 +22,7 @@ from depotkit.functions.json import staged_field, staged_mistyped, with_json_fie
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.session import fresh_path
-from depotkit.sources.tables import VersionedTable, log_append, read_table
+from depotkit.sources.tables import log_append, read_table
 
 # payload fields and their JSON types
 OFFICE_FIELDS = {"office_id": "integer", "wh_id": "integer", "isdeleted": "boolean", "entry": "string"}

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from depotkit.operators.ordered import lag_within, lead_within, running_within, slice_keys
 from depotkit.plans import items, topics, writeoffs

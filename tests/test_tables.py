@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from depotkit.functions.json import encode_json, json_records
+from depotkit.functions.json import encode_json
 from depotkit.plans import loss
 from depotkit.sources.jdbc import merge_statement
 from depotkit.sources.tables import VersionedTable, insert_values, log_append, read_table
