@@ -122,3 +122,48 @@ def test_read_through_buffer_sees_pending_rows_once(spark, odd):
 def test_office_enrichment_matches_sql(spark, split_dir, odd):
     assert_same(streams.office_stream_enrich(spark, split_dir, max_per_batch=1),
                 streams.OFFICE_STREAM_ENRICH_SQL, odd)
+
+
+@pytest.mark.parametrize("sink", ["append", "counts"])
+def test_failure_after_write_then_restart(spark, odd, sink):
+    """A batch that fails after writing, before its commit, is replayed on
+    restart and overwrites its own output."""
+    root = tempfile.mkdtemp(prefix="depotkit-recover-")
+    rows = spark.read.parquet(f"{odd}/lost_shk.parquet")
+    for i, p in enumerate(rows.randomSplit([1.0] * 4, seed=11)):
+        p.write.parquet(f"{root}/landing/part{i}")
+    src = file_stream(spark, f"{root}/landing/*", rows.schema, max_files=1)
+    failed = {"done": False}
+    if sink == "append":
+        out = BatchAppendTable(spark, f"{root}/out")
+
+        def write(b, i):
+            out.write(b, i)
+
+        stream = src
+        mode = "append"
+    else:
+        counts = VersionedTable(spark, f"{root}/counts")
+
+        def write(b, i):
+            upsert_by_batch(counts, b, loss.GROUP, i)
+
+        stream = loss.loss_counts(src)
+        mode = "update"
+
+    def flaky(b, i):
+        write(b, i)
+        if i == 1 and not failed["done"]:
+            failed["done"] = True
+            raise RuntimeError("made-up failure after the write, for the test")
+
+    with pytest.raises(Exception):
+        run_until_done(stream, flaky, f"{root}/ck", output_mode=mode)
+    run_until_done(stream, flaky, f"{root}/ck", output_mode=mode)
+    if sink == "append":
+        got = sorted(map(tuple, out.read().collect()), key=repr)
+        assert got == sorted(map(tuple, rows.collect()), key=repr)
+    else:
+        want = sorted(map(tuple, loss.loss_counts(rows).collect()), key=repr)
+        got = sorted(map(tuple, counts.read().select("qty", *loss.GROUP).collect()), key=repr)
+        assert got == want
