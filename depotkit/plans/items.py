@@ -22,6 +22,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from depotkit.functions.columns import utc, utc_day, utc_hour
 from depotkit.operators.latest import latest_by_key
@@ -29,7 +30,8 @@ from depotkit.operators.profile import distinct_count
 from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, SLICE, lag_within, lead_within,
                                         running_within, slice_keys)
 from depotkit.session import fresh_path
-from depotkit.sources.tables import VersionedTable, log_append, read_table
+from depotkit.sources.tables import (VersionedTable, log_append, read_outcome, read_table,
+                                     write_by_outcome)
 
 KEY = "shk_id"
 FINAL_STATES = ("DLV", "WOF", "LST")
@@ -95,7 +97,7 @@ def shk_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     log = f"{root}/log"
     log_append(moves(spark, data_dir, ["shk_id", "dt", "state_id", "load_id", "seq"]), log, [KEY])
     current = VersionedTable(spark, f"{root}/current")
-    current.write(current_state_of(read_table(spark, log)), order_by=[KEY])
+    current.write(current_state_of(read_table(spark, log)), sort_within=[KEY])
     return current.read()
 
 
@@ -135,7 +137,7 @@ def shk_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
     new = moves(spark, data_dir, ["shk_id", "dt", "state_id", "seq"])
     table = VersionedTable(spark, fresh_path(spark, "item_current"))
-    table.write(merge_current(cur, new), order_by=[KEY])
+    table.write(merge_current(cur, new), sort_within=[KEY])
     return table.read()
 
 
@@ -225,15 +227,18 @@ def quarantine_events(df: DataFrame) -> DataFrame:
 def shk_moves_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate landed events: passing rows go on to the log, failing rows
     to the quarantine table with their reason. Returns the quarantine."""
-    root = fresh_path(spark, "item_quarantine")
-    checked = quarantine_events(dedup_events(moves(spark, data_dir))).cache()
-    try:
-        log_append(checked.where(F.col("reason").isNull()).drop("reason"), f"{root}/log", [KEY])
-        log_append(checked.where(F.col("reason").isNotNull())
-                   .select("seq", "shk_id", "dt", "state_id", "reason"), f"{root}/quarantine", ["seq"])
-    finally:
-        checked.unpersist()
-    return read_table(spark, f"{root}/quarantine")
+    root = fresh_path(spark, "item_checked")
+    checked = quarantine_events(dedup_events(moves(spark, data_dir)))
+    # one pass: outcome=log holds the passing events, outcome=quarantine the rest
+    routed = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("log"))
+                                              .otherwise(F.lit("quarantine")))
+    write_by_outcome(routed, root, [KEY])
+    return read_outcome(spark, root, "quarantine", QUARANTINE_SCHEMA)
+
+
+QUARANTINE_SCHEMA = StructType([StructField("seq", LongType()), StructField("shk_id", LongType()),
+                                StructField("dt", TimestampType()), StructField("state_id", StringType()),
+                                StructField("reason", StringType())])
 
 
 MOVES_QUARANTINE_SQL = """

@@ -15,14 +15,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import (DateType, IntegerType, LongType, ShortType, StringType, StructField,
+                               StructType)
 
 from depotkit.functions.columns import utc_day
 from depotkit.functions.json import staged_field, staged_mistyped, with_json_fields
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.session import fresh_path
-from depotkit.sources.tables import log_append, read_table
+from depotkit.sources.tables import log_append, read_outcome, read_table, write_by_outcome
 
 # payload fields and their JSON types
 OFFICE_FIELDS = {"office_id": "integer", "wh_id": "integer", "isdeleted": "boolean", "entry": "string"}
@@ -111,20 +112,31 @@ def conform(parsed: DataFrame, keep=("partition", "offset")) -> tuple[DataFrame,
     return good, held
 
 
+CONFORMED_SCHEMA = StructType([StructField("partition", IntegerType()), StructField("offset", LongType()),
+                               StructField("office_id", LongType()), StructField("wh_id", IntegerType()),
+                               StructField("isdeleted", ShortType()), StructField("entry", StringType())])
+
+
 def office_msg_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conforming office rows; rows with values outside the table's ranges
-    go to a quarantine table instead."""
+    go to a quarantine table instead. One pass routes each message to
+    ``outcome=office`` (conformed columns) or ``outcome=quarantine`` (the
+    raw value and the reason)."""
     parsed = parse_offices(messages(spark, data_dir, ["partition", "offset", "value"]),
-                           keep=("partition", "offset", "value")).cache()
-    try:
-        good, held = conform(parsed, keep=("partition", "offset"))
-        log_append(held.select("partition", "offset", F.lit("out_of_range").alias("reason"), "value"),
-                   fresh_path(spark, "office_conform_quarantine"), ["partition", "offset"])
-        out = fresh_path(spark, "office_conform")
-        log_append(good, out, ["partition", "offset"])
-    finally:
-        parsed.unpersist()
-    return read_table(spark, out)
+                           keep=("partition", "offset", "value"))
+    ok = in_range(F.col("office_id"), F.col("wh_id"))
+    routed = parsed.select(
+        "partition", "offset",
+        F.when(ok, F.coalesce("office_id", F.lit(0))).cast("long").alias("office_id"),
+        F.when(ok, F.coalesce("wh_id", F.lit(0))).cast("int").alias("wh_id"),
+        F.when(ok, F.when(F.col("isdeleted"), 1).otherwise(0)).cast("smallint").alias("isdeleted"),
+        F.when(ok, F.lit(ENTRY_TAG)).alias("entry"),
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(~ok, F.lit("out_of_range")).alias("reason"),
+        F.when(ok, F.lit("office")).otherwise(F.lit("quarantine")).alias("outcome"))
+    root = fresh_path(spark, "office_conform")
+    write_by_outcome(routed, root, ["partition", "offset"])
+    return read_outcome(spark, root, "office", CONFORMED_SCHEMA)
 
 
 def dim_one_per_key(dim: DataFrame) -> DataFrame:

@@ -54,6 +54,22 @@ def log_append(df: DataFrame, path: str, order_by: Sequence[str],
     w.parquet(path)
 
 
+def write_by_outcome(df: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
+    """Route rows to ``root/outcome=<value>`` folders by their ``outcome``
+    column in one pass (for example passing rows to the log, failing rows to
+    quarantine), instead of caching the input and writing it twice."""
+    (df.sortWithinPartitions("outcome", *order_by)
+       .write.mode("append").partitionBy("outcome").parquet(root))
+
+
+def read_outcome(spark: SparkSession, root: str, value: str, schema: StructType) -> DataFrame:
+    """The rows routed to one outcome (empty with ``schema`` if none were)."""
+    path = f"{root}/outcome={value}"
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+
+
 def insert_select(df: DataFrame, path: str, target_columns: Sequence[str]) -> None:
     """Append a query result to a table, matching columns by position."""
     if len(df.columns) != len(target_columns):
@@ -99,16 +115,20 @@ class VersionedTable:
         return f"{self.root}/v={version:012d}"
 
     def write(self, df: DataFrame, version: int | None = None,
-              order_by: Sequence[str] = ()) -> int:
+              order_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
         """Write ``df`` as a new version (default: latest + 1) and return it.
-        Writing an existing version again replaces it, so a retried step
-        with the same version number is idempotent."""
+        ``order_by`` stores the table in that order across files (range
+        partitioned); ``sort_within`` only sorts each file. Writing an
+        existing version again replaces it, so a retried step with the same
+        version number is idempotent."""
         if version is None:
             last = self.latest()
             version = 0 if last is None else last + 1
         out = df
         if order_by:
             out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        elif sort_within:
+            out = out.sortWithinPartitions(*sort_within)
         out.write.mode("overwrite").parquet(self.path(version))
         return version
 
