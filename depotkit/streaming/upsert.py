@@ -47,9 +47,13 @@ class LatestStateTable:
                           self.spark, f"{self.delta_root}/{n}/_SUCCESS"))
 
     def _pending(self, upto: int | None = None) -> tuple[DataFrame | None, int]:
-        v = self.base.latest()
-        if v is None:
+        # base version v holds every delta below v; a compaction for batch b
+        # builds from a base that includes no delta past b, so replaying it
+        # never reads the version it rewrites
+        versions = [v for v in self.base.versions() if upto is None or v <= upto]
+        if not versions:
             raise FileNotFoundError(f"no base version under {self.root}")
+        v = versions[-1]
         rows = self.spark.read.parquet(self.base.path(v))
         ids = [i for i in self._delta_ids() if i >= v and (upto is None or i <= upto)]
         if ids:

@@ -73,6 +73,7 @@ def test_replayed_batches_change_nothing(spark):
     table.apply(b1, 1)
     table.compact(1)
     table.apply(b1, 1)
+    table.compact(1)
     assert sorted(map(tuple, table.read().collect())) == first == [(1, 6, "c"), (2, 3, "e"), (3, 2, "d")]
 
     counts = VersionedTable(spark, f"{root}/counts")
