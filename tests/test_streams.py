@@ -168,3 +168,27 @@ def test_failure_after_write_then_restart(spark, odd, sink):
         want = sorted(map(tuple, loss.loss_counts(rows).collect()), key=repr)
         got = sorted(map(tuple, counts.read().select("qty", *loss.GROUP).collect()), key=repr)
         assert got == want
+
+
+def test_processing_time_trigger_and_empty_batches(spark, odd):
+    from depotkit.streaming.batches import checkpoint_location, micro_batch_sink
+    root = tempfile.mkdtemp(prefix="depotkit-trigger-")
+    rows = spark.read.parquet(f"{odd}/lost_shk.parquet")
+    rows.write.parquet(f"{root}/landing/part0")
+    seen = []
+    out = BatchAppendTable(spark, f"{root}/out")
+
+    def step(b, i):
+        seen.append(i)
+        out.write(b, i)
+
+    ck = checkpoint_location(root, "lost-items", "landing", 1)
+    q = micro_batch_sink(file_stream(spark, f"{root}/landing/*", rows.schema), step, ck, every="1 second")
+    try:
+        q.processAllAvailable()
+        rows.limit(5).write.parquet(f"{root}/landing/part1")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert out.read().count() == rows.count() + 5
+    assert len(seen) == len(set(seen)) == 2
