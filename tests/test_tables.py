@@ -138,3 +138,16 @@ def test_conform_schema_and_table_writes(spark):
     replace_table_as(df, f"{root}/r", ["office_id"])
     replace_table_as(df.limit(1), f"{root}/r", ["office_id"])
     assert read_table(spark, f"{root}/r").count() == 1
+
+
+def test_publish_messages_parse_back_to_lost_items(spark, odd):
+    from depotkit.plans.topics import tare_topic_publish
+    msgs = tare_topic_publish(spark, odd).collect()
+    assert all(m["key"] is None for m in msgs)
+    parsed = []
+    for m in msgs:
+        obj = json.loads(bytes(m["value"]).decode("utf-8"))
+        assert set(obj) == {"shk_id", "tare_id"}
+        parsed.append((obj["shk_id"], obj["tare_id"]))
+    want = [(r["shk_id"], r["tare_id"]) for r in read_table(spark, f"{odd}/lost_shk.parquet").collect()]
+    assert sorted(parsed, key=repr) == sorted(want, key=repr)
