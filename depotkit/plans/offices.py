@@ -22,6 +22,7 @@ from depotkit.functions.columns import utc_day
 from depotkit.functions.json import staged_field, staged_mistyped, with_json_fields
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
+from depotkit.operators.ordered import DEFAULT_SLICE_ROWS, lag_within, slice_keys
 from depotkit.session import fresh_path
 from depotkit.sources.tables import log_append, read_outcome, read_table, write_by_outcome
 
@@ -205,6 +206,21 @@ def office_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("office_id", "wh_id", "isdeleted", "entry", F.col("timestamp").alias("last_at"))
 
 
+def office_wh_moves(spark: SparkSession, data_dir: str, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """How often each office's reported warehouse changes between
+    consecutive messages (ordered by time, partition, offset); a message
+    without a warehouse breaks the comparison. Popular offices send many
+    messages, so the scan is sliced and no office lands in one task."""
+    m = messages(spark, data_dir, ["partition", "offset", "timestamp", "value"])
+    parsed = parse_offices(m, keep=("partition", "offset", "timestamp")).where(F.col("office_id").isNotNull())
+    order = ["timestamp", "partition", "offset"]
+    sliced = slice_keys(parsed.select("office_id", *order, "wh_id"), ["office_id"], order, slice_rows=slice_rows)
+    lagged = lag_within(sliced, ["office_id"], order, ["wh_id"])
+    moved = F.col("prev_wh_id").isNotNull() & F.col("wh_id").isNotNull() & (F.col("wh_id") != F.col("prev_wh_id"))
+    return lagged.groupBy("office_id").agg(F.count(F.lit(1)).alias("messages"),
+                                          F.count(F.when(moved, 1)).alias("moves"))
+
+
 def office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offices named in messages that the dimension lacks, with how often
     and when they were named."""
@@ -274,6 +290,15 @@ SELECT office_id, wh_id, isdeleted, entry, "timestamp" AS last_at FROM (
 
 OFFICE_DIM_LOAD_SQL = "SELECT office_id, open_date FROM office_dim"
 
+OFFICE_WH_MOVES_SQL = f"""
+SELECT office_id, count(*) AS messages,
+       count(*) FILTER (WHERE prev IS NOT NULL AND wh_id IS NOT NULL AND wh_id <> prev) AS moves
+FROM (SELECT office_id, wh_id,
+             lag(wh_id) OVER (PARTITION BY office_id ORDER BY "timestamp", partition, "offset") AS prev
+      FROM ({PARSED_SQL}) WHERE office_id IS NOT NULL)
+GROUP BY 1
+"""
+
 OFFICE_UNMATCHED_SQL = f"""
 SELECT office_id, count(*) AS messages, min("timestamp") AS first_at, max("timestamp") AS last_at
 FROM ({PARSED_SQL}) p WHERE office_id IS NOT NULL

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from depotkit.operators.ordered import lag_within, lead_within, running_within, slice_keys
-from depotkit.plans import items, topics, writeoffs
+from depotkit.plans import items, offices, topics, writeoffs
 from tests.oracle import assert_same
 
 
@@ -50,6 +50,7 @@ def test_heavy_key_is_split(spark):
     (items.shk_late_rows, items.LATE_ROWS_SQL),
     (writeoffs.writeoff_state_asof, writeoffs.WRITEOFF_STATE_ASOF_SQL),
     (topics.topic_offset_gaps, topics.TOPIC_OFFSET_GAPS_SQL),
+    (offices.office_wh_moves, offices.OFFICE_WH_MOVES_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_jobs_with_forced_slicing(spark, sf0001, job, sql):
     # a slice of 40 rows cuts the busiest item (and every topic partition)

@@ -48,6 +48,7 @@ CASES = [
     (offices.office_msg_parse, offices.OFFICE_MSG_PARSE_SQL),
     (offices.office_any_join, offices.OFFICE_ANY_JOIN_SQL),
     (offices.office_unmatched, offices.OFFICE_UNMATCHED_SQL),
+    (offices.office_wh_moves, offices.OFFICE_WH_MOVES_SQL),
     (offices.office_daily_deletions, offices.OFFICE_DAILY_DELETIONS_SQL),
     (offices.office_latest_status, offices.OFFICE_LATEST_STATUS_SQL),
     (offices.office_msg_quarantine, offices.OFFICE_MSG_QUARANTINE_SQL),
