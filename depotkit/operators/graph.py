@@ -9,16 +9,17 @@ from depotkit.session import ensure_checkpoint_dir
 
 
 def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 200) -> DataFrame:
+                         max_rounds: int = 200, steps_per_round: int = 2) -> DataFrame:
     """Components of the graph in which two ``node`` values are linked when
     some pair gives both the same ``via`` value (a bipartite node-via graph).
 
     Each node starts labelled with itself. A round takes, per ``via``, the
     smallest label of its nodes (a partial-aggregated group-by, so a ``via``
     shared by very many nodes stays cheap) and gives every node the smallest
-    label among its ``via`` values; a pointer jump then replaces each label
-    by that label's own label, which shortens long chains. Rounds repeat until
-    no label changes. Labels are checkpointed each round so the plan does not
+    label among its ``via`` values; ``steps_per_round`` such hops and a
+    pointer jump (each label replaced by that label's own label, which
+    shortens long chains) make a round. Rounds repeat until a round changes
+    no label. Labels are checkpointed each round so the plan does not
     grow with the number of rounds. Returns ``node`` and ``component``, the
     smallest node of the component.
     """
@@ -26,11 +27,9 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     edges = pairs.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
-        via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = edges.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("pl"))
-        step = (labels.join(proposed, "n", "left")
-                      .select("n", F.col("label").alias("old"),
-                              F.least("label", F.coalesce("pl", "label")).alias("label")))
+        step = labels.select("n", F.col("label").alias("old"), "label")
+        for _hop in range(steps_per_round):
+            step = _propagate(edges, step)
         step = _jump_once(step)
         new = step.withColumn("_changed", F.col("label") != F.col("old")).checkpoint()
         labels = new.select("n", "label")
@@ -41,6 +40,14 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
+def _propagate(edges: DataFrame, step: DataFrame) -> DataFrame:
+    """One node -> via -> node hop of the smallest label."""
+    via_min = edges.join(step.select("n", "label"), "n").groupBy("v").agg(F.min("label").alias("vl"))
+    proposed = edges.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("pl"))
+    return (step.join(proposed, "n", "left")
+                .select("n", "old", F.least("label", F.coalesce("pl", "label")).alias("label")))
+
+
 def _jump_once(step: DataFrame) -> DataFrame:
     """Replace each label by its own label when that is smaller."""
     target = step.select(F.col("n").alias("_ln"), F.col("label").alias("_ll"))
