@@ -9,7 +9,7 @@ from depotkit.session import ensure_checkpoint_dir
 
 
 def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 200, steps_per_round: int = 2) -> DataFrame:
+                         max_rounds: int = 200, steps_per_round: int = 1) -> DataFrame:
     """Components of the graph in which two ``node`` values are linked when
     some pair gives both the same ``via`` value (a bipartite node-via graph).
 
