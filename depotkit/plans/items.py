@@ -476,7 +476,7 @@ FROM s, LATERAL (SELECT unnest(generate_series(s.day, s.until, INTERVAL 1 DAY))
 
 
 def shk_transition_stationary(spark: SparkSession, data_dir: str, tol: float = 1e-12,
-                              max_states: int = 1_000,
+                              max_states: int = 1_000, max_iterations: int = 100_000_000,
                               slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Long-run share of time in each state: the fixed point of the lazy
     state-transition chain L = (I + P) / 2, iterated from equal shares.
@@ -505,13 +505,17 @@ def shk_transition_stationary(spark: SparkSession, data_dir: str, tol: float = 1
             p[i, i] = 1.0
         else:
             p[i] /= rows[i]
+    if not states:
+        return spark.createDataFrame([], "state_id string, share double")
     lazy = (np.eye(len(states)) + p) / 2
     share = np.full(len(states), 1.0 / len(states))
-    while True:
+    for _ in range(max_iterations):
         nxt = share @ lazy
-        if np.max(np.abs(nxt - share)) < tol:
-            share = nxt
-            break
+        done = np.max(np.abs(nxt - share)) < tol
         share = nxt
+        if done:
+            break
+    else:
+        raise RuntimeError(f"shares did not settle within {max_iterations} steps")
     return spark.createDataFrame([(s, float(v)) for s, v in zip(states, share)],
                                  "state_id string, share double")

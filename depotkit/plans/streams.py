@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from depotkit.functions.columns import utc, utc_day
 from depotkit.operators.joins import left_any_join
@@ -19,6 +20,7 @@ from depotkit.operators.latest import latest_by_key
 from depotkit.plans import offices
 from depotkit.plans.loss import GROUP, loss_counts
 from depotkit.session import fresh_path
+from depotkit.sources import storage
 from depotkit.sources.tables import VersionedTable, read_table
 from depotkit.sources.topics import topic_stream_source
 from depotkit.streaming.batches import (BatchAppendTable, file_stream, run_until_done,
@@ -48,7 +50,12 @@ def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BY
                         f"{root}/_checkpoint", ["shk_id"], max_bytes=max_bytes,
                         columns=["shk_id", "dt", "state_id", "load_id", "seq"])
     _finish(q)
-    return BatchAppendTable(spark, f"{root}/log").read().select("shk_id", "dt", "state_id", "load_id", "seq")
+    return BatchAppendTable(spark, f"{root}/log").read(LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames())
+
+
+LOG_SCHEMA = StructType([StructField("shk_id", LongType()), StructField("dt", TimestampType()),
+                         StructField("state_id", StringType()), StructField("load_id", LongType()),
+                         StructField("seq", LongType())])
 
 
 def _finish(q) -> None:
@@ -87,6 +94,8 @@ def current_state_pipeline(spark: SparkSession, landing: str, root: str,
     schema = spark.read.parquet(landing).schema
     _finish(buffered_ingest(spark, landing, schema, f"{root}/log", f"{root}/_ck_log", ["shk_id"],
                             max_bytes=max_bytes, columns=["shk_id", "dt", "state_id", "load_id", "seq"]))
+    if not storage.exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], "shk_id long, dt timestamp, state_id string")
     log_schema = spark.read.parquet(f"{root}/log").schema
     table = LatestStateTable(spark, f"{root}/current", ["shk_id"], ["dt", "seq"], ["state_id"])
     table.seed(spark.createDataFrame([], "shk_id long, dt timestamp, seq long, state_id string"))
@@ -123,7 +132,7 @@ def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], nam
     table = VersionedTable(spark, f"{root}/table")
     run_until_done(stream, lambda b, i: upsert_by_batch(table, b, keys, i), f"{root}/_checkpoint",
                    output_mode="update")
-    return table.read()
+    return table.read(stream.schema)
 
 
 def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:

@@ -98,3 +98,21 @@ def test_components_match_union_find(spark, odd):
         groups.setdefault(find(("i", s)), set()).add(s)
     want = {s: min(g) for g in groups.values() for s in g}
     assert got == want
+
+
+def test_empty_log_gives_empty_results(spark, sf0001, tmp_path):
+    data = str(tmp_path)
+    spark.read.parquet(f"{sf0001}/shk_moves.parquet").limit(0).write.parquet(f"{data}/shk_moves.parquet")
+    assert items.shk_transition_stationary(spark, data).count() == 0
+    assert items.shk_state_intervals(spark, data).count() == 0
+    assert items.shk_sessions(spark, data).count() == 0
+    assert items.shk_current_counts(spark, data).count() == 0
+
+
+def test_empty_log_through_streams(spark, sf0001, tmp_path):
+    from depotkit.plans import streams
+    data = str(tmp_path)
+    spark.read.parquet(f"{sf0001}/shk_moves.parquet").limit(0).write.parquet(f"{data}/shk_moves.parquet")
+    assert streams.shk_buffer_flush(spark, data).count() == 0
+    assert streams.shk_stream_hourly_counts(spark, data).count() == 0
+    assert streams.shk_incremental_view(spark, data).count() == 0
