@@ -39,6 +39,19 @@ class Topic:
         return {k: v for k, v in self.options.items()}
 
 
+KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
+
+
+def require_kafka(spark: SparkSession) -> None:
+    """Fail early, with the fix, when Spark's Kafka connector is missing."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(
+            KAFKA_PROVIDER, False, spark.sparkContext._jvm.Thread.currentThread().getContextClassLoader())
+    except Exception as exc:
+        raise RuntimeError("Kafka topics need Spark's Kafka connector (spark-sql-kafka-0-10) on the "
+                           "classpath, for example through spark.jars.packages") from exc
+
+
 def sasl_plain_options(servers: str, user: str, password: str) -> dict:
     """Kafka client options for SASL/PLAIN over plaintext."""
     jaas = ('org.apache.kafka.common.security.plain.PlainLoginModule required '
@@ -51,6 +64,7 @@ def topic_replay(spark: SparkSession, topic: Topic) -> DataFrame:
     """Every message of the topic from its first offset, as a batch read;
     nothing is committed, so reading again returns the same messages."""
     if topic.kind == "kafka":
+        require_kafka(spark)
         return (spark.read.format("kafka").options(**topic.kafka_options())
                 .option("subscribe", topic.name).option("startingOffsets", "earliest")
                 .option("endingOffsets", "latest").load())
@@ -65,6 +79,7 @@ def topic_stream_source(spark: SparkSession, topic: Topic, max_per_batch: int |
     were read are skipped instead of failing the query. ``max_per_batch``
     caps each micro-batch (messages for Kafka, files for a file topic)."""
     if topic.kind == "kafka":
+        require_kafka(spark)
         r = (spark.readStream.format("kafka").options(**topic.kafka_options())
              .option("subscribe", topic.name).option("startingOffsets", start)
              .option("failOnDataLoss", "false"))
@@ -87,6 +102,7 @@ def topic_publish(df: DataFrame, topic: Topic, batch_time=None) -> None:
     Spark and the write commits as a whole.
     """
     if topic.kind == "kafka":
+        require_kafka(df.sparkSession)
         (df.select("key", "value").write.format("kafka").options(**topic.kafka_options())
            .option("kafka.acks", "all").option("kafka.retries", "10")
            .option("topic", topic.name).save())

@@ -151,3 +151,15 @@ def test_publish_messages_parse_back_to_lost_items(spark, odd):
         parsed.append((obj["shk_id"], obj["tare_id"]))
     want = [(r["shk_id"], r["tare_id"]) for r in read_table(spark, f"{odd}/lost_shk.parquet").collect()]
     assert sorted(parsed, key=repr) == sorted(want, key=repr)
+
+
+def test_kafka_topic_needs_connector(spark):
+    import pytest
+    from depotkit.sources.topics import KAFKA_PROVIDER
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(KAFKA_PROVIDER)
+        pytest.skip("the Kafka connector is installed here")
+    except Exception:
+        pass
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        topic_replay(spark, Topic("t", kind="kafka", options={"kafka.bootstrap.servers": "unused:9092"}))
