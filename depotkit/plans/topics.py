@@ -48,9 +48,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str,
     """Runs of offsets missing inside each partition's offset range.
 
     A topic has few partitions, each possibly huge; the next-offset scan is
-    sliced along the offsets so one partition spreads over many tasks.
+    sliced along the offsets so one partition spreads over many tasks. A
+    message read twice needs no de-duplication shuffle: its copy follows it
+    at the same offset, which is never a gap.
     """
-    m = read_table(spark, f"{data_dir}/office_msgs.parquet", ["partition", "offset"]).distinct()
+    m = read_table(spark, f"{data_dir}/office_msgs.parquet", ["partition", "offset"])
     sliced = slice_keys(m, ["partition"], ["offset"], slice_rows=slice_rows)
     nxt = lead_within(sliced, ["partition"], ["offset"], ["offset"])
     gaps = nxt.where(F.col("next_offset") > F.col("offset") + 1)

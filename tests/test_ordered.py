@@ -56,3 +56,15 @@ def test_jobs_with_forced_slicing(spark, sf0001, job, sql):
     # a slice of 40 rows cuts the busiest item (and every topic partition)
     # into many slices, exercising every edge carry
     assert_same(job(spark, sf0001, slice_rows=40), sql, sf0001)
+
+
+def test_offset_gaps_ignore_repeated_offsets(spark, tmp_path):
+    import datetime as dt
+    from depotkit.sources.topics import ENVELOPE
+    ts = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    offsets = [(0, 0), (0, 1), (0, 1), (0, 4), (0, 4), (0, 5), (1, 7), (1, 9), (1, 9)]
+    rows = [(None, b"{}", "office_changes", p, o, ts, 0) for p, o in offsets]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/office_msgs.parquet")
+    for slice_rows in (1, 1000):
+        got = sorted(map(tuple, topics.topic_offset_gaps(spark, str(tmp_path), slice_rows=slice_rows).collect()))
+        assert got == [(0, 2, 3, 2), (1, 8, 8, 1)]
