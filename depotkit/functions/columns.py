@@ -73,19 +73,23 @@ def date_range_filter(df: DataFrame, column: str, start: str, end: str) -> DataF
     return df.where((col >= F.lit(utc(start))) & (col < F.lit(utc(end))))
 
 
-def missing_predicate(column: str | Column, rule: str) -> Column:
-    """Missing-value sentinel test; a true NULL is never a sentinel.
+def missing_predicate(column: str | Column, rule: str, null_is_missing: bool = False) -> Column:
+    """Missing-value sentinel test.
 
     ``below_one``: ids stored as 0 or negative; ``zero``: 0; ``empty``: ''.
+    By default a true NULL is not a sentinel (the test is false for it);
+    with ``null_is_missing`` it counts as missing too.
     """
     c = F.col(column) if isinstance(column, str) else column
     if rule == "below_one":
-        return c < 1
-    if rule == "zero":
-        return c == 0
-    if rule == "empty":
-        return c == F.lit("")
-    raise ValueError(f"unknown sentinel rule {rule!r}")
+        test = c < 1
+    elif rule == "zero":
+        test = c == 0
+    elif rule == "empty":
+        test = c == F.lit("")
+    else:
+        raise ValueError(f"unknown sentinel rule {rule!r}")
+    return (c.isNull() | test) if null_is_missing else test
 
 
 def conform_schema(df: DataFrame, spec: Mapping[str, tuple]) -> tuple[DataFrame, Column]:

@@ -52,8 +52,12 @@ def conditional_count(condition: Column) -> Column:
 
 
 def profile_metrics(spec: Sequence[tuple[str, str]] = WRITEOFF_PROFILE,
-                    exact: bool = True) -> list[Column]:
-    """The aggregate expressions of a profile, in report column order."""
+                    exact: bool = True, null_is_missing: bool = False) -> list[Column]:
+    """The aggregate expressions of a profile, in report column order.
+    ``null_is_missing`` counts true NULLs in the missing-value metrics too."""
+    def missing(c: str, rule: str) -> Column:
+        return missing_predicate(c, rule, null_is_missing)
+
     out: list[Column] = []
     for c, kind in spec:
         if kind in ("id", "code"):
@@ -61,13 +65,13 @@ def profile_metrics(spec: Sequence[tuple[str, str]] = WRITEOFF_PROFILE,
             uniq = distinct_count(c, exact)
             out.append(uniq.alias(f"uniq_{c}"))
             if kind == "id":
-                out.append(conditional_count(missing_predicate(c, "below_one")).alias(f"qty_null_{c}"))
+                out.append(conditional_count(missing(c, "below_one")).alias(f"qty_null_{c}"))
             else:
-                out.append(conditional_count(missing_predicate(c, "empty")).alias(f"qty_none_{c}"))
+                out.append(conditional_count(missing(c, "empty")).alias(f"qty_none_{c}"))
         elif kind == "zero":
-            out.append(conditional_count(missing_predicate(c, "zero")).alias(f"qty_none_{c}"))
+            out.append(conditional_count(missing(c, "zero")).alias(f"qty_none_{c}"))
         elif kind == "text":
-            out.append(conditional_count(missing_predicate(c, "empty")).alias(f"qty_none_{c}"))
+            out.append(conditional_count(missing(c, "empty")).alias(f"qty_none_{c}"))
         else:
             raise ValueError(f"unknown profile kind {kind!r}")
     return out
@@ -75,9 +79,9 @@ def profile_metrics(spec: Sequence[tuple[str, str]] = WRITEOFF_PROFILE,
 
 def dq_profile(df: DataFrame, period: Column, period_name: str,
                spec: Sequence[tuple[str, str]] = WRITEOFF_PROFILE,
-               exact: bool = True) -> DataFrame:
+               exact: bool = True, null_is_missing: bool = False) -> DataFrame:
     """One row per period with every metric of ``spec``, from one scan."""
-    return df.groupBy(period.alias(period_name)).agg(*profile_metrics(spec, exact))
+    return df.groupBy(period.alias(period_name)).agg(*profile_metrics(spec, exact, null_is_missing))
 
 
 def profile_sql(period_sql: str, period_name: str, where: str = "",

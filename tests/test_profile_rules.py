@@ -42,3 +42,15 @@ def test_sentinels_nulls_copies_and_bounds(spark, tmp_path):
     assert summary["state_id"] == (1, 1, 6)
     assert summary["lostreason_id"] == (1, 3, 4)
     assert summary["employee_name"] == (0, 1, 7)
+
+
+def test_null_as_missing_option(spark):
+    from pyspark.sql import functions as F
+
+    from depotkit.operators.profile import dq_profile
+    df = spark.createDataFrame([(1, None, None), (1, 0, ""), (1, 5, "x")], "d int, shk_id long, state_id string")
+    spec = [("shk_id", "id"), ("state_id", "code")]
+    plain = dq_profile(df, F.col("d"), "d", spec).collect()[0]
+    with_nulls = dq_profile(df, F.col("d"), "d", spec, null_is_missing=True).collect()[0]
+    assert (plain["qty_null_shk_id"], plain["qty_none_state_id"]) == (1, 1)
+    assert (with_nulls["qty_null_shk_id"], with_nulls["qty_none_state_id"]) == (2, 2)
