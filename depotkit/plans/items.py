@@ -224,10 +224,10 @@ def quarantine_events(df: DataFrame) -> DataFrame:
          .when(F.col("dt") > F.col("loaded_at"), F.lit("future_dt")))
 
 
-def shk_moves_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def shk_moves_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate landed events: passing rows go on to the log, failing rows
     to the quarantine table with their reason. Returns the quarantine."""
-    root = fresh_path(spark, "item_checked")
+    root = root or fresh_path(spark, "item_checked")
     checked = quarantine_events(dedup_events(moves(spark, data_dir)))
     # one pass: outcome=log holds the passing events, outcome=quarantine the rest
     routed = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("log"))

@@ -118,7 +118,7 @@ CONFORMED_SCHEMA = StructType([StructField("partition", IntegerType()), StructFi
                                StructField("isdeleted", ShortType()), StructField("entry", StringType())])
 
 
-def office_msg_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+def office_msg_conform(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Conforming office rows; rows with values outside the table's ranges
     go to a quarantine table instead. One pass routes each message to
     ``outcome=office`` (conformed columns) or ``outcome=quarantine`` (the
@@ -135,7 +135,7 @@ def office_msg_conform(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~ok, F.col("value")).alias("value"),
         F.when(~ok, F.lit("out_of_range")).alias("reason"),
         F.when(ok, F.lit("office")).otherwise(F.lit("quarantine")).alias("outcome"))
-    root = fresh_path(spark, "office_conform")
+    root = root or fresh_path(spark, "office_conform")
     write_by_outcome(routed, root, ["partition", "offset"])
     return read_outcome(spark, root, "office", CONFORMED_SCHEMA)
 

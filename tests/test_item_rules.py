@@ -69,3 +69,23 @@ def test_late_rows_and_quarantine(spark, tmp_path):
     assert late == [(BIG + 2, 9, 7 * 60)]
     bad = {r["seq"]: r["reason"] for r in items.shk_moves_quarantine(spark, root).collect()}
     assert bad == {9: "bad_state", 5: "bad_state", 6: "bad_state"}
+
+
+def test_quarantine_and_log_split_every_event_once(spark, odd, tmp_path):
+    root = str(tmp_path / "checked")
+    bad = items.shk_moves_quarantine(spark, odd, root=root)
+    log = spark.read.parquet(f"{root}/outcome=log")
+    events = spark.read.parquet(f"{odd}/shk_moves.parquet").dropDuplicates(["seq"])
+    assert log.count() + bad.count() == events.count()
+    assert log.select("seq").intersect(bad.select("seq")).count() == 0
+    assert log.where("state_id rlike '^[A-Z]{3}$' and dt <= loaded_at").count() == log.count()
+
+
+def test_conform_holds_back_only_out_of_range(spark, odd, tmp_path):
+    from depotkit.plans import offices
+    root = str(tmp_path / "conform")
+    good = offices.office_msg_conform(spark, odd, root=root)
+    held = spark.read.parquet(f"{root}/outcome=quarantine")
+    total = spark.read.parquet(f"{odd}/office_msgs.parquet").count()
+    assert good.count() + held.count() == total
+    assert {r["reason"] for r in held.select("reason").distinct().collect()} <= {"out_of_range"}
