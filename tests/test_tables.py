@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from depotkit.functions.json import encode_json
+from depotkit.functions.json import encode_json, json_records
 from depotkit.plans import loss
 from depotkit.sources.jdbc import merge_statement
 from depotkit.sources.tables import VersionedTable, insert_values, log_append, read_table
@@ -163,3 +163,19 @@ def test_kafka_topic_needs_connector(spark):
         pass
     with pytest.raises(RuntimeError, match="Kafka connector"):
         topic_replay(spark, Topic("t", kind="kafka", options={"kafka.bootstrap.servers": "unused:9092"}))
+
+
+def test_json_escapes_quotes_and_keeps_big_ids(spark):
+    # made-up state codes with a quote, padding and an empty code
+    at = dt.datetime(2024, 7, 1, 0, 5, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(3, 1, 'a"b'), (2, 1, " sto "), (1, 1, ""), (7, 2, "WOF")],
+                                 "qty long, lostreason_id int, state_id_last string")
+    from depotkit.functions.columns import stamp_load_time
+    stamped = stamp_load_time(rows, "dt_last_load", at).select("dt_last_load", "qty", "lostreason_id",
+                                                               "state_id_last")
+    out = {r["lostreason_id"]: json.loads(r["records"]) for r in json_records(
+        stamped, "lostreason_id", "state_id_last").collect()}
+    assert [x["state_id_last"] for x in out[1]] == ["", " sto ", 'a"b']
+    big = spark.createDataFrame([(2 ** 62 + 7, None)], "shk_id long, tare_id long")
+    value = encode_json(big, ["shk_id", "tare_id"]).collect()[0]["value"]
+    assert json.loads(bytes(value)) == {"shk_id": 2 ** 62 + 7, "tare_id": None}
