@@ -78,3 +78,30 @@ def test_enrichment_matches_batch_rules(spark, odd):
         .select("office_id", "wh_id", "open_date", "isdeleted", "entry")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert got.where(F.col("entry") != "kafka").count() == 0
+
+
+def test_latest_status_unmatched_and_replay(spark, tmp_path):
+    from depotkit.plans import topics
+    t1 = dt.datetime(2024, 6, 2, 9, tzinfo=dt.timezone.utc)
+    t2 = dt.datetime(2024, 6, 2, 10, tzinfo=dt.timezone.utc)
+    # made-up messages: office 1 has a timestamp tie broken by partition, then offset
+    msgs = [
+        (None, b'{"office_id": 1, "wh_id": 3, "isdeleted": false, "entry": "a"}', "office_changes", 0, 5, t1, 0),
+        (None, b'{"office_id": 1, "wh_id": 4}', "office_changes", 1, 2, t2, 0),
+        (None, b'{"office_id": 1, "wh_id": 5, "isdeleted": true}', "office_changes", 0, 9, t2, 0),
+        (None, b'{"office_id": 2, "wh_id": 6}', "office_changes", 2, 1, t1, 0),
+        (None, None, "office_changes", 2, 2, t1, 0),
+        (None, b"", "office_changes", 2, 3, t2, 0),
+        (None, b"\xff\xfe", "office_changes", 2, 4, t2, 0),
+    ]
+    spark.createDataFrame(msgs, ENVELOPE).write.parquet(f"{tmp_path}/office_msgs.parquet")
+    spark.createDataFrame([(1, dt.date(2020, 1, 1))], "office_id long, open_date date") \
+         .write.parquet(f"{tmp_path}/office_dim.parquet")
+    status = {r["office_id"]: r for r in offices.office_latest_status(spark, str(tmp_path)).collect()}
+    assert (status[1]["wh_id"], status[1]["isdeleted"], status[1]["entry"]) == (4, None, None)
+    assert status[2]["wh_id"] == 6
+    unmatched = [(r["office_id"], r["messages"]) for r in offices.office_unmatched(spark, str(tmp_path)).collect()]
+    assert unmatched == [(2, 1)]
+    replay = {r["offset"]: (r["payload"], r["is_empty"])
+              for r in topics.topic_replay_decode(spark, str(tmp_path)).where("partition = 2").collect()}
+    assert replay == {1: ('{"office_id": 2, "wh_id": 6}', False), 2: (None, True), 3: ("", False), 4: (None, False)}
