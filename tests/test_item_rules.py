@@ -89,3 +89,26 @@ def test_conform_holds_back_only_out_of_range(spark, odd, tmp_path):
     total = spark.read.parquet(f"{odd}/office_msgs.parquet").count()
     assert good.count() + held.count() == total
     assert {r["reason"] for r in held.select("reason").distinct().collect()} <= {"out_of_range"}
+
+
+def test_sessions_snapshots_and_intervals(spark, tmp_path):
+    base = dt.datetime(2024, 6, 28, 0, 0, tzinfo=dt.timezone.utc)
+    h = dt.timedelta(hours=1)
+    moves = [
+        (BIG + 7, base, "RCV", 1, base, 1),
+        (BIG + 7, base + 6 * h, "SRT", 1, base + 6 * h, 2),                             # exactly 6 h: same session
+        (BIG + 7, base + 6 * h, "PCK", 1, base + 6 * h, 3),                             # equal dt: same version time
+        (BIG + 7, base + 12 * h + dt.timedelta(seconds=1), "SHP", 2, base + 13 * h, 4),  # over 6 h: new session
+        (BIG + 8, dt.datetime(2024, 7, 2, tzinfo=dt.timezone.utc), "RCV", 3, base, 5),   # after June: no snapshot
+    ]
+    _write(spark, str(tmp_path), moves, [(BIG + 9, base, "STO")])
+    sessions = sorted((r["shk_id"], r["events"], r["states"])
+                      for r in items.shk_sessions(spark, str(tmp_path)).collect())
+    assert sessions == [(BIG + 7, 1, 1), (BIG + 7, 3, 3), (BIG + 8, 1, 1)]
+    intervals = sorted((r["state_id"], r["valid_to"] is None)
+                       for r in items.shk_state_intervals(spark, str(tmp_path)).where(f"shk_id = {BIG + 7}").collect())
+    assert intervals == [("PCK", False), ("RCV", False), ("SHP", True)]
+    snap = {(r["day"].isoformat(), r["state_id"]) for r in items.shk_daily_snapshot(spark, str(tmp_path)).collect()
+            if r["shk_id"] == BIG + 7}
+    assert snap == {("2024-06-28", "SHP"), ("2024-06-29", "SHP"), ("2024-06-30", "SHP")}
+    assert items.shk_daily_snapshot(spark, str(tmp_path)).where(f"shk_id = {BIG + 8}").count() == 0
