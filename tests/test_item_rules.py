@@ -112,3 +112,20 @@ def test_sessions_snapshots_and_intervals(spark, tmp_path):
             if r["shk_id"] == BIG + 7}
     assert snap == {("2024-06-28", "SHP"), ("2024-06-29", "SHP"), ("2024-06-30", "SHP")}
     assert items.shk_daily_snapshot(spark, str(tmp_path)).where(f"shk_id = {BIG + 8}").count() == 0
+
+
+def test_asof_and_stale_boundaries(spark, tmp_path):
+    at_asof = dt.datetime(2024, 6, 15, tzinfo=dt.timezone.utc)
+    at_stale = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    moves = [
+        (BIG + 1, at_asof, "AAA", 1, at_asof, 1),                                      # exactly at: counts
+        (BIG + 1, at_asof + dt.timedelta(seconds=1), "BBB", 1, at_asof, 2),            # after: ignored
+        (BIG + 2, at_stale - dt.timedelta(hours=72), "STO", 1, at_asof, 3),            # exactly 72 h: not stale
+        (BIG + 3, at_stale - dt.timedelta(hours=72, seconds=1), "STO", 1, at_asof, 4),  # stale, 72 h idle
+        (BIG + 4, at_stale - dt.timedelta(hours=100), " dlv", 1, at_asof, 5),          # final state: never stale
+    ]
+    _write(spark, str(tmp_path), moves, [(BIG + 9, at_asof, "STO")])
+    asof = {r["shk_id"]: r["state_id"] for r in items.shk_state_asof(spark, str(tmp_path)).collect()}
+    assert asof[BIG + 1] == "AAA"
+    stale = {r["shk_id"]: r["hours_idle"] for r in items.shk_stale_items(spark, str(tmp_path)).collect()}
+    assert stale == {BIG + 1: 383, BIG + 3: 72}
