@@ -1,55 +1,72 @@
-"""Connected components of an item graph, as iterated DataFrame joins."""
+"""Connected components as iterated DataFrame joins over a shrinking graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotkit.session import ensure_checkpoint_dir
+from depotkit.session import stored
 
 
-def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 200, steps_per_round: int = 1) -> DataFrame:
+def link_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``component`` (the smallest node reachable, itself
+    included) for every node that occurs in ``edges``.
+
+    Each round every node joins the neighbour that comes first in an order
+    drawn anew for the round, and the edges are rewritten to what their ends
+    joined. Edges inside one merged node disappear, so the graph shrinks by a
+    constant factor a round in expectation, long chains included, and rounds
+    run until no edge is left. The nodes' moves are stored per round and
+    composed at the end. Moves are stored before they are joined, so that
+    adaptive execution can split the edges of a node with very many.
+    Edges with a NULL end are left out; a self-loop only names its node.
+    """
+    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    graph = stored(_undirected(ends), "components-edges")
+    moves: list[DataFrame] = []
+    while not graph.isEmpty():
+        both = graph.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
+            graph.select(F.col("b").alias("v"), F.col("a").alias("w")))
+        # the first round orders by the node itself, which merges a star round its smallest node at once
+        order = (lambda c: F.lit(0).cast("bigint")) if not moves else (
+            lambda c, seed=len(moves): F.xxhash64(F.lit(seed), c))
+        first = both.groupBy("v").agg(F.min(F.struct(order(F.col("w")).alias("o"), F.col("w").alias("id"))).alias("n"))
+        move = stored(first.select("v", F.least(
+            F.col("n"), F.struct(order(F.col("v")).alias("o"), F.col("v").alias("id")))["id"].alias("to")),
+            "components-moves")
+        graph = stored(_undirected(
+            graph.join(move.select(F.col("v").alias("a"), F.col("to").alias("ta")), "a")
+                 .join(move.select(F.col("v").alias("b"), F.col("to").alias("tb")), "b")
+                 .select(F.col("ta").alias("a"), F.col("tb").alias("b"))), "components-edges")
+        moves.append(move)
+    lone = ends.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    if not moves:
+        return lone.distinct()
+    joined = moves[-1]
+    for move in reversed(moves[:-1]):
+        later = joined.select(F.col("v").alias("to"), F.col("to").alias("last"))
+        joined = move.join(later, "to", "left").select("v", F.coalesce("last", "to").alias("to"))
+    joined = stored(joined, "components-joined")
+    smallest = stored(joined.groupBy("to").agg(F.min("v").alias("component")), "components-smallest")
+    linked = joined.join(smallest, "to").select(F.col("v").alias("node"), "component")
+    return linked.unionByName(lone.join(linked, "node", "left_anti").distinct())
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    return (edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def connected_components(pairs: DataFrame, node: str, via: str) -> DataFrame:
     """Components of the graph in which two ``node`` values are linked when
-    some pair gives both the same ``via`` value (a bipartite node-via graph).
-
-    Each node starts labelled with itself. A round takes, per ``via``, the
-    smallest label of its nodes (a partial-aggregated group-by, so a ``via``
-    shared by very many nodes stays cheap) and gives every node the smallest
-    label among its ``via`` values; ``steps_per_round`` such hops and a
-    pointer jump (each label replaced by that label's own label, which
-    shortens long chains) make a round. Rounds repeat until a round changes
-    no label. Labels are checkpointed each round so the plan does not
-    grow with the number of rounds. Returns ``node`` and ``component``, the
-    smallest node of the component.
+    some pair gives both the same ``via`` value.
+
+    Every node is linked to the smallest node of each of its ``via`` values,
+    which joins the same nodes as linking all of them pairwise would, with
+    one edge per pair. Returns ``node`` and ``component``, the smallest node
+    of the component; nodes linked to no other are their own component.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    edges = pairs.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        step = labels.select("n", F.col("label").alias("old"), "label")
-        for _hop in range(steps_per_round):
-            step = _propagate(edges, step)
-        step = _jump_once(step)
-        new = step.withColumn("_changed", F.col("label") != F.col("old")).checkpoint()
-        labels = new.select("n", "label")
-        if new.where("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-
-
-def _propagate(edges: DataFrame, step: DataFrame) -> DataFrame:
-    """One node -> via -> node hop of the smallest label."""
-    via_min = edges.join(step.select("n", "label"), "n").groupBy("v").agg(F.min("label").alias("vl"))
-    proposed = edges.join(via_min, "v").groupBy("n").agg(F.min("vl").alias("pl"))
-    return (step.join(proposed, "n", "left")
-                .select("n", "old", F.least("label", F.coalesce("pl", "label")).alias("label")))
-
-
-def _jump_once(step: DataFrame) -> DataFrame:
-    """Replace each label by its own label when that is smaller."""
-    target = step.select(F.col("n").alias("_ln"), F.col("label").alias("_ll"))
-    return (step.join(target, F.col("label") == F.col("_ln"), "left")
-                .select("n", "old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
+    pairs = stored(pairs.select(F.col(node).alias("n"), F.col(via).alias("v"))
+                        .where("n IS NOT NULL AND v IS NOT NULL").distinct(), "components-pairs")
+    centre = stored(pairs.groupBy("v").agg(F.min("n").alias("c")), "components-centres")
+    star = pairs.join(centre, "v").select("n", "c")
+    return link_components(star, "n", "c").select(F.col("node").alias(node), "component")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day and hour boundaries, adaptive
 # re-planning (partition coalescing and skew splitting for joins).
@@ -74,6 +74,15 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/depotkit/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table under the work root and return a reader
+    of it. The plan behind it ends there: a lost executor re-reads files
+    instead of recomputing, and adaptive execution knows the table's size."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
