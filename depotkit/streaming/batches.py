@@ -23,8 +23,10 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     """Parquet files under ``path`` as a stream; each micro-batch takes about
     ``max_bytes`` bytes of files, or else at most ``max_files`` files (the
     intake cap; Spark accepts one of the two). A single-file table is
-    streamed from its folder, filtered to that file's name."""
-    r = spark.readStream.schema(schema)
+    streamed from its folder, filtered to that file's name. Files are read
+    whatever their age: by default Spark skips a file that is a week older
+    than the newest one seen, however late it lands."""
+    r = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_bytes:
         r = r.option("maxBytesPerTrigger", str(max_bytes))
     elif max_files:
