@@ -21,7 +21,8 @@ def link_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     adaptive execution can split the edges of a node with very many.
     Edges with a NULL end are left out; a self-loop only names its node.
     """
-    ends = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    ends = stored(edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL"),
+                  "components-given")
     graph = stored(_undirected(ends), "components-edges")
     moves: list[DataFrame] = []
     while not graph.isEmpty():
