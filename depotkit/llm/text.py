@@ -88,11 +88,15 @@ def words(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     after = np.concatenate((inside[1:], [False])) & ~cut[1:]
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    # a word's sum of letter * base^position, shifted back to start at power 0
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_LETTER[raw] * _powers(_BASE, len(raw))[:len(raw)], out=total[1:])
-    value = (total[end] - total[start]) * _powers(_INVERSE, len(raw))[start]
-    return start, end, mix(value + (end - start).astype(np.uint64)), np.searchsorted(start, at)
+    return start, end, run_hashes(_LETTER[raw], start, end), np.searchsorted(start, at)
+
+
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run ``start`` to ``end`` of 64-bit values: the sum of
+    value * base^position, shifted back so that the run starts at power 0."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(_BASE, len(values))[:len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * _powers(_INVERSE, len(values) + 1)[start] + (end - start).astype(np.uint64))
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
