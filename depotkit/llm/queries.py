@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotkit.llm.best_fit import pack_documents
+from depotkit.llm.code_search import nearest_codes
 from depotkit.llm.exact_duplicates import exact_duplicates
 from depotkit.llm.fixed_windows import cut_into_windows
 from depotkit.llm.language import identify_languages, learn_languages
+from depotkit.llm.license_scan import scan_licenses
 from depotkit.llm.mixing import mixing_schedule
 from depotkit.llm.near_duplicates import near_duplicate_groups
+from depotkit.llm.repeated_passages import drop_repeated_passages
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule that evens out the sources as far as four passes over the
     smallest ones allow."""
     return mixing_schedule(documents(spark, data_dir), max_repeats=4.0)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by the bits of
+    their signs."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_codes(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return drop_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
