@@ -23,6 +23,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # stores set megabytes of disk aside before they need them, which adds up over many partitions
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
