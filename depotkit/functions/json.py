@@ -36,11 +36,6 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
              .withColumn("is_empty", F.col(value).isNull())
 
 
-# Closes the array that a payload is parsed in (see json_object); a payload
-# would have to contain this exact text to fool the completeness check.
-END_MARK = "\u241e-end-of-payload"
-
-
 def with_json_fields(df: DataFrame, value: str, fields: Mapping[str, str],
                      keep: Sequence[str]) -> DataFrame:
     """Decode and parse a binary JSON payload once, in stages, keeping
@@ -50,12 +45,17 @@ def with_json_fields(df: DataFrame, value: str, fields: Mapping[str, str],
     Each stage is its own projection referenced by column, so the
     optimizer keeps one parse per payload instead of repeating it in every
     expression that inspects the result.
+
+    A payload is parsed inside an array that a digest of the payload closes.
+    Text that isn't one complete document can't contain its own digest, so it
+    never ends the array early unnoticed.
     """
     staged = df.select(*keep, F.col(value).alias("_value"),
                        decode_utf8(F.col(value)).alias("_text"))
+    staged = staged.withColumn("_mark", F.md5(F.col("_text").cast("binary")))
     staged = staged.withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(f', "{END_MARK}"]'))))
-    complete = ((F.try_variant_get("_wrapped", "$[1]", "string") == F.lit(END_MARK))
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(', "'), F.col("_mark"), F.lit('"]'))))
+    complete = ((F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_mark"))
                 & F.try_variant_get("_wrapped", "$[2]", "variant").isNull())
     staged = staged.withColumn("_first", F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
     staged = staged.withColumn(
@@ -78,47 +78,13 @@ def staged_mistyped(name: str, json_type: str) -> Column:
     return t.isNotNull() & (t != "VOID") & ~t.isin(*JSON_TYPES[json_type])
 
 
-def json_object(text: Column) -> Column:
-    """A VARIANT holding the text's JSON object, NULL unless the text is
-    exactly one complete JSON object.
-
-    The parser stops after the first complete value and ignores what
-    follows, so the text is parsed as ``[text, END_MARK]``: it is one
-    complete value exactly when the mark is the array's second and last
-    element. This costs one parse per payload.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
-    complete = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
-                & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    return F.when(complete & F.schema_of_variant(first).startswith("OBJECT<"), first)
-
-
-def field_type(obj: Column, name: str) -> Column:
-    """VARIANT type name of a top-level field ('VOID' for JSON null, NULL
-    when absent)."""
-    return F.schema_of_variant(F.variant_get(obj, f"$.{name}", "variant"))
-
-
-def typed_field(obj: Column, name: str, json_type: str) -> Column:
-    """A field's value when it holds ``json_type``, else NULL."""
-    ok = field_type(obj, name).isin(*JSON_TYPES[json_type])
-    return F.when(ok, F.try_variant_get(obj, f"$.{name}", SPARK_TYPES[json_type]))
-
-
-def mistyped(obj: Column, name: str, json_type: str) -> Column:
-    """True when a field is present, not null and of another JSON type."""
-    t = field_type(obj, name)
-    return t.isNotNull() & (t != "VOID") & ~t.isin(*JSON_TYPES[json_type])
-
-
 def parse_json(df: DataFrame, value: str, fields: Mapping[str, str],
                keep: Sequence[str] = ()) -> DataFrame:
     """Typed fields of a binary JSON payload; ``fields`` maps name -> JSON
     type ('integer', 'boolean', 'string'). Extra fields are ignored; bad or
     absent fields are NULL."""
-    obj = json_object(decode_utf8(F.col(value)))
-    return df.select(*keep, *[typed_field(obj, n, t).alias(n) for n, t in fields.items()])
+    return with_json_fields(df, value, fields, keep).select(
+        *keep, *[staged_field(n, t).alias(n) for n, t in fields.items()])
 
 
 def encode_json(df: DataFrame, columns: Sequence[str], keep_nulls: bool = True) -> DataFrame:

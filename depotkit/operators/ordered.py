@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotkit.session import stored
+
 SLICE = "_slice"
 HEAVY = "_heavy"
 DEFAULT_SLICE_ROWS = 4_000_000
@@ -63,10 +65,11 @@ def slice_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Heavy keys are found on a sample that still holds about a hundred rows
     of any key at the threshold, so the extra pass shuffles almost nothing.
-    The sample only sizes the ranges: slices are monotone in the order
-    whatever the sample shows, so results never depend on it. The heavy-key
-    table is counted before it is broadcast; when no key is heavy, the
-    scans below are plain windows with no edge work at all.
+    A heavy key is cut at its sample's quantiles, so far-off times don't
+    gather the rest in one range. The cuts are stored once and read by every
+    use of the result, which therefore never depends on the sample. They are
+    counted before they are broadcast; when no key is heavy, the scans below
+    are plain windows with no edge work at all.
     """
     keys, first = list(keys), order[0]
     num = _order_number(first, df)
@@ -74,24 +77,19 @@ def slice_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     sample = df.select(*keys, num.alias("_num"))
     if fraction < 1.0:
         sample = sample.sample(fraction=fraction, seed=17)
-    heavy = (sample.groupBy(*keys)
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min("_num").alias("_lo"),
-                        F.max("_num").alias("_hi"))
-                   .where(F.col("_n") * (1.0 / fraction) > slice_rows)
-                   .select(*keys, "_lo",
-                           # equal ranges so the key splits into ceil(n / slice_rows)
-                           (F.floor((F.col("_hi") - F.col("_lo"))
-                                    / F.ceil(F.col("_n") * (1.0 / fraction) / slice_rows)) + 1)
-                           .cast("long").alias("_width")))
-    n_heavy = heavy.count()
-    if n_heavy == 0:
+    parts = F.ceil(F.size("_nums") / F.lit(fraction * slice_rows))
+    step = F.greatest(F.floor(F.size("_nums") / parts), F.lit(1))
+    heavy = stored(sample.groupBy(*keys).agg(F.sort_array(F.collect_list("_num")).alias("_nums"))
+                         .where(parts > 1)
+                         .select(*keys, F.array_distinct(F.filter(
+                             "_nums", lambda x, k: (k > 0) & (k % step == 0))).alias("_cuts")), "heavy-keys")
+    n_cuts = heavy.agg(F.sum(F.size("_cuts") + 1)).first()[0]
+    if not n_cuts:
         return Sliced(df.withColumn(SLICE, F.lit(0)).withColumn(HEAVY, F.lit(False)), False)
-    small = n_heavy <= broadcast_rows
+    small = n_cuts <= broadcast_rows
     out = df.join(F.broadcast(heavy) if small else heavy, keys, "left")
-    sl = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((num - F.col("_lo")) / F.col("_width")).cast("int"))
-    return Sliced(out.withColumn(SLICE, sl).withColumn(HEAVY, F.col("_width").isNotNull())
-                     .drop("_lo", "_width"), True, small)
+    sl = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda x: x <= num)))
+    return Sliced(out.withColumn(SLICE, sl).withColumn(HEAVY, F.col("_cuts").isNotNull()).drop("_cuts"), True, small)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> Window:

@@ -213,7 +213,7 @@ LOG_DEDUP_SQL = """
 SELECT DISTINCT ON (seq) shk_id, dt, state_id, load_id, loaded_at, seq FROM shk_moves
 """
 
-STATE_CODE = r"^[A-Z]{3}$"
+STATE_CODE = r"^[A-Z]{3}\z"
 
 
 def quarantine_events(df: DataFrame) -> DataFrame:

@@ -112,7 +112,3 @@ def upsert_by_batch(table: VersionedTable, updates: DataFrame, keys: Sequence[st
     else:
         merged = updates
     table.write(merged, version=batch_id + 1)
-
-
-def with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("_batch", F.lit(batch_id).cast("long"))
