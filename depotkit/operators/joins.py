@@ -32,7 +32,10 @@ def left_any_join(left: DataFrame, right_one: DataFrame, on: Sequence[str],
     non-nullable target column would store) or NULL; a matched NULL stays
     NULL because the fill keys off a match marker, not off the value. NULL
     keys never match. The join strategy (broadcast for a small dimension,
-    shuffle otherwise) is left to the planner's size check.
+    shuffle otherwise) is left to the planner's size check. Pass a stored
+    lookup (:func:`depotkit.session.stored`) when one key may hold a large
+    share of ``left``: Spark splits such a key over several tasks, but not
+    next to an aggregation by the same key.
     """
     marked = right_one.withColumn("_matched", F.lit(True))
     out = left.join(marked, list(on), "left")

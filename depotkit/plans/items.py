@@ -476,41 +476,32 @@ FROM s, LATERAL (SELECT unnest(generate_series(s.day, s.until, INTERVAL 1 DAY))
 
 
 def shk_transition_stationary(spark: SparkSession, data_dir: str, tol: float = 1e-12,
-                              max_states: int = 1_000, max_iterations: int = 100_000_000,
+                              max_iterations: int = 100_000_000,
                               slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Long-run share of time in each state: the fixed point of the lazy
     state-transition chain L = (I + P) / 2, iterated from equal shares.
 
-    Spark counts the transitions over all items; only the state-by-state
-    count matrix (bounded by the number of distinct state codes, checked
-    against ``max_states``) reaches the driver for the iteration.
+    Spark counts the transitions over all items; one count per pair of
+    states that follow each other reaches the driver for the iteration,
+    which keeps those pairs only, not a matrix of all states.
     """
     v = versions_with_next(moves(spark, data_dir), slice_rows)
     # one row per (state, next state); next state NULL marks states seen on
     # an item's last version, so states without outgoing pairs appear too
-    counts = (v.groupBy("state_id", "next_state_id").agg(F.count(F.lit(1)).alias("n"))
-               .limit(max_states * max_states + 1).collect())
-    if len(counts) > max_states * max_states:
-        raise ValueError(f"more than {max_states} states: matrix bound exceeded")
+    counts = v.groupBy("state_id", "next_state_id").agg(F.count(F.lit(1)).alias("n")).collect()
     states = sorted({r["state_id"] for r in counts} |
                     {r["next_state_id"] for r in counts if r["next_state_id"] is not None})
-    index = {s: i for i, s in enumerate(states)}
-    p = np.zeros((len(states), len(states)))
-    for r in counts:
-        if r["next_state_id"] is not None:
-            p[index[r["state_id"]], index[r["next_state_id"]]] += r["n"]
-    rows = p.sum(axis=1)
-    for i in range(len(states)):
-        if rows[i] == 0:
-            p[i, i] = 1.0
-        else:
-            p[i] /= rows[i]
     if not states:
         return spark.createDataFrame([], "state_id string, share double")
-    lazy = (np.eye(len(states)) + p) / 2
+    index = {s: i for i, s in enumerate(states)}
+    pairs = [(index[r["state_id"]], index[r["next_state_id"]], r["n"]) for r in counts if r["next_state_id"] is not None]
+    left = {i for i, _, _ in pairs}
+    pairs += [(i, i, 1) for i in range(len(states)) if i not in left]
+    source, target, n = (np.array(x) for x in zip(*pairs))
+    chance = n / np.bincount(source, n, len(states))[source]
     share = np.full(len(states), 1.0 / len(states))
     for _ in range(max_iterations):
-        nxt = share @ lazy
+        nxt = (share + np.bincount(target, share[source] * chance, len(states))) / 2
         done = np.max(np.abs(nxt - share)) < tol
         share = nxt
         if done:

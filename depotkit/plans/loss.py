@@ -20,7 +20,7 @@ from depotkit.functions.columns import stamp_load_time, utc, utc_day
 from depotkit.functions.json import json_records
 from depotkit.operators.latest import read_final
 from depotkit.plans.items import current_state_of
-from depotkit.session import fresh_path
+from depotkit.session import fresh_path, stored
 from depotkit.sources import storage
 from depotkit.sources.tables import VersionedTable, read_table
 
@@ -75,10 +75,11 @@ class LossMart:
         return self.spark.read.parquet(*[f"{self.root}/load={i}" for i in ids])
 
 
-def loss_mart_refresh(spark: SparkSession, data_dir: str, run_at: str = RUN_AT) -> DataFrame:
-    """Recount lost items and append the counts to the mart as a new load.
-    A rerun appends an equal load, so the final reading does not change."""
-    mart = LossMart(spark, fresh_path(spark, "loss_mart"))
+def loss_mart_refresh(spark: SparkSession, data_dir: str, run_at: str = RUN_AT, root: str | None = None) -> DataFrame:
+    """Recount lost items and append the counts to the mart at ``root`` (a
+    new mart without one) as a load with a higher id than any before. A rerun
+    appends an equal load, so the final reading does not change."""
+    mart = LossMart(spark, root or fresh_path(spark, "loss_mart"))
     mart.append(loss_counts(lost(spark, data_dir, ["shk_id", *GROUP])), utc(run_at))
     return mart_read_final(mart.read()).select("qty", *GROUP)
 
@@ -256,9 +257,11 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_with_last_move(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loss record with the item's current state from the item log.
-    The current state has one row per item, so no record is multiplied."""
+    The current state has one row per item, so no record is multiplied. It
+    is stored first: an id with very many records is then split over tasks,
+    which Spark can't do next to an aggregation by the same key."""
     rows = lost(spark, data_dir, ["shk_id", "tare_id", *GROUP])
-    return rows.join(_current(spark, data_dir), "shk_id", "left") \
+    return rows.join(stored(_current(spark, data_dir), "item-states"), "shk_id", "left") \
                .select("shk_id", "tare_id", *GROUP, "last_state_id", "last_dt")
 
 

@@ -23,7 +23,7 @@ from depotkit.functions.json import staged_field, staged_mistyped, with_json_fie
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.operators.ordered import DEFAULT_SLICE_ROWS, lag_within, slice_keys
-from depotkit.session import fresh_path
+from depotkit.session import fresh_path, stored
 from depotkit.sources.tables import log_append, read_outcome, read_table, write_by_outcome
 
 # payload fields and their JSON types
@@ -182,18 +182,18 @@ def office_any_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message once, with at most one open date from the dimension;
     unmatched messages get 1970-01-01, matched NULL dates stay NULL."""
     parsed = office_msg_parse(spark, data_dir).select("partition", "offset", "office_id")
-    dim = dim_one_per_key(dimension(spark, data_dir)).select("office_id", "open_date")
+    dim = stored(dim_one_per_key(dimension(spark, data_dir)).select("office_id", "open_date"), "office-dates")
     joined = left_any_join(parsed, dim, ["office_id"], defaults={"open_date": EPOCH_DATE},
                            matched_as="matched")
     return joined.select("partition", "offset", "office_id", "matched", "open_date")
 
 
-def office_dim_load(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+def office_dim_load(spark: SparkSession, data_dir: str, fmt: str = "parquet", root: str | None = None) -> DataFrame:
     """Load the dimension file with its declared schema, inferring nothing,
-    and write it as the dimension table (replacing an earlier load)."""
+    and write it as the dimension table at ``root``, replacing an earlier load."""
     from depotkit.sources.dimension import load_dimension
     return load_dimension(spark, f"{data_dir}/office_dim.parquet", DIM_SCHEMA,
-                          fresh_path(spark, "office_dim"), fmt=fmt)
+                          root or fresh_path(spark, "office_dim"), fmt=fmt)
 
 
 def office_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:

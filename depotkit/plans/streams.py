@@ -4,8 +4,11 @@ the office enrichment, each a checkpointed Structured Streaming query.
 Each job reads its source folder as a file stream (a Kafka topic works the
 same through :mod:`depotkit.sources.topics`), processes what is available in
 capped micro-batches and returns the table it keeps, read back. The final
-table does not depend on how the input is split into batches, and a restart
-from the checkpoint neither loses nor doubles anything.
+table does not depend on how the input is split into batches.
+
+``root`` names the folder that holds a job's table and checkpoint. A job run
+again on its folder reads only what has landed since and neither loses nor
+doubles anything; without ``root`` it starts a new table.
 """
 
 from __future__ import annotations
@@ -36,7 +39,8 @@ def _source(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES) -> DataF
     return file_stream(spark, path, spark.read.parquet(path).schema, max_bytes=max_bytes)
 
 
-def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                     root: str | None = None) -> DataFrame:
     """Gather landed loads of item events into few large appends to the log.
 
     Each flush is bounded by size (about ``max_bytes`` of landed files) and,
@@ -44,7 +48,7 @@ def shk_buffer_flush(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BY
     stored sorted by item under their batch id, so a flush replayed after a
     stop overwrites itself: no row is lost or doubled.
     """
-    root = fresh_path(spark, "item_log")
+    root = root or fresh_path(spark, "item_log")
     landing = f"{data_dir}/shk_moves.parquet"
     q = buffered_ingest(spark, landing, spark.read.parquet(landing).schema, f"{root}/log",
                         f"{root}/_checkpoint", ["shk_id"], max_bytes=max_bytes,
@@ -65,10 +69,10 @@ def _finish(q) -> None:
 
 
 def shk_incremental_view(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
-                         created: str = "2024-06-15 00:00:00") -> DataFrame:
+                         created: str = "2024-06-15 00:00:00", root: str | None = None) -> DataFrame:
     """Current state maintained only from loads that arrive after the view
     was created; earlier loads are never read (no backfill)."""
-    root = fresh_path(spark, "item_view")
+    root = root or fresh_path(spark, "item_view")
     src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
         "shk_id", "dt", "state_id", "seq", "loaded_at")
 
@@ -98,44 +102,49 @@ def current_state_pipeline(spark: SparkSession, landing: str, root: str,
         return spark.createDataFrame([], "shk_id long, dt timestamp, state_id string")
     log_schema = spark.read.parquet(f"{root}/log").schema
     table = LatestStateTable(spark, f"{root}/current", ["shk_id"], ["dt", "seq"], ["state_id"])
-    table.seed(spark.createDataFrame([], "shk_id long, dt timestamp, seq long, state_id string"))
+    if table.base.latest() is None:
+        table.seed(spark.createDataFrame([], "shk_id long, dt timestamp, seq long, state_id string"))
     src = file_stream(spark, f"{root}/log", log_schema, max_bytes=max_bytes)
     _finish(stream_upsert_latest(src, table, f"{root}/_ck_current", compact_every=compact_every))
     return table.read().select("shk_id", "dt", "state_id")
 
 
 def shk_current_stream_upsert(spark: SparkSession, data_dir: str,
-                              compact_every: int = 20, max_bytes: int = MAX_BYTES) -> DataFrame:
+                              compact_every: int = 20, max_bytes: int = MAX_BYTES,
+                              root: str | None = None) -> DataFrame:
     """The current-state table kept up to date from the item log as a stream.
 
     The stored table is the starting content (rank 0); streamed events rank
     1, so on a ``dt`` tie an event beats a stored row, a later ``seq`` beats
     an earlier one and, among stored rows, the greater state code wins.
     """
-    root = fresh_path(spark, "item_current_stream")
+    root = root or fresh_path(spark, "item_current_stream")
     order = ["dt", "_src", "seq", "state_id"]
     table = LatestStateTable(spark, f"{root}/table", ["shk_id"], order, ["state_id"])
-    start = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
-    table.seed(start.select("shk_id", "dt", "state_id", F.lit(0).alias("_src"),
-                            F.lit(None).cast("long").alias("seq")))
+    if table.base.latest() is None:
+        start = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
+        table.seed(start.select("shk_id", "dt", "state_id", F.lit(0).alias("_src"),
+                                F.lit(None).cast("long").alias("seq")))
     src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
         "shk_id", "dt", "state_id", F.lit(1).alias("_src"), "seq")
     q = stream_upsert_latest(src, table, f"{root}/_checkpoint", compact_every=compact_every)
-    q.awaitTermination()
+    _finish(q)
     return table.read().select("shk_id", "dt", "state_id")
 
 
-def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], name: str,
+                    root: str | None) -> DataFrame:
     """Run a streaming aggregation in update mode, upserting the updated
     groups into a versioned table after every batch; returns the table."""
-    root = fresh_path(spark, name)
+    root = root or fresh_path(spark, name)
     table = VersionedTable(spark, f"{root}/table")
     run_until_done(stream, lambda b, i: upsert_by_batch(table, b, keys, i), f"{root}/_checkpoint",
                    output_mode="update")
     return table.read(stream.schema)
 
 
-def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                             root: str | None = None) -> DataFrame:
     """Events per UTC hour of event time and state, from the item log read
     as a stream. Copies (same ``seq``) count once; late events always count,
     so state is kept without a watermark: the de-duplication keys grow with
@@ -146,23 +155,25 @@ def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int
                  .agg(F.count(F.lit(1)).alias("events"))
                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "state_id", "events"))
-    return _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts")
+    return _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts", root)
 
 
-def dq_stream_profile(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+def dq_stream_profile(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                      root: str | None = None) -> DataFrame:
     """Daily write-off counts kept current from write-offs read as a stream;
     a late row updates its day."""
     src = _source(spark, f"{data_dir}/shk_writeoffs.parquet", max_bytes).select("dt_last", "shk_id", "employee_id")
     counts = src.groupBy(utc_day("dt_last").alias("dt_date")).agg(
         F.count("shk_id").alias("qty_shk"), F.count("employee_id").alias("qty_employee_id"),
         F.count(F.when(F.col("shk_id") < 1, 1)).alias("qty_null_shk_id"))
-    return _running_counts(spark, counts, ["dt_date"], "dq_stream_profile")
+    return _running_counts(spark, counts, ["dt_date"], "dq_stream_profile", root)
 
 
-def loss_mart_stream_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+def loss_mart_stream_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                            root: str | None = None) -> DataFrame:
     """Loss-mart counts kept current from lost items read as a stream."""
     src = _source(spark, f"{data_dir}/lost_shk.parquet", max_bytes).select("shk_id", *GROUP)
-    return _running_counts(spark, loss_counts(src), GROUP, "loss_mart_stream").select("qty", *GROUP)
+    return _running_counts(spark, loss_counts(src), GROUP, "loss_mart_stream", root).select("qty", *GROUP)
 
 
 def enrich_batch(batch: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,14 +188,15 @@ def enrich_batch(batch: DataFrame, dimension: DataFrame) -> tuple[DataFrame, Dat
 
 
 def dimension_stream_pipeline(spark: SparkSession, topic, dimension_path: str, root: str,
-                              max_per_batch: int = 100, every: str | None = None):
+                              max_messages: int = 100, max_bytes: int = MAX_BYTES,
+                              every: str | None = None):
     """Office messages from the topic's earliest offset -> typed, conformed
     rows enriched with the dimension (re-read per batch) -> the office table,
     with out-of-range rows in a quarantine table. Returns the started query
     and the two tables."""
     table = BatchAppendTable(spark, f"{root}/offices")
     held = BatchAppendTable(spark, f"{root}/quarantine")
-    src = topic_stream_source(spark, topic, max_per_batch=max_per_batch)
+    src = topic_stream_source(spark, topic, max_messages=max_messages, max_bytes=max_bytes)
 
     def enrich(batch: DataFrame):
         dim = spark.read.schema(offices.DIM_SCHEMA).parquet(dimension_path)
@@ -194,16 +206,17 @@ def dimension_stream_pipeline(spark: SparkSession, topic, dimension_path: str, r
     return q, table, held
 
 
-def office_stream_enrich(spark: SparkSession, data_dir: str, max_per_batch: int = 100) -> DataFrame:
+def office_stream_enrich(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                         root: str | None = None) -> DataFrame:
     """Office change messages from the topic's earliest offset, typed,
     conformed, enriched with each office's open date and appended to the
     office table; out-of-range rows go to a quarantine table. The dimension
     is re-read for every batch, so a changed dimension applies from the
     next batch on."""
     from depotkit.plans.topics import office_topic
-    root = fresh_path(spark, "office_stream")
+    root = root or fresh_path(spark, "office_stream")
     q, table, _ = dimension_stream_pipeline(spark, office_topic(data_dir), f"{data_dir}/office_dim.parquet",
-                                            root, max_per_batch=max_per_batch)
+                                            root, max_bytes=max_bytes)
     _finish(q)
     return table.read("office_id long, wh_id int, open_date date, isdeleted smallint, entry string")
 

@@ -50,18 +50,18 @@ def dq_report_job(spark: SparkSession, source: DataFrame, target_root: str, star
     return table.read()
 
 
-def _store_report(spark: SparkSession, report: DataFrame, name: str, order: str) -> DataFrame:
-    table = VersionedTable(spark, fresh_path(spark, name))
+def _store_report(spark: SparkSession, report: DataFrame, name: str, order: str, root: str | None) -> DataFrame:
+    table = VersionedTable(spark, root or fresh_path(spark, name))
     table.write(report, order_by=[order])
     return table.read()
 
 
 def dq_daily_report(spark: SparkSession, data_dir: str, start: str = REPORT_START,
-                    end: str = REPORT_END) -> DataFrame:
+                    end: str = REPORT_END, root: str | None = None) -> DataFrame:
     """Daily write-off profile over ``[start, end)``, stored in day order
-    (the stored report is replaced as a whole, never appended to)."""
+    (the report stored at ``root`` is replaced as a whole, never appended to)."""
     report = dq_report(writeoffs(spark, data_dir, _profile_columns()), start, end, "day")
-    return _store_report(spark, report, "dq_daily_report", "dt_date")
+    return _store_report(spark, report, "dq_daily_report", "dt_date", root)
 
 
 DQ_DAILY_REPORT_SQL = profile_sql(
@@ -70,10 +70,11 @@ DQ_DAILY_REPORT_SQL = profile_sql(
 
 
 def dq_hourly_profile(spark: SparkSession, data_dir: str, start: str = REPORT_START,
-                      end: str = REPORT_END) -> DataFrame:
-    """Hourly write-off profile over ``[start, end)``, stored in hour order."""
+                      end: str = REPORT_END, root: str | None = None) -> DataFrame:
+    """Hourly write-off profile over ``[start, end)``, stored in hour order
+    (at ``root``, in place of an earlier report)."""
     report = dq_report(writeoffs(spark, data_dir, _profile_columns()), start, end, "hour")
-    return _store_report(spark, report, "dq_hourly_profile", "dt_hour")
+    return _store_report(spark, report, "dq_hourly_profile", "dt_hour", root)
 
 
 DQ_HOURLY_PROFILE_SQL = profile_sql(

@@ -73,21 +73,22 @@ def topic_replay(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(topic.path).where(F.col("topic") == topic.name)
 
 
-def topic_stream_source(spark: SparkSession, topic: Topic, max_per_batch: int | None = None,
-                        start: str = "earliest") -> DataFrame:
+def topic_stream_source(spark: SparkSession, topic: Topic, max_messages: int | None = None,
+                        max_bytes: int | None = None, start: str = "earliest") -> DataFrame:
     """The topic as a stream from ``start``; offsets that expired before they
-    were read are skipped instead of failing the query. ``max_per_batch``
-    caps each micro-batch (messages for Kafka, files for a file topic)."""
+    were read are skipped instead of failing the query. A micro-batch takes
+    at most ``max_messages`` messages of a Kafka topic, or about
+    ``max_bytes`` bytes of a file topic, whose files are read whole."""
     if topic.kind == "kafka":
         require_kafka(spark)
         r = (spark.readStream.format("kafka").options(**topic.kafka_options())
              .option("subscribe", topic.name).option("startingOffsets", start)
              .option("failOnDataLoss", "false"))
-        if max_per_batch:
-            r = r.option("maxOffsetsPerTrigger", str(max_per_batch))
+        if max_messages:
+            r = r.option("maxOffsetsPerTrigger", str(max_messages))
         return r.load()
     from depotkit.streaming.batches import file_stream
-    return file_stream(spark, topic.path, ENVELOPE, max_files=max_per_batch).where(
+    return file_stream(spark, topic.path, ENVELOPE, max_bytes=max_bytes).where(
         F.col("topic") == topic.name)
 
 

@@ -51,12 +51,20 @@ def micro_batch_sink(stream: DataFrame, fn: Callable[[DataFrame, int], None], ch
     ``every`` sets a processing-time trigger (for example ``"5 seconds"``);
     ``available_now`` processes what is available, in capped batches, then
     stops. The checkpoint makes a restart resume where the last committed
-    batch ended.
+    batch ended. The result of an aggregation (any mode but append) is kept
+    while ``fn`` runs, so reading it twice doesn't run the aggregation twice.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if output_mode == "append":
+            if not batch.isEmpty():
+                fn(batch, batch_id)
             return
-        fn(batch, batch_id)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                fn(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     w = (stream.writeStream.foreachBatch(run).outputMode(output_mode)
          .option("checkpointLocation", checkpoint))

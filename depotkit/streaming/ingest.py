@@ -53,9 +53,8 @@ def incremental_view(spark: SparkSession, source: DataFrame, transform: Callable
     if not backfill:
         if storage.read_text(spark, mark) is None:
             at = created_at or _dt.datetime.now(_dt.timezone.utc)
-            storage.write_text(spark, mark, at.strftime("%Y-%m-%d %H:%M:%S"))
-        since = _dt.datetime.strptime(storage.read_text(spark, mark).strip(), "%Y-%m-%d %H:%M:%S") \
-            .replace(tzinfo=_dt.timezone.utc)
+            storage.write_text(spark, mark, at.strftime("%Y-%m-%d %H:%M:%S.%f"))
+        since = _dt.datetime.fromisoformat(storage.read_text(spark, mark).strip()).replace(tzinfo=_dt.timezone.utc)
         source = source.where(F.col(arrival) > F.lit(since))
     target = BatchAppendTable(spark, f"{target_root.rstrip('/')}/rows")
     return micro_batch_sink(source, lambda b, i: target.write(transform(b), i), checkpoint,

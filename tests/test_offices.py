@@ -70,7 +70,7 @@ def test_any_join_keeps_rows_and_matched_nulls(spark):
 
 def test_enrichment_matches_batch_rules(spark, odd):
     from depotkit.plans.streams import office_stream_enrich
-    got = office_stream_enrich(spark, odd, max_per_batch=1)
+    got = office_stream_enrich(spark, odd, max_bytes=1)
     parsed = offices.parse_offices(offices.messages(spark, odd), keep=("partition", "offset"))
     good, _ = offices.conform(parsed)
     dim = offices.dim_one_per_key(offices.dimension(spark, odd)).select("office_id", "open_date")

@@ -121,7 +121,7 @@ def test_read_through_buffer_sees_pending_rows_once(spark, odd):
 
 
 def test_office_enrichment_matches_sql(spark, split_dir, odd):
-    assert_same(streams.office_stream_enrich(spark, split_dir, max_per_batch=1),
+    assert_same(streams.office_stream_enrich(spark, split_dir, max_bytes=1),
                 streams.OFFICE_STREAM_ENRICH_SQL, odd)
 
 
