@@ -43,7 +43,7 @@ def cut_into_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total")).select(
         "part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    return (tokens.join(parts, "part").select("id", (F.col("base") + F.col("before")).alias("place"), "doc_tokens", "ids")
+    return (tokens.join(F.broadcast(parts), "part").select("id", (F.col("base") + F.col("before")).alias("place"), "doc_tokens", "ids")
                   .mapInArrow(lambda batches: _cut(batches, length),
                               f"id {id_type}, start long, length long, ids binary, doc_tokens long, "
                               "sequence_id long, offset long")
