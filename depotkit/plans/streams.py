@@ -27,7 +27,7 @@ from depotkit.sources import storage
 from depotkit.sources.tables import VersionedTable, read_table
 from depotkit.sources.topics import topic_stream_source
 from depotkit.streaming.batches import (BatchAppendTable, file_stream, run_until_done,
-                                        upsert_by_batch)
+                                        state_on_disk, upsert_by_batch)
 from depotkit.streaming.ingest import buffered_ingest, incremental_view, stream_enrich
 from depotkit.streaming.upsert import LatestStateTable, stream_upsert_latest
 
@@ -138,8 +138,9 @@ def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], nam
     groups into a versioned table after every batch; returns the table."""
     root = root or fresh_path(spark, name)
     table = VersionedTable(spark, f"{root}/table")
-    run_until_done(stream, lambda b, i: upsert_by_batch(table, b, keys, i), f"{root}/_checkpoint",
-                   output_mode="update")
+    with state_on_disk(spark):
+        run_until_done(stream, lambda b, i: upsert_by_batch(table, b, keys, i), f"{root}/_checkpoint",
+                       output_mode="update")
     return table.read(stream.schema)
 
 
@@ -176,10 +177,9 @@ def loss_mart_stream_counts(spark: SparkSession, data_dir: str, max_bytes: int =
     return _running_counts(spark, loss_counts(src), GROUP, "loss_mart_stream", root).select("qty", *GROUP)
 
 
-def enrich_batch(batch: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Type, conform and enrich one batch of office messages against the
+def enrich_batch(parsed: DataFrame, dimension: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conform and enrich one batch of parsed office messages against the
     dimension as it stands now. Returns (office rows, quarantined rows)."""
-    parsed = offices.parse_offices(batch, keep=("partition", "offset", "value"))
     good, held = offices.conform(parsed, keep=())
     dim = offices.dim_one_per_key(dimension).select("office_id", "open_date")
     enriched = left_any_join(good, dim, ["office_id"], defaults={"open_date": offices.EPOCH_DATE})
@@ -198,11 +198,14 @@ def dimension_stream_pipeline(spark: SparkSession, topic, dimension_path: str, r
     held = BatchAppendTable(spark, f"{root}/quarantine")
     src = topic_stream_source(spark, topic, max_messages=max_messages, max_bytes=max_bytes)
 
-    def enrich(batch: DataFrame):
+    def parse(batch: DataFrame) -> DataFrame:
+        return offices.parse_offices(batch, keep=("partition", "offset", "value"))
+
+    def enrich(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         dim = spark.read.schema(offices.DIM_SCHEMA).parquet(dimension_path)
-        return enrich_batch(batch, dim)
+        return enrich_batch(parsed, dim)
 
-    q = stream_enrich(src, enrich, table, held, f"{root}/_checkpoint", every=every)
+    q = stream_enrich(src, parse, enrich, table, held, f"{root}/_checkpoint", every=every)
     return q, table, held
 
 

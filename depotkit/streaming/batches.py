@@ -7,7 +7,8 @@ its first attempt wrote, so restarts neither lose nor double rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,29 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return r.option("pathGlobFilter", name).parquet(folder)
 
 
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # stores set megabytes of disk aside before they need them, which adds up over many partitions
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on the executors' disks and in
+    the checkpoint, so it may outgrow memory."""
+    before = {k: spark.conf.get(k, None) for k in DISK_STATE}
+    for k, v in DISK_STATE.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def checkpoint_location(root: str, app: str, source: str, version: int = 1) -> str:
     """Checkpoint folder named by application, source and version: bumping
     the version starts the query afresh instead of resuming."""

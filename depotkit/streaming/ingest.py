@@ -61,16 +61,22 @@ def incremental_view(spark: SparkSession, source: DataFrame, transform: Callable
                             available_now=True)
 
 
-def stream_enrich(stream: DataFrame, enrich: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+def stream_enrich(stream: DataFrame, parse: Callable[[DataFrame], DataFrame],
+                  enrich: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
                   table: BatchAppendTable, held: BatchAppendTable, checkpoint: str,
                   every: str | None = None):
-    """For every non-empty micro-batch, ``enrich(batch)`` gives the rows to
-    append and the rows to hold back; both are written under the batch id.
+    """For every non-empty micro-batch, ``enrich(parse(batch))`` gives the rows
+    to append and the rows to hold back; both are written under the batch id.
+    The parsed batch is kept for both writes, so no message is parsed twice.
     ``enrich`` is called per batch, so a dimension it reads is taken as it
     stands at that moment. Returns the started query."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = enrich(batch)
-        table.write(rows, batch_id)
-        held.write(bad, batch_id)
+        parsed = parse(batch).persist()
+        try:
+            rows, bad = enrich(parsed)
+            table.write(rows, batch_id)
+            held.write(bad, batch_id)
+        finally:
+            parsed.unpersist()
 
     return micro_batch_sink(stream, step, checkpoint, every=every, available_now=every is None)
