@@ -17,15 +17,7 @@ from pyspark.sql.types import StructType
 
 from depotkit.llm.text import ascii_lower
 from depotkit.session import fresh_path, stored
-from depotkit.streaming.batches import file_stream
-
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    # stores set megabytes of disk aside before they need them, which adds up over many partitions
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
+from depotkit.streaming.batches import file_stream, state_on_disk
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", store: str | None = None,
@@ -91,18 +83,12 @@ def _rows(docs: DataFrame, id_col: str, text_col: str, digest_bytes: int) -> Dat
 def _remember(spark: SparkSession, store: str, schema: StructType) -> DataFrame:
     """Run the stream over the newly landed digests and return each text's
     latest state: ``keeper`` (id, file and row that stays) and ``size``."""
-    before = {k: spark.conf.get(k, None) for k in DISK_STATE}
-    for k, v in DISK_STATE.items():
-        spark.conf.set(k, v)
-    try:
+    with state_on_disk(spark):
         state = file_stream(spark, f"{store}/landed/*", schema).groupBy("key").agg(
             F.max(F.struct("id", "file", "row")).alias("keeper"), F.count("*").alias("size"))
         query = (state.writeStream.outputMode("update").option("checkpointLocation", f"{store}/state")
                       .foreachBatch(lambda batch, k: batch.write.mode("overwrite").parquet(f"{store}/groups/batch={k}"))
                       .trigger(availableNow=True).start())
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     query.awaitTermination()
     changed = spark.read.parquet(f"{store}/groups")
     return changed.groupBy("key").agg(F.max_by(F.struct("keeper", "size"), "batch").alias("last")).select("key", "last.*")
