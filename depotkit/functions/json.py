@@ -36,6 +36,37 @@ def decode_payload(df: DataFrame, value: str = "value") -> DataFrame:
              .withColumn("is_empty", F.col(value).isNull())
 
 
+def with_document(df: DataFrame) -> DataFrame:
+    """Add ``_first``: the VARIANT of ``_text`` if that is one complete JSON
+    document, else NULL.
+
+    The text is parsed inside an array that a digest of the text closes.
+    Text that isn't one complete document can't contain its own digest, so it
+    never ends the array early unnoticed.
+    """
+    staged = df.withColumn("_mark", F.md5(F.col("_text").cast("binary")))
+    staged = staged.withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(', "'), F.col("_mark"), F.lit('"]'))))
+    complete = ((F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_mark"))
+                & F.try_variant_get("_wrapped", "$[2]", "variant").isNull())
+    return staged.withColumn("_first", F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
+
+
+def json_array(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and ``items``: the elements of a text that is one complete
+    JSON array, as VARIANTs; NULL for any other text."""
+    staged = with_document(df.select(*keep, F.col(text).alias("_text")))
+    is_array = F.schema_of_variant("_first").startswith("ARRAY<")
+    return staged.select(*keep, F.when(is_array, F.try_variant_get("_first", "$", "array<variant>")).alias("items"))
+
+
+def json_value(item: Column, name: str, json_type: str) -> Column:
+    """A VARIANT object's field when it holds ``json_type``, else NULL."""
+    field = F.try_variant_get(item, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field).isin(*JSON_TYPES[json_type]),
+                  F.try_variant_get(item, f"$.{name}", SPARK_TYPES[json_type]))
+
+
 def with_json_fields(df: DataFrame, value: str, fields: Mapping[str, str],
                      keep: Sequence[str]) -> DataFrame:
     """Decode and parse a binary JSON payload once, in stages, keeping
@@ -45,19 +76,8 @@ def with_json_fields(df: DataFrame, value: str, fields: Mapping[str, str],
     Each stage is its own projection referenced by column, so the
     optimizer keeps one parse per payload instead of repeating it in every
     expression that inspects the result.
-
-    A payload is parsed inside an array that a digest of the payload closes.
-    Text that isn't one complete document can't contain its own digest, so it
-    never ends the array early unnoticed.
     """
-    staged = df.select(*keep, F.col(value).alias("_value"),
-                       decode_utf8(F.col(value)).alias("_text"))
-    staged = staged.withColumn("_mark", F.md5(F.col("_text").cast("binary")))
-    staged = staged.withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(', "'), F.col("_mark"), F.lit('"]'))))
-    complete = ((F.try_variant_get("_wrapped", "$[1]", "string") == F.col("_mark"))
-                & F.try_variant_get("_wrapped", "$[2]", "variant").isNull())
-    staged = staged.withColumn("_first", F.when(complete, F.try_variant_get("_wrapped", "$[0]", "variant")))
+    staged = with_document(df.select(*keep, F.col(value).alias("_value"), decode_utf8(F.col(value)).alias("_text")))
     staged = staged.withColumn(
         "_obj", F.when(F.schema_of_variant("_first").startswith("OBJECT<"), F.col("_first")))
     staged = staged.select(*keep, "_value", "_text", "_obj")

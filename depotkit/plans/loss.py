@@ -12,13 +12,14 @@ and '' in ``state_id_last`` are kept apart.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from depotkit.functions.columns import stamp_load_time, utc, utc_day
-from depotkit.functions.json import json_records
-from depotkit.operators.latest import read_final
+from depotkit.functions.columns import stamp_load_time, utc, utc_day, utc_hour
+from depotkit.functions.json import json_array, json_records, json_value
+from depotkit.operators.latest import latest_by_key, read_final
 from depotkit.plans.items import current_state_of
 from depotkit.session import fresh_path, stored
 from depotkit.sources import storage
@@ -68,6 +69,13 @@ class LossMart:
                .write.mode("overwrite").parquet(f"{self.root}/load={load_id}"))
         return load_id
 
+    def take_over(self, runs: DataFrame) -> None:
+        """Start the mart with the loads of ``runs``, stored as one folder
+        named by the highest load id, so that later loads get higher ones."""
+        last = runs.agg(F.max("load_id")).first()[0]
+        if last is not None:
+            runs.select("load_id", "dt_load", "qty", *GROUP).write.mode("overwrite").parquet(f"{self.root}/load={last}")
+
     def read(self) -> DataFrame:
         ids = self.load_ids()
         if not ids:
@@ -167,6 +175,39 @@ FROM loss_mart_runs GROUP BY 1
 """
 
 
+def loss_mart_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which a group missed its hourly load, from the
+    group's first load to the last hour of the whole mart. A retried run in
+    the same hour makes up for a missed one.
+
+    A group has one row per hour before the window, however many loads ran.
+    """
+    hours = mart_runs(spark, data_dir).select(*GROUP, utc_hour("dt_load").alias("hour")).distinct()
+    end = mart_runs(spark, data_dir).agg(F.max(utc_hour("dt_load"))).first()[0]
+    seconds = F.unix_seconds("hour")
+    following = F.coalesce(F.lead(seconds).over(Window.partitionBy(*GROUP).orderBy("hour")),
+                           F.unix_seconds(F.lit(end).cast("timestamp")) + 3600)
+    missed = hours.withColumn("hours", F.floor((following - seconds) / 3600) - 1).where(F.col("hours") > 0)
+    return missed.select(*GROUP, F.timestamp_seconds(seconds + 3600).alias("gap_start"),
+                         F.timestamp_seconds(seconds + F.col("hours") * 3600).alias("gap_end"),
+                         F.col("hours").cast("long").alias("hours"))
+
+
+LOSS_MART_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT lostreason_id, state_id_last, date_trunc('hour', timezone('UTC', dt_load)) AS hour
+           FROM loss_mart_runs),
+due AS (SELECT lostreason_id, state_id_last,
+               unnest(generate_series(min(hour), (SELECT max(hour) FROM h), INTERVAL 1 HOUR)) AS hour
+        FROM h GROUP BY 1, 2),
+missed AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY lostreason_id, state_id_last ORDER BY hour)
+                     AS run
+           FROM (SELECT * FROM due EXCEPT SELECT * FROM h))
+SELECT lostreason_id, state_id_last, timezone('UTC', min(hour)) AS gap_start, timezone('UTC', max(hour)) AS gap_end,
+       count(*) AS hours
+FROM missed GROUP BY lostreason_id, state_id_last, run
+"""
+
+
 def stamped_final(spark: SparkSession, data_dir: str, run_at: str) -> DataFrame:
     """The mart's latest counts with one load time on every row."""
     final = mart_read_final(mart_runs(spark, data_dir))
@@ -208,6 +249,39 @@ def mart_refresh_and_sync(lost_items: DataFrame, mart: LossMart, target: Version
     return target.read()
 
 
+def loss_mart_hourly_run(spark: SparkSession, data_dir: str, run_at: str = "2024-07-01 00:01:00",
+                         root: str | None = None) -> DataFrame:
+    """The hourly job end to end: a new load for the mart, then the mart's
+    latest counts upserted into its copy, which is returned.
+
+    The mart and the copy are kept under ``root``. Its first run takes over
+    the loads and the copy found in ``data_dir``. The copy changes in one
+    commit after the refresh, so a failed run leaves it as it was.
+    """
+    root = root or fresh_path(spark, "loss_hourly")
+    mart, copy = LossMart(spark, f"{root}/mart"), VersionedTable(spark, f"{root}/copy")
+    if not mart.load_ids():
+        mart.take_over(mart_runs(spark, data_dir))
+    if copy.latest() is None:
+        copy.write(sync_target(spark, data_dir))
+    return mart_refresh_and_sync(lost(spark, data_dir), mart, copy, utc(run_at))
+
+
+LOSS_MART_HOURLY_RUN_SQL = f"""
+WITH n AS ({LOSS_MART_REFRESH_SQL}),
+f AS (SELECT qty, lostreason_id, state_id_last FROM ({READ_FINAL_SQL})),
+m AS (SELECT * FROM n UNION ALL SELECT * FROM f ANTI JOIN n USING (lostreason_id, state_id_last))
+SELECT TIMESTAMPTZ '2024-07-01 00:01:00+00' AS dt_last_load, * FROM m
+UNION ALL
+SELECT * FROM loss_sync_target ANTI JOIN m USING (lostreason_id, state_id_last)
+"""
+
+
+def sync_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's copy as it stands in the other database."""
+    return read_table(spark, f"{data_dir}/loss_sync_target.parquet", ["dt_last_load", "qty", *GROUP])
+
+
 def loss_mart_sync(spark: SparkSession, data_dir: str, run_at: str = RUN_AT) -> DataFrame:
     """Upsert the stamped latest mart counts into the mart's copy.
 
@@ -217,10 +291,8 @@ def loss_mart_sync(spark: SparkSession, data_dir: str, run_at: str = RUN_AT) ->
     For a JDBC database the same rows go through
     :func:`depotkit.sources.jdbc.jdbc_sync` (staging table, then one MERGE).
     """
-    target = read_table(spark, f"{data_dir}/loss_sync_target.parquet",
-                        ["dt_last_load", "qty", *GROUP])
     table = VersionedTable(spark, fresh_path(spark, "loss_sync"))
-    table.write(upsert(target, stamped_final(spark, data_dir, run_at), GROUP))
+    table.write(upsert(sync_target(spark, data_dir), stamped_final(spark, data_dir, run_at), GROUP))
     return table.read()
 
 
@@ -233,6 +305,66 @@ WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.lostreason_id = t.lostreason_id AND f.
 """
 
 
+def synced_records(calls: DataFrame) -> DataFrame:
+    """The records of every call whose document is sound: ``call_id``, the
+    record's place in its document and its typed fields.
+
+    A document is one complete JSON array of objects that all hold a load
+    time (``YYYY-MM-DDTHH:MM:SS``, UTC), a count, a loss reason and a last
+    state of the right types. One bad record rejects the whole call.
+    """
+    listed = json_array(calls, "src", ["call_id"])
+
+    def typed(item: Column) -> Column:
+        time = json_value(item, "dt_last_load", "string")
+        time = F.when(time.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"), F.concat(time, F.lit("Z")))
+        reason = json_value(item, "lostreason_id", "integer")
+        return F.struct(time.try_cast("timestamp").alias("dt_last_load"), json_value(item, "qty", "integer").alias("qty"),
+                        reason.try_cast("int").alias("lostreason_id"),
+                        json_value(item, "state_id_last", "string").alias("state_id_last"))
+
+    records = listed.select("call_id", F.transform("items", typed).alias("_records"))
+    sound = F.forall("_records", lambda r: reduce(lambda a, b: a & b, [r[c].isNotNull() for c in SYNCED]))
+    return (records.where(sound).select("call_id", F.posexplode("_records").alias("_place", "_record"))
+                   .select("call_id", "_place", *[F.col(f"_record.{c}").alias(c) for c in SYNCED]))
+
+
+SYNCED = ["dt_last_load", "qty", *GROUP]
+
+
+def loss_sync_receive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the documents handed over by the hourly job to the mart's copy,
+    in the order of their calls; the last record of a group counts, whatever
+    its load time. The copy is committed in one step."""
+    calls = read_table(spark, f"{data_dir}/loss_sync_calls.parquet", ["call_id", "src"])
+    last = latest_by_key(synced_records(calls), GROUP, ["call_id", "_place"], ["dt_last_load", "qty"])
+    table = VersionedTable(spark, fresh_path(spark, "loss_sync_received"))
+    table.write(upsert(sync_target(spark, data_dir), last, GROUP))
+    return table.read()
+
+
+LOSS_SYNC_RECEIVE_SQL = """
+WITH docs AS (SELECT call_id, CASE WHEN json_valid(src) AND json_type(src::JSON) = 'ARRAY' THEN src::JSON END AS doc
+              FROM loss_sync_calls),
+items AS (SELECT call_id, i, json_extract(doc, '$[' || i || ']') AS o
+          FROM (SELECT call_id, doc, unnest(range(CAST(json_array_length(doc) AS BIGINT))) AS i FROM docs)),
+typed AS (
+  SELECT call_id, i,
+    CASE WHEN regexp_full_match(o->>'$.dt_last_load', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN timezone('UTC', TRY_CAST(o->>'$.dt_last_load' AS TIMESTAMP)) END AS dt_last_load,
+    CASE WHEN json_type(o, '$.qty') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(o->>'$.qty' AS BIGINT) END AS qty,
+    CASE WHEN json_type(o, '$.lostreason_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(o->>'$.lostreason_id' AS INTEGER) END AS lostreason_id,
+    CASE WHEN json_type(o, '$.state_id_last') = 'VARCHAR' THEN o->>'$.state_id_last' END AS state_id_last
+  FROM items),
+good AS (SELECT * FROM typed WHERE call_id NOT IN (
+  SELECT call_id FROM typed WHERE dt_last_load IS NULL OR qty IS NULL OR lostreason_id IS NULL OR state_id_last IS NULL)),
+last AS (SELECT arg_max(dt_last_load, (call_id, i)) AS dt_last_load, arg_max(qty, (call_id, i)) AS qty,
+                lostreason_id, state_id_last FROM good GROUP BY 3, 4)
+SELECT * FROM last UNION ALL SELECT * FROM loss_sync_target ANTI JOIN last USING (lostreason_id, state_id_last)
+"""
+
+
 def loss_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each loss reason among lost items of each last state. The
     share window runs over per-group counts, not over rows."""

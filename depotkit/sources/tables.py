@@ -115,10 +115,12 @@ class VersionedTable:
         return f"{self.root}/v={version:012d}"
 
     def write(self, df: DataFrame, version: int | None = None,
-              order_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> int:
+              order_by: Sequence[str] = (), sort_within: Sequence[str] = (),
+              partition_by: Sequence[str] = ()) -> int:
         """Write ``df`` as a new version (default: latest + 1) and return it.
         ``order_by`` stores the table in that order across files (range
-        partitioned); ``sort_within`` only sorts each file. Writing an
+        partitioned); ``sort_within`` only sorts each file; ``partition_by``
+        gives each value of these columns its own folder. Writing an
         existing version again replaces it, so a retried step with the same
         version number is idempotent."""
         if version is None:
@@ -129,7 +131,7 @@ class VersionedTable:
             out = out.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
         elif sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("overwrite").parquet(self.path(version))
+        out.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(version))
         return version
 
     def read(self, schema: StructType | None = None) -> DataFrame:

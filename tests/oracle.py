@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["shk_moves", "shk_current", "office_msgs", "office_dim", "lost_shk",
-          "shk_writeoffs", "loss_mart_runs", "loss_sync_target"]
+          "shk_writeoffs", "loss_mart_runs", "loss_sync_target", "loss_sync_calls", "office_dim_loads",
+          "office_csv"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

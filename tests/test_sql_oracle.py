@@ -3,7 +3,7 @@ on the small tables and on the copy with NULLs, repeated rows and keys."""
 
 import pytest
 
-from depotkit.plans import items, loss, offices, topics, writeoffs
+from depotkit.plans import item_views, items, loss, office_loads, offices, topics, writeoffs
 from tests.oracle import assert_same
 
 CASES = [
@@ -59,6 +59,18 @@ CASES = [
     (topics.topic_duplicate_payloads, topics.TOPIC_DUPLICATE_PAYLOADS_SQL),
     (topics.topic_replay_decode, topics.TOPIC_REPLAY_DECODE_SQL),
     (topics.tare_topic_round_trip, topics.TARE_TOPIC_ROUND_TRIP_SQL),
+    (item_views.shk_state_asof_many, item_views.STATE_ASOF_MANY_SQL),
+    (item_views.shk_current_audit, item_views.CURRENT_AUDIT_SQL),
+    (item_views.shk_item_card, item_views.ITEM_CARD_SQL),
+    (item_views.shk_log_read_through, item_views.LOG_READ_THROUGH_SQL),
+    (item_views.writeoff_revived_items, item_views.WRITEOFF_REVIVED_ITEMS_SQL),
+    (loss.loss_mart_gaps, loss.LOSS_MART_GAPS_SQL),
+    (loss.loss_mart_hourly_run, loss.LOSS_MART_HOURLY_RUN_SQL),
+    (loss.loss_sync_receive, loss.LOSS_SYNC_RECEIVE_SQL),
+    (office_loads.office_csv_load, office_loads.OFFICE_CSV_LOAD_SQL),
+    (office_loads.office_dim_changes, office_loads.OFFICE_DIM_CHANGES_SQL),
+    (office_loads.office_enrich_asof, office_loads.OFFICE_ENRICH_ASOF_SQL),
+    (office_loads.office_history, office_loads.OFFICE_HISTORY_SQL),
 ]
 
 
