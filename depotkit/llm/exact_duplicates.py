@@ -48,12 +48,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hits = stored(seen.join(shared, "key").select(
         "key", "text", F.expr("id <=> keeper.id AND file = keeper.file").alias("stays")), "exact-hits")
     expected = stored(hits.where("stays").groupBy("key").agg(F.first("text").alias("expected")), "exact-expected")
-    clashes = stored(hits.join(expected, "key").where("text != expected").select("key").distinct(), "exact-clashes")
+    # stored before it is reduced: Spark splits a text with very many copies only if no grouping by key follows the join
+    differing = stored(hits.join(expected, "key").where("text != expected").select("key"), "exact-differing")
 
     found = new.join(groups, "key").select(
         "key", "id", F.col("keeper.id").alias("keep_id"), F.col("size").alias("group_size"),
         F.expr("keeper <=> struct(id, file, row)").alias("kept"), "sha")
-    if not clashes.isEmpty():
+    if not differing.isEmpty():
+        clashes = stored(differing.distinct(), "exact-clashes")
         found = found.join(clashes, "key", "left_anti").unionByName(_by_text(rows, seen, clashes))
     return found.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept",
                         F.lower(F.hex("sha")).alias("text_sha256"))
