@@ -30,8 +30,7 @@ from depotkit.operators.profile import distinct_count
 from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, SLICE, lag_within, lead_within,
                                         running_within, slice_keys)
 from depotkit.session import fresh_path
-from depotkit.sources.tables import (VersionedTable, log_append, read_outcome, read_table,
-                                     write_by_outcome)
+from depotkit.sources.tables import VersionedTable, log_append, read_outcome, read_table
 
 KEY = "shk_id"
 FINAL_STATES = ("DLV", "WOF", "LST")
@@ -226,14 +225,15 @@ def quarantine_events(df: DataFrame) -> DataFrame:
 
 def shk_moves_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate landed events: passing rows go on to the log, failing rows
-    to the quarantine table with their reason. Returns the quarantine."""
-    root = root or fresh_path(spark, "item_checked")
+    to the quarantine table with their reason. Returns the quarantine. Run
+    again on ``root``, the job replaces both."""
+    table = VersionedTable(spark, root or fresh_path(spark, "item_checked"))
     checked = quarantine_events(dedup_events(moves(spark, data_dir)))
     # one pass: outcome=log holds the passing events, outcome=quarantine the rest
     routed = checked.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("log"))
                                               .otherwise(F.lit("quarantine")))
-    write_by_outcome(routed, root, [KEY])
-    return read_outcome(spark, root, "quarantine", QUARANTINE_SCHEMA)
+    version = table.write(routed, sort_within=["outcome", KEY], partition_by=["outcome"])
+    return read_outcome(spark, table.path(version), "quarantine", QUARANTINE_SCHEMA)
 
 
 QUARANTINE_SCHEMA = StructType([StructField("seq", LongType()), StructField("shk_id", LongType()),

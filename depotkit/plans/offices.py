@@ -24,7 +24,7 @@ from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.operators.ordered import DEFAULT_SLICE_ROWS, lag_within, slice_keys
 from depotkit.session import fresh_path, stored
-from depotkit.sources.tables import log_append, read_outcome, read_table, write_by_outcome
+from depotkit.sources.tables import VersionedTable, log_append, read_outcome, read_table
 
 # payload fields and their JSON types
 OFFICE_FIELDS = {"office_id": "integer", "wh_id": "integer", "isdeleted": "boolean", "entry": "string"}
@@ -122,7 +122,7 @@ def office_msg_conform(spark: SparkSession, data_dir: str, root: str | None = No
     """Conforming office rows; rows with values outside the table's ranges
     go to a quarantine table instead. One pass routes each message to
     ``outcome=office`` (conformed columns) or ``outcome=quarantine`` (the
-    raw value and the reason)."""
+    raw value and the reason). Run again on ``root``, the job replaces both."""
     parsed = parse_offices(messages(spark, data_dir, ["partition", "offset", "value"]),
                            keep=("partition", "offset", "value"))
     ok = in_range(F.col("office_id"), F.col("wh_id"))
@@ -135,9 +135,9 @@ def office_msg_conform(spark: SparkSession, data_dir: str, root: str | None = No
         F.when(~ok, F.col("value")).alias("value"),
         F.when(~ok, F.lit("out_of_range")).alias("reason"),
         F.when(ok, F.lit("office")).otherwise(F.lit("quarantine")).alias("outcome"))
-    root = root or fresh_path(spark, "office_conform")
-    write_by_outcome(routed, root, ["partition", "offset"])
-    return read_outcome(spark, root, "office", CONFORMED_SCHEMA)
+    table = VersionedTable(spark, root or fresh_path(spark, "office_conform"))
+    version = table.write(routed, sort_within=["outcome", "partition", "offset"], partition_by=["outcome"])
+    return read_outcome(spark, table.path(version), "office", CONFORMED_SCHEMA)
 
 
 def dim_one_per_key(dim: DataFrame) -> DataFrame:

@@ -54,16 +54,12 @@ def log_append(df: DataFrame, path: str, order_by: Sequence[str],
     w.parquet(path)
 
 
-def write_by_outcome(df: DataFrame, root: str, order_by: Sequence[str] = ()) -> None:
-    """Route rows to ``root/outcome=<value>`` folders by their ``outcome``
-    column in one pass (for example passing rows to the log, failing rows to
-    quarantine), instead of caching the input and writing it twice."""
-    (df.sortWithinPartitions("outcome", *order_by)
-       .write.mode("append").partitionBy("outcome").parquet(root))
-
-
 def read_outcome(spark: SparkSession, root: str, value: str, schema: StructType) -> DataFrame:
-    """The rows routed to one outcome (empty with ``schema`` if none were)."""
+    """The rows of one outcome in a table version stored with
+    ``partition_by=["outcome"]`` (empty with ``schema`` if there are none).
+
+    Jobs that accept some rows and set others aside store both in one pass
+    and one commit this way, instead of computing the input twice."""
     path = f"{root}/outcome={value}"
     if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -77,16 +73,6 @@ def insert_select(df: DataFrame, path: str, target_columns: Sequence[str]) -> No
     df.toDF(*target_columns).write.mode("append").parquet(path)
 
 
-def replace_table_as(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Replace a table by a query result stored in ``order_by`` order.
-
-    Range partitioning on the order columns gives ordered files with no
-    single-task global sort.
-    """
-    (df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-       .write.mode("overwrite").parquet(path))
-
-
 class VersionedTable:
     """A table whose every rewrite goes to a new version folder.
 

@@ -4,6 +4,7 @@ made up for the test)."""
 import datetime as dt
 
 from depotkit.plans import items, streams
+from depotkit.sources.tables import VersionedTable
 
 T0 = dt.datetime(2024, 6, 10, 8, 0, tzinfo=dt.timezone.utc)
 BIG = 3_000_000_000  # ids above 2^31
@@ -72,9 +73,10 @@ def test_late_rows_and_quarantine(spark, tmp_path):
 
 
 def test_quarantine_and_log_split_every_event_once(spark, odd, tmp_path):
-    root = str(tmp_path / "checked")
-    bad = items.shk_moves_quarantine(spark, odd, root=root)
-    log = spark.read.parquet(f"{root}/outcome=log")
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):  # a second run replaces the first one's rows
+        bad = items.shk_moves_quarantine(spark, odd, root=table.root)
+    log = table.read().where("outcome = 'log'")
     events = spark.read.parquet(f"{odd}/shk_moves.parquet").dropDuplicates(["seq"])
     assert log.count() + bad.count() == events.count()
     assert log.select("seq").intersect(bad.select("seq")).count() == 0
@@ -83,9 +85,10 @@ def test_quarantine_and_log_split_every_event_once(spark, odd, tmp_path):
 
 def test_conform_holds_back_only_out_of_range(spark, odd, tmp_path):
     from depotkit.plans import offices
-    root = str(tmp_path / "conform")
-    good = offices.office_msg_conform(spark, odd, root=root)
-    held = spark.read.parquet(f"{root}/outcome=quarantine")
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):  # a second run replaces the first one's rows
+        good = offices.office_msg_conform(spark, odd, root=table.root)
+    held = table.read().where("outcome = 'quarantine'")
     total = spark.read.parquet(f"{odd}/office_msgs.parquet").count()
     assert good.count() + held.count() == total
     assert {r["reason"] for r in held.select("reason").distinct().collect()} <= {"out_of_range"}

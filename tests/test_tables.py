@@ -127,7 +127,7 @@ def test_json_records_are_utc_in_any_session_zone(spark, sf0001):
 
 def test_conform_schema_and_table_writes(spark):
     from depotkit.functions.columns import conform_schema
-    from depotkit.sources.tables import insert_select, replace_table_as
+    from depotkit.sources.tables import insert_select
     df = spark.createDataFrame([(1, None), (None, 70000), (-2, 5)], "office_id long, wh_id long")
     out, fits = conform_schema(df, {"office_id": ("long", 0, 0, None), "wh_id": ("int", 0, 0, 65535)})
     rows = sorted(map(tuple, out.where(fits).drop("_fits").collect()))
@@ -135,9 +135,10 @@ def test_conform_schema_and_table_writes(spark):
     root = tempfile.mkdtemp(prefix="depotkit-write-")
     insert_select(df.select("wh_id", "office_id"), f"{root}/t", ["a", "b"])
     assert read_table(spark, f"{root}/t").columns == ["a", "b"]
-    replace_table_as(df, f"{root}/r", ["office_id"])
-    replace_table_as(df.limit(1), f"{root}/r", ["office_id"])
-    assert read_table(spark, f"{root}/r").count() == 1
+    table = VersionedTable(spark, f"{root}/r")
+    table.write(df, order_by=["office_id"])
+    table.write(df.limit(1), order_by=["office_id"])
+    assert table.read().count() == 1
 
 
 def test_publish_messages_parse_back_to_lost_items(spark, odd):
