@@ -1,11 +1,11 @@
 """Find licence notices in documents by the places of their rare words.
 
-Known notices are indexed by word: which notice has it, and where. In a
-document, the words of that index that are rarest over the whole corpus are
-looked up. If a notice is there, its words stand at one distance from their
-places in the notice, so places are intersected by that distance. A notice
-counts if enough of its rare words agree on a distance and its mandatory
-phrase stands in the document.
+Known notices are indexed by those of their words that are rarest over the
+whole corpus: which notice has it, and where. In a document, these words are
+looked up for every notice whose mandatory phrase stands there. If a notice is
+there, its words stand at one distance from their places in the notice, so
+places are intersected by that distance. A notice counts if enough of its rare
+words agree on a distance.
 """
 
 from __future__ import annotations
@@ -109,11 +109,7 @@ def _notices(scanned: DataFrame) -> DataFrame:
     postings = stored(weighed.withColumn("k", by_rarity).where(F.col("k") <= RARE_WORDS).withColumn(
         "whole", F.sum("idf").over(Window.partitionBy("notice"))).drop("k"), "license-postings")
 
-    # a document's rarest words of the index, each with all its places
-    own = scanned.where("size(phrases) > 0").select("row", "phrases", "hits", F.explode("seen").alias("word")).join(rarity, "word")
-    rarest = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("idf"), "word"))
-    looked_up = (own.withColumn("k", rarest).where(F.col("k") <= 2 * RARE_WORDS)
-                    .select("row", "phrases", "word", F.explode(F.filter("hits", lambda h: h["word"] == F.col("word"))["at"]).alias("at")))
+    looked_up = scanned.where("size(phrases) > 0").select("row", "phrases", F.explode("hits").alias("hit")).select("row", "phrases", "hit.*")
     aligned = (looked_up.join(postings, "word").where(F.array_contains("phrases", F.col("phrase")))
                         .groupBy("row", "notice", "label", "whole", (F.col("at") - F.col("place")).alias("distance"))
                         .agg(F.sum("idf").alias("agree"))

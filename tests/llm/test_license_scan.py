@@ -34,6 +34,15 @@ def test_phrases_and_notices(spark):
     assert [got[len(rows) - k]["labels"] for k in (1, 2)] == ["", ""]
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    files = [[0, 1, 6], [1, 7, 8], range(len(NOTICES))]  # made-up licence files that hold several notices
+    texts = [(k, "\n\nand further\n".join(NOTICES[n][1] for n in held)) for k, held in enumerate(files)]
+    got = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for k, held in enumerate(files):
+        labels = set(got[k]["labels"].split(",")) - set(got[k]["base_labels"].split(","))
+        assert labels == {NOTICES[n][0] for n in held}
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "cc by"), (1, "cc by"), (None, "cc by"), (None, None)], "doc_id long, text string")
     assert sorted(r["n_base"] for r in scan_licenses(df).collect()) == [0, 1, 1, 1]
