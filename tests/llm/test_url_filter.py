@@ -50,6 +50,17 @@ def test_aliases_that_pages_declare(spark):
         ("http://s.org/0#x", "https://a.org/1?x&y"), ("http://s.org/1#x", "http://s.org/2"), ("http://s.org/2#x", "http://b.org/3")]
 
 
+def test_a_block_follows_chains_of_declared_aliases(spark, rules):
+    link, send = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
+    pages = [(1, "http://a.org/1", link % "http://b.org/2"), (2, "http://b.org/2", send % "http://c.org/3"),
+             (3, "http://c.org/3", link % "http://site.net/es/4"), (4, "http://site.net/es/4", ""),
+             (5, "http://d.org/5", send % "http://e.org/6"), (10, "http://f.org/10", "<p>no link</p>"), (20, "http://g.org/20", "")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: (r["verdict"], r["alias_of"]) for r in judge_pages(df, rules, declared_aliases(df)).collect()}
+    by_alias, free = ("block", "http://site.net/es/4"), ("allow", None)
+    assert got == {1: by_alias, 2: by_alias, 3: by_alias, 4: ("block", None), 5: free, 10: free, 20: free}
+
+
 def test_no_rows(spark, rules):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert judge_pages(df, rules, declared_aliases(df)).count() == 0
