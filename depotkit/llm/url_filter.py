@@ -20,21 +20,43 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def resolved(address: Column, base: Column) -> Column:
+    """Where a link to ``address`` leads on the page ``base``: an address may
+    leave out the scheme, the site, the folder or the page itself; ``.`` and
+    ``..`` in its path are then followed. Whole addresses stay as they are."""
+    part = lambda pattern: F.regexp_extract(base, pattern, 0)
+    site, folder = part("^[^/?#]*://[^/?#]*"), F.regexp_extract(base, "^[^/?#]*://[^/?#]*([^?#]*/)", 1)
+    given = address.rlike("^[A-Za-z][A-Za-z0-9+.-]*:")
+    whole = (F.when(given, address)
+              .when(address.startswith("//"), F.concat(part("^[^/?#]*:(?=//)"), address))
+              .when(address.startswith("/"), F.concat(site, address))
+              .when(address.startswith("?"), F.concat(part("^[^?#]*"), address))
+              .when(address.startswith("#"), F.concat(part("^[^#]*"), address))
+              .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), address)))
+    steps = F.split(url_path(whole), "/")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda way, step:
+                         F.when(step == "..", F.slice(way, 1, F.greatest(F.size(way) - 1, F.lit(1))))
+                          .when(step == ".", way).otherwise(F.concat(way, F.array(step))))
+    path = F.concat(F.array_join(walked, "/"), F.when(F.element_at(steps, -1).isin(".", ".."), "/").otherwise(""))
+    return F.when(~given & url_path(whole).rlike(r"/\.\.?(/|$)"), F.concat(
+        F.regexp_extract(whole, "^[^/?#]*://[^/?#]*", 0), path, F.regexp_extract(whole, "[?#].*$", 0))).otherwise(whole)
+
+
 def declared_aliases(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``url`` and ``other`` for pages whose HTML names a canonical address
     (``<link rel=canonical>``) or sends the reader on (``<meta http-equiv=refresh>``).
-    Addresses that begin with ``/`` are on the page's own site; other
-    relative ones are left out."""
+    Relative addresses start from the page's own, or from its ``<base>``."""
     html = F.col(html_col)
     link = F.regexp_extract(html, r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     meta = F.regexp_extract(html, r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    site = F.regexp_extract(url_col, "^[^/?#]*://[^/?#]*", 0)
-    target = F.regexp_replace("target", "&amp;", "&")
+    base = F.regexp_extract(html, r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    plain = lambda address: F.regexp_replace(address, "&amp;", "&")
     return (pages.where(F.col(url_col).isNotNull() & html.rlike("(?i)<(link|meta)\\b"))
-                 .select(F.col(url_col).alias("url"), site.alias("site"), F.explode(F.array(link, meta)).alias("target"))
-                 .select("url", F.when(F.col("target").startswith("/") & ~F.col("target").startswith("//"),
-                                       F.concat("site", target)).otherwise(target).alias("other"))
-                 .where(F.col("other").contains("://")))
+                 .select(F.col(url_col).alias("url"), base.alias("base"), F.explode(F.array(link, meta)).alias("target"))
+                 .where("target != ''")
+                 .withColumn("base", F.when(F.col("base") == "", F.col("url")).otherwise(resolved(plain("base"), F.col("url"))))
+                 .select("url", resolved(plain("target"), F.col("base")).alias("other"))
+                 .where(F.col("other").rlike("^[^/?#]*://")))
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, aliases: DataFrame, id_col: str = "page_id",

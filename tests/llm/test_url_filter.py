@@ -1,5 +1,7 @@
 """URL rules and their spread to other addresses, on made-up pages."""
 
+from urllib.parse import urljoin
+
 import pytest
 
 from depotkit.llm.url_filter import declared_aliases, judge_pages
@@ -44,12 +46,21 @@ def test_aliases_that_pages_declare(spark):
     html = [
         '<head><LINK href="https://a.org/1?x&amp;y" rel="canonical"></head>', "<link rel=canonical href=/2>",
         '<meta http-equiv="refresh" content="0; url=http://b.org/3">', '<link rel="stylesheet" href="http://c.org/4">',
-        '<link rel="canonical" href="here.html">', None, ""]
+        '<link rel="canonical" href="mailto:x@y.org">', None, ""]
     df = spark.createDataFrame([(f"http://s.org/{k}#x", h) for k, h in enumerate(html)], "url string, html string")
     assert sorted(map(tuple, declared_aliases(df).collect())) == [
         ("http://s.org/0#x", "https://a.org/1?x&y"), ("http://s.org/1#x", "http://s.org/2"), ("http://s.org/2#x", "http://b.org/3")]
 
 
+def test_relative_addresses_lead_where_links_do(spark):
+    pages = ["http://s.org/a/b/c?d/e#f", "https://s.org", "http://s.org/a/"]
+    targets = ["//t.org/p", "here.html", "/x", "?q=/..", "../up?to=http://z.org/../y", "./", "..", "a/./b/../c", "../../../top", "http://u.org/1/../2"]
+    df = spark.createDataFrame([(page, f'{base}<link rel="canonical" href="{t}">') for page in pages
+                                for base in ("", '<base href="../other/">') for t in targets], "url string, html string")
+    expected = [urljoin(start, t) for page in pages for start in (page, urljoin(page, "../other/")) for t in targets]
+    assert sorted(r["other"] for r in declared_aliases(df).collect()) == sorted(expected)
+
+
 def test_a_block_follows_chains_of_declared_aliases(spark, rules):
     link, send = '<link rel="canonical" href="%s">', '<meta http-equiv="refresh" content="0; url=%s">'
     pages = [(1, "http://a.org/1", link % "http://b.org/2"), (2, "http://b.org/2", send % "http://c.org/3"),
