@@ -1,12 +1,14 @@
-"""Remove passages that an earlier document already has.
-
-Texts are cut into units: lines, and within a line sentences. For text
-without punctuation a unit also ends at words picked by their hash, about
-every sixteenth. A passage is therefore cut the same way wherever it stands,
-also in the middle of a line. Units are compared over
-all documents by the hash of their words. The first one in order of document
-id and offset stays; later ones go where they follow each other for at least
-``min_words`` words, so short phrases that recur by nature stay.
+"""Remove lines and passages that an earlier document already has.
+
+A line goes if all its words make up an earlier line, however short it is.
+For passages within lines, texts are cut into units: at line and sentence
+ends, and at every word whose hash is the smallest of some window of words. A
+passage is therefore cut the same way wherever it stands, and at least once a
+window. Every two neighbouring units are compared over all documents by the
+hash of their words. The first ones in order of document id and offset stay;
+later ones go where they overlap to a run of at least ``min_words`` words, so
+short phrases that recur by nature stay. No passage of twice as many words is
+missed; up to half of ``min_words`` may stay at either end of it.
 """
 
 from __future__ import annotations
@@ -22,19 +24,21 @@ from pyspark.sql.types import IntegralType
 from depotkit.llm.text import byte_slices, run_hashes, words
 from depotkit.session import shuffle_partitions
 
-CUT_EVERY = 16  # words between cuts of a text without punctuation, on average
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
-# Packed columns of units: hash, document, number in it, bytes where it starts and ends, words, known to repeat
-UNIT = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("number", "<i4"), ("start", "<i4"), ("end", "<i4"),
-                 ("words", "<i4"), ("repeat", "?")])
+# Packed columns of lines and pairs of units: hash, document, bytes and words where it starts and ends, whole line, known to repeat
+UNIT = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("first", "<i4"), ("last", "<i4"),
+                 ("line", "?"), ("repeat", "?")])
+SPAN = ["start", "end", "first", "last", "line"]
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25) -> DataFrame:
-    """``docs`` with repeated passages cut out of the text, and a column
-    ``removed`` with their ``start`` and ``end`` in the original text, in
-    bytes of UTF-8.
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25,
+                           min_line_words: int = 1) -> DataFrame:
+    """``docs`` with repeated lines of at least ``min_line_words`` words and
+    repeated passages of at least ``min_words`` cut out of the text, and a
+    column ``removed`` with their ``start`` and ``end`` in the original text,
+    in bytes of UTF-8.
 
-    Units are equal if their words are, whatever the white space between them
+    Lines and passages are equal if their words are, whatever the white space between them
     and the case of A-Z. Ids must be whole numbers. Rows with the same id
     count as one document; those without an id and NULL texts stay as they
     are. A column of ``docs`` named ``removed`` is replaced.
@@ -42,46 +46,73 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if not isinstance(docs.schema[id_col].dataType, IntegralType):
         raise ValueError("ids must be whole numbers, as they rank the documents")
     docs = docs.drop("removed")
-    n = shuffle_partitions(docs.sparkSession)
+    n, window = shuffle_partitions(docs.sparkSession), max(1, (min_words + 1) // 2)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     repeats = (texts.where("id IS NOT NULL AND text IS NOT NULL")
-                    .mapInArrow(lambda batches: _deal(batches, n), "part int, units binary")
+                    .mapInArrow(lambda batches: _deal(batches, n, window, min_line_words), "part int, units binary")
                     .repartition(n, "part").sortWithinPartitions("part")
-                    .mapInArrow(_later, "_id long, number int, start int, end int, words int"))
-    spans = repeats.groupBy("_id").agg(F.sort_array(F.collect_set(F.struct("number", "start", "end", "words"))).alias("_units"))
+                    .mapInArrow(_later, "_id long, start int, end int, first int, last int, line boolean"))
+    spans = repeats.groupBy("_id").agg(F.sort_array(F.collect_set(F.struct(*SPAN))).alias("_units"))
     joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id")
     schema = docs.select("*", F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("removed")).schema
     return joined.mapInArrow(lambda batches: _remove(batches, text_col, min_words), schema)
 
 
-def units(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start, end, words and hash of every unit of several texts."""
-    start, end, hashes, of = words(raw, at)
+def units(raw: np.ndarray, at: np.ndarray, window: int = 13,
+          parsed: tuple | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start, end, words and first word of every unit of several texts,
+    whose words may be given as ``parsed``."""
+    start, end, hashes, of = parsed or words(raw, at)
     if not len(start):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, hashes
-    line = np.cumsum(raw == ord("\n"))[start]
-    closes = _SENTENCE_END[raw[end - 1]] | (hashes % np.uint64(CUT_EVERY) == 0)
-    opens = np.concatenate(([True], (line[1:] != line[:-1]) | closes[:-1]))
-    opens[of[:-1][of[:-1] < len(start)]] = True
+        return (np.zeros(0, np.int64),) * 5
+    closes = _SENTENCE_END[raw[end - 1]] | _smallest(hashes, of, window)
+    opens = _line_starts(raw, start, of)
+    opens[1:] |= closes[:-1]
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(start))
-    return np.searchsorted(at, start[first], "right") - 1, start[first], end[last - 1], last - first, run_hashes(hashes, first, last)
+    return np.searchsorted(at, start[first], "right") - 1, start[first], end[last - 1], last - first, first
+
+
+def _line_starts(raw: np.ndarray, start: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Whether each word is the first of its line."""
+    line = np.cumsum(raw == ord("\n"))[start]
+    opens = np.concatenate(([True], line[1:] != line[:-1]))
+    opens[of[:-1][of[:-1] < len(start)]] = True
+    return opens
+
+
+def _smallest(hashes: np.ndarray, of: np.ndarray, window: int) -> np.ndarray:
+    """Whether each word has the smallest hash, and is the last to have it, in
+    some ``window`` words of its text."""
+    found = np.zeros(len(hashes), bool)
+    if len(hashes) >= window:
+        least = np.arange(window - 1, len(hashes)) - np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1].argmin(axis=1)
+        text = np.repeat(np.arange(len(of) - 1), np.diff(of))
+        found[least[text[window - 1:] == text[:len(least)]]] = True
+    return found
 
 
-def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Units of a batch of documents, packed by hash. Of equal ones only the
+def _deal(batches: Iterator[pa.RecordBatch], parts: int, window: int, min_line_words: int) -> Iterator[pa.RecordBatch]:
+    """Lines and pairs of units of a batch of documents, packed by hash. Of equal ones only the
     first can be the first of all, so the others are marked and a unit found
     everywhere adds one entry per batch to its part."""
     for batch in batches:
         ids, found = np.asarray(batch.column("id")), []
         for first, raw, at in byte_slices(batch.column("text")):
-            text, start, end, size, hashes = units(raw, at)
-            own = np.empty(len(text), UNIT)
-            own["hash"], own["doc"], own["words"] = hashes, ids[first + text], size
-            own["number"] = np.arange(len(text)) - np.searchsorted(text, text)
-            own["start"], own["end"] = start - at[text], end - at[text]
-            found.append(own)
+            start, end, hashes, of = parsed = words(raw, at)
+            if not len(start):
+                continue
+            text, _, _, size, opens = units(raw, at, window, parsed)
+            pair = np.flatnonzero(text[1:] == text[:-1])
+            lines = np.append(np.flatnonzero(_line_starts(raw, start, of)), len(start))
+            long = np.diff(lines) >= min_line_words
+            for line, a, b in ((False, opens[pair], (opens + size)[pair + 1]), (True, lines[:-1][long], lines[1:][long])):
+                own, text = np.empty(len(a), UNIT), np.searchsorted(of, a, "right") - 1
+                own["hash"] = run_hashes(hashes, a, b) ^ np.uint64(line)  # a line is compared with lines only
+                own["doc"], own["line"], own["repeat"] = ids[first + text], line, False
+                own["start"], own["end"] = start[a] - at[text], end[b - 1] - at[text]
+                own["first"], own["last"] = a - of[text], b - of[text]
+                found.append(own)
         if not found or not sum(map(len, found)):
             continue
         every = _mark_later(np.concatenate(found))
@@ -111,8 +142,7 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = every[every["repeat"]]
         new = _mark_later(every[~every["repeat"]]) if not every["repeat"].all() else every[:0]
         later = np.concatenate((known, new[new["repeat"]]))
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(later[c])) for c in ("doc", "number", "start", "end", "words")],
-                                          ["_id", "number", "start", "end", "words"])
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(later[c])) for c in ("doc", *SPAN)], ["_id", *SPAN])
 
     part, packed = None, []
     for batch in batches:
@@ -126,20 +156,28 @@ def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(packed)
 
 
-def long_runs(found: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Start and end of runs of adjacent units with enough words."""
+def repeated_spans(found: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of repeated lines, and of runs of overlapping pairs with enough words."""
     runs: list[list[int]] = []
     for u in found:
-        if runs and u["number"] == runs[-1][3] + 1:
-            runs[-1][1:] = u["end"], runs[-1][2] + u["words"], u["number"]
+        if not u["line"]:
+            if runs and u["first"] < runs[-1][3]:
+                runs[-1][1], runs[-1][3] = u["end"], u["last"]
+            else:
+                runs.append([u["start"], u["end"], u["first"], u["last"]])
+    spans: list[tuple[int, int]] = []
+    for start, end in sorted([(u["start"], u["end"]) for u in found if u["line"]]
+                             + [(start, end) for start, end, first, last in runs if last - first >= min_words]):
+        if spans and start < spans[-1][1]:
+            spans[-1] = spans[-1][0], max(end, spans[-1][1])
         else:
-            runs.append([u["start"], u["end"], u["words"], u["number"]])
-    return [(start, end) for start, end, size, _ in runs if size >= min_words]
+            spans.append((start, end))
+    return spans
 
 
 def _remove(batches: Iterator[pa.RecordBatch], text_col: str, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = [long_runs(u or [], min_words) for u in batch.column("_units").to_pylist()]
+        spans = [repeated_spans(u or [], min_words) for u in batch.column("_units").to_pylist()]
         texts = []
         for text, cuts in zip(batch.column(text_col), spans):
             text = text.as_py()

@@ -45,6 +45,24 @@ def test_a_passage_repeated_within_one_document(spark):
     assert drop_repeated_passages(df).first()["text"] == f"{line}\nmiddle\n\nend"
 
 
+def test_short_lines_go_wherever_they_stand(spark):
+    rnd = random.Random(4)
+    rows = [(k, "\n".join([" ".join(made_up_words(rnd, 20)), "Nine words.", " ".join(made_up_words(rnd, 20)) + " nine words."]))
+            for k in range(20)]
+    got = dict(drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert got == {k: text.replace("Nine words.", "") if k else text for k, text in rows}
+
+
+def test_no_passage_of_over_fifty_words_is_missed(spark):
+    rnd = random.Random(5)
+    rows = []
+    for k in range(0, 800, 2):
+        passage = made_up_words(rnd, 51)
+        rows += [(n, " ".join(made_up_words(rnd, rnd.randrange(1, 40)) + passage + made_up_words(rnd, rnd.randrange(1, 40)))) for n in (k, k + 1)]
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in got if r["removed"]} == set(range(1, 800, 2))
+
+
 def test_odd_rows_and_no_rows(spark):
     long = "same words again " * 5000
     rows = [(None, long), (None, long), (1, None), (2, ""), (3, long), (3, long), (4, "\n \n")]
