@@ -35,9 +35,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of small sources, at most every fourth one of a
-    source, so that large sources weigh less. No document is lost."""
-    return mix_documents(docs, max_repeats=1.25)
+    """Repeat documents of small sources, up to four times, so that large
+    sources weigh less, and put all in mixed order. No document is lost."""
+    return mix_documents(docs, max_repeats=4.0)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

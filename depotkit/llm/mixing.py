@@ -66,11 +66,12 @@ def mixing_schedule(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   **options) -> DataFrame:
-    """The rows of ``docs`` as often as the schedule uses them."""
+    """The rows of ``docs`` as often as the schedule uses them and in its
+    order, which a table written from them keeps within each file."""
     uses = mixing_schedule(docs, id_col, text_col, source_col, **options).select(
-        F.col(id_col).alias("_id"), F.col("source").alias("_source"))
-    return docs.join(uses, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))).select(
-        *docs.columns)
+        F.col(id_col).alias("_id"), F.col("source").alias("_source"), F.col("place").alias("_place"))
+    return docs.join(uses, F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source_col).eqNullSafe(F.col("_source"))).orderBy(
+        "_place", "_id").select(*docs.columns)
 
 
 def _targets(units: DataFrame, max_repeats: float, entropy: float | None, budget: float | None) -> DataFrame:

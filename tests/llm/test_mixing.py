@@ -56,6 +56,13 @@ def test_rows_come_as_often_as_scheduled(docs):
     assert mixed.count() == mixing_schedule(docs, max_repeats=2).count() > docs.count()
 
 
+def test_rows_come_in_the_order_of_the_schedule(docs):
+    uses = sorted(mixing_schedule(docs, max_repeats=4).collect(), key=lambda r: (r["place"], r["doc_id"]))
+    ids = [r["doc_id"] for r in mix_documents(docs, max_repeats=4).collect()]
+    assert ids == [r["doc_id"] for r in uses]
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 5
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [(1, None, "a"), (2, "", None), (None, "x y", "a"), (None, "z", "a"), (3, "one", "b"), (3, "one", "b")]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
