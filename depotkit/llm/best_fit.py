@@ -80,7 +80,7 @@ def best_fit(lengths: np.ndarray, length: int) -> list[list[int]]:
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 2048,
-                   ranks: str | None = None, end: int = 1, pad: int = 0) -> DataFrame:
+                   vocabulary: str | None = None, end: int = 1, pad: int = 0) -> DataFrame:
     """One row per matrix of up to MATRIX_ROWS sequences:
 
     - ``matrix_id`` and ``n_rows``;
@@ -98,16 +98,16 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        lambda batches: _pack(batches, length, ranks, end, pad),
+        lambda batches: _pack(batches, length, vocabulary, end, pad),
         "matrix_id long, n_rows int, ids binary, positions binary, segment_row array<int>, "
         f"segment_doc array<{id_type}>, segment_start array<long>, cu_seqlens array<int>")
 
 
-def _pack(batches: Iterator[pa.RecordBatch], length: int, ranks: str | None, end: int, pad: int):
+def _pack(batches: Iterator[pa.RecordBatch], length: int, vocabulary: str | None, end: int, pad: int):
     matrix = TaskContext.get().partitionId() << 33
     pieces: list[tuple[object, int, np.ndarray]] = []
     held = 0
-    for keys, texts in document_ids(batches, ranks, end):
+    for keys, texts in document_ids(batches, vocabulary, end):
         for key, ids in zip(keys.to_pylist(), texts):
             pieces += [(key, at, ids[at:at + length]) for at in range(0, len(ids), length)]
             held += len(ids)

@@ -22,20 +22,20 @@ from depotkit.session import fresh_path
 
 
 def cut_into_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 2048,
-                     ranks: str | None = None, end: int = 1) -> DataFrame:
+                     vocabulary: str | None = None, end: int = 1) -> DataFrame:
     """One row per piece of a document within one sequence: its id, ``start``
     (tokens of the document before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` there.
 
     Every row of ``docs`` is a document, repeated ones too, closed by the
     ``end`` id; NULL and empty texts are that id alone. Other columns are
-    ignored. ``ranks`` names the vocabulary file.
+    ignored. ``vocabulary`` names the vocabulary file.
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
     path = fresh_path(spark, "window-tokens")
     (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-         .mapInArrow(lambda batches: _tokenise(batches, ranks, end),
+         .mapInArrow(lambda batches: _tokenise(batches, vocabulary, end),
                      f"id {id_type}, part int, before long, doc_tokens long, ids binary")
          .write.option("compression", "zstd").parquet(path))
     tokens = spark.read.parquet(path)
@@ -60,9 +60,9 @@ def assemble(pieces: DataFrame, length: int = 2048, pad: int = 0) -> DataFrame:
         "sequence_id", F.rpad("ids", F.lit(4 * length), filler).alias("ids"))
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch], ranks: str | None, end: int) -> Iterator[pa.RecordBatch]:
+def _tokenise(batches: Iterator[pa.RecordBatch], vocabulary: str | None, end: int) -> Iterator[pa.RecordBatch]:
     part, before = TaskContext.get().partitionId(), 0
-    for keys, texts in document_ids(batches, ranks, end):
+    for keys, texts in document_ids(batches, vocabulary, end):
         length = np.array([len(ids) for ids in texts], np.int64)
         at = before + np.cumsum(length) - length
         before += int(length.sum())

@@ -1,37 +1,60 @@
-"""Token ids of whole texts, for operators that run inside Spark tasks."""
+"""Token ids of whole texts, for operators that run inside Spark tasks.
+
+A byte-level BPE starts a new token at every single space between two words.
+Texts are cut there, and the ids of each piece are remembered, as most pieces
+come again and again.
+"""
 
 from __future__ import annotations
 
-import base64
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+from tokenizers import Tokenizer
+
+DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+BETWEEN_WORDS = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
+# Pieces whose ids are remembered, and characters of the longest one
+KEPT_PIECES = 1 << 19
+KEPT_LENGTH = 40
+
+
+class Encoder(dict):
+    """Ids of pieces of text, as bytes, by a tokenizer file."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(piece) <= KEPT_LENGTH:
+            if len(self) >= KEPT_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
 
-# How byte-level vocabularies of this kind split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, BETWEEN_WORDS.split(text))), "<u4")
 
 
 @functools.lru_cache(maxsize=2)
-def encoding(ranks: str | None = None) -> tiktoken.Encoding:
-    """A byte-level BPE from a file of ranks, which every executor must be
+def encoder(vocabulary: str | None = None) -> Encoder:
+    """A byte-level BPE from a tokenizer file, which every executor must be
     able to open; by default one in the folder TOKENIZER_DIR names there.
-    Names of special tokens in a text are ordinary text."""
-    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
-    with open(path, "rb") as f:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    Names of special tokens in a text get the ids of those tokens."""
+    return Encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
 
 
-def document_ids(batches: Iterator[pa.RecordBatch], ranks: str | None, end: int,
+def document_ids(batches: Iterator[pa.RecordBatch], vocabulary: str | None, end: int,
                  rows: int = 1000) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Ids of up to ``rows`` documents and their token ids, each closed by the
     ``end`` id. NULL counts as an empty text, which has the end id alone."""
-    encode = encoding(ranks).encode_to_numpy
+    encode = encoder(vocabulary).encode
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)

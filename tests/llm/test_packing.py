@@ -12,13 +12,12 @@ from tokenizers import Tokenizer
 
 from depotkit.llm.best_fit import best_fit, pack_documents
 from depotkit.llm.fixed_windows import assemble, cut_into_windows
-from depotkit.llm.tokens import encoding
+from depotkit.llm.tokens import encoder
 
 
 @pytest.fixture(scope="module")
 def reference():
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids + [1]
 
 
@@ -30,9 +29,15 @@ def made_up_rows():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(max_size=80))
+@given(st.text(max_size=80) | st.text("ab1 \n\t.'é\x1c\x85\xa0\u180e\u2003", max_size=40) | st.lists(
+    st.sampled_from(["<|endoftext|>", " ", "  ", "\n", "it's", "x1", "é"]), max_size=12).map("".join))
 def test_ids_are_those_of_the_tokenizer_file(reference, text):
-    assert encoding().encode_to_numpy(text).tolist() + [1] == reference(text)
+    assert encoder().encode(text).tolist() + [1] == reference(text)
+
+
+def test_special_tokens_and_very_long_spaces():
+    assert encoder().encode("a <|endoftext|> b").tolist().count(50256) == 1
+    assert len(encoder().encode("a" + " " * 1_000_000 + "b"))
 
 
 @pytest.mark.parametrize("length", [64, 2048])
