@@ -17,7 +17,9 @@ from depotkit.llm.language import identify_languages, learn_languages
 from depotkit.llm.license_scan import scan_licenses
 from depotkit.llm.mixing import mixing_schedule
 from depotkit.llm.near_duplicates import near_duplicate_groups
+from depotkit.llm.periodic_runs import collapse_runs
 from depotkit.llm.repeated_passages import drop_repeated_passages
+from depotkit.llm.repeated_strings import drop_repeated_strings
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,26 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return drop_repeated_passages(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def repeating_runs(docs: DataFrame) -> DataFrame:
+    """Number of repeating runs in every document, the longest one, and
+    digests of all runs and of the text that keeps one round of each."""
+    found = collapse_runs(docs)
+    longest = F.expr("""aggregate(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>), (best, r) -> CASE
+        WHEN best IS NULL OR r.length > best.length THEN r
+        WHEN r.length = best.length AND (r.start, r.period) < (best.start, best.period) THEN r ELSE best END)""")
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return (found.withColumn("longest", longest)
+                 .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                         F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that
+    stand elsewhere too, as sizes and a digest."""
+    left = drop_repeated_strings(documents(spark, data_dir), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, cut: n + cut.end - cut.start)
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
