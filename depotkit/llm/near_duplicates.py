@@ -35,6 +35,7 @@ from depotkit.operators.graph import link_components
 from depotkit.session import shuffle_partitions, stored
 
 BLOCK_SETS = 1000
+PART_BYTES = 1 << 22  # of heads that are counted in one task
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,10 +158,11 @@ def _record(rows: list, names: list[str], types: list[pa.DataType]) -> pa.Record
 
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """``signature`` and ``block``: any two similar sets share a block."""
-    n = shuffle_partitions(sets.sparkSession)
+    total = sets.agg(F.sum(F.octet_length("head"))).first()[0] or 0
+    n = max(shuffle_partitions(sets.sparkSession), total // PART_BYTES)
     holders = (sets.where("head IS NOT NULL").select("signature", "n_shingles", "head")
                    .mapInArrow(lambda batches: _deal(batches, n), "part int, owners binary, sizes binary, tokens binary")
-                   .repartition(n, "part").sortWithinPartitions("part")
+                   .repartitionById(n, "part")
                    .mapInArrow(lambda batches: _count_holders(batches, percent),
                                "signature long, token long, holders int, leader long, allowed int"))
     # `allowed`: how many of the head's hashes stay; those with one holder come first and need no block
@@ -214,10 +216,12 @@ def _grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int,
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Hashes that several sets hold, with their number and smallest holder."""
-    for _, rows in _grouped(batches, "part"):
-        owner, size, token = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in
-                              (("owners", np.int64), ("sizes", np.int32), ("tokens", np.uint64)))
+    """Hashes of one part that several sets hold, with their number and smallest holder."""
+    packed = [[np.frombuffer(x.as_buffer(), t) for x in batch.column(c)] for batch in batches for c, t in
+              (("owners", np.int64), ("sizes", np.int32), ("tokens", np.uint64))]
+    if packed:
+        owner, size, token = (np.concatenate(sum(packed[k::3], [])) for k in range(3))
+        del packed
         order = np.lexsort((owner, token))
         owner, size, token = owner[order], size[order], token[order]
         new = np.concatenate(([True], (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])))
