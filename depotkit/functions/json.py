@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotkit.operators.numbering import numbered
+
 # VARIANT type names that count as each JSON type
 JSON_TYPES = {
     "integer": ("TINYINT", "SMALLINT", "INT", "BIGINT"),
@@ -124,15 +126,35 @@ def json_records(df: DataFrame, chunk_by: str, sort_by: str,
     An array holds one chunk's rows; choose a chunk key whose groups stay
     small (here: the groups of one loss reason).
     """
-    cols = df.columns
-    # timestamps are written as UTC wall time, whatever the session time zone
-    fields = [F.date_format(F.to_utc_timestamp(F.col(c), F.current_timezone()), timestamp_format).alias(c)
-              if df.schema[c].dataType.typeName() == "timestamp" else F.col(c) for c in cols]
-    keyed = df.select(F.col(chunk_by).alias("_chunk"), F.col(sort_by).alias("_sort"),
-                      F.struct(*fields).alias("_rec"))
+    keyed = df.select(F.col(chunk_by).alias("_chunk"), F.col(sort_by).alias("_sort"), _record(df, timestamp_format).alias("_rec"))
     grouped = keyed.groupBy("_chunk").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sort_array(F.collect_list(F.struct("_sort", "_rec"))).alias("_recs"))
     return grouped.select(F.col("_chunk").alias(chunk_by), "n_records",
                           F.to_json(F.transform("_recs", lambda x: x["_rec"]),
                                     {"ignoreNullFields": "false"}).alias("records"))
+
+
+def json_documents(df: DataFrame, size: int, order_by: Sequence[str], within: Sequence[str] = (),
+                   timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> DataFrame:
+    """Rows as JSON arrays of at most ``size`` objects, in the order of
+    ``order_by`` within and across arrays, however many rows a value of
+    ``within`` has. Returns ``within``, ``doc_no`` (from 1), ``n_records``,
+    the ``first`` and ``last`` value of the first order column, and
+    ``records``. ``order_by`` must tell the rows of a ``within`` value apart.
+    """
+    rows = numbered(df.select(*within, *[c for c in order_by if c not in within], _record(df, timestamp_format).alias("_rec")),
+                    order_by, within)
+    return (rows.withColumn("doc_no", F.expr(f"(position - 1) div {size} + 1")).groupBy(*within, "doc_no")
+                .agg(F.count(F.lit(1)).alias("n_records"), F.min_by(order_by[0], "position").alias("first"),
+                     F.max_by(order_by[0], "position").alias("last"),
+                     F.sort_array(F.collect_list(F.struct("position", "_rec"))).alias("_recs"))
+                .select(*within, "doc_no", "n_records", "first", "last",
+                        F.to_json(F.col("_recs._rec"), {"ignoreNullFields": "false"}).alias("records")))
+
+
+def _record(df: DataFrame, timestamp_format: str) -> Column:
+    """All columns as one object; timestamps are written as UTC wall time,
+    whatever the session time zone."""
+    return F.struct(*[F.date_format(F.to_utc_timestamp(F.col(c), F.current_timezone()), timestamp_format).alias(c)
+                      if df.schema[c].dataType.typeName() == "timestamp" else F.col(c) for c in df.columns])

@@ -21,6 +21,7 @@ from depotkit.functions.columns import utc, utc_day
 from depotkit.operators.joins import left_any_join
 from depotkit.operators.latest import latest_by_key
 from depotkit.plans import offices
+from depotkit.plans.items import CURRENT_MERGE_SQL
 from depotkit.plans.loss import GROUP, loss_counts
 from depotkit.session import fresh_path
 from depotkit.sources import storage
@@ -29,6 +30,7 @@ from depotkit.sources.topics import topic_stream_source
 from depotkit.streaming.batches import (BatchAppendTable, file_stream, run_until_done,
                                         state_on_disk, upsert_by_batch)
 from depotkit.streaming.ingest import buffered_ingest, incremental_view, stream_enrich
+from depotkit.streaming.running_counts import KeptCounts
 from depotkit.streaming.upsert import LatestStateTable, stream_upsert_latest
 
 # intake cap: bytes of landed files per micro-batch
@@ -109,29 +111,54 @@ def current_state_pipeline(spark: SparkSession, landing: str, root: str,
     return table.read().select("shk_id", "dt", "state_id")
 
 
+def _current_table(spark: SparkSession, data_dir: str, root: str) -> LatestStateTable:
+    """The stored current-state table as a stream's starting content (rank 0).
+    Streamed events rank 1, so on a ``dt`` tie an event beats a stored row, a
+    later ``seq`` beats an earlier one and, among stored rows, the greater
+    state code wins."""
+    table = LatestStateTable(spark, f"{root}/table", ["shk_id"], ["dt", "_src", "seq", "state_id"], ["state_id"])
+    if table.base.latest() is None:
+        start = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
+        table.seed(start.select("shk_id", "dt", "state_id", F.lit(0).alias("_src"), F.lit(None).cast("long").alias("seq")))
+    return table
+
+
+def _item_events(spark: SparkSession, data_dir: str, max_bytes: int) -> DataFrame:
+    return _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
+        "shk_id", "dt", "state_id", F.lit(1).alias("_src"), "seq")
+
+
 def shk_current_stream_upsert(spark: SparkSession, data_dir: str,
                               compact_every: int = 20, max_bytes: int = MAX_BYTES,
                               root: str | None = None) -> DataFrame:
-    """The current-state table kept up to date from the item log as a stream.
-
-    The stored table is the starting content (rank 0); streamed events rank
-    1, so on a ``dt`` tie an event beats a stored row, a later ``seq`` beats
-    an earlier one and, among stored rows, the greater state code wins.
-    """
+    """The current-state table kept up to date from the item log as a stream."""
     root = root or fresh_path(spark, "item_current_stream")
-    order = ["dt", "_src", "seq", "state_id"]
-    table = LatestStateTable(spark, f"{root}/table", ["shk_id"], order, ["state_id"])
-    if table.base.latest() is None:
-        start = read_table(spark, f"{data_dir}/shk_current.parquet", ["shk_id", "dt", "state_id"])
-        table.seed(start.select("shk_id", "dt", "state_id", F.lit(0).alias("_src"),
-                                F.lit(None).cast("long").alias("seq")))
-    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select(
-        "shk_id", "dt", "state_id", F.lit(1).alias("_src"), "seq")
-    q = stream_upsert_latest(src, table, f"{root}/_checkpoint", compact_every=compact_every)
-    _finish(q)
+    table = _current_table(spark, data_dir, root)
+    _finish(stream_upsert_latest(_item_events(spark, data_dir, max_bytes), table, f"{root}/_checkpoint",
+                                 compact_every=compact_every))
     return table.read().select("shk_id", "dt", "state_id")
 
 
+def shk_live_state_counts(spark: SparkSession, data_dir: str, compact_every: int = 20, max_bytes: int = MAX_BYTES,
+                          root: str | None = None) -> DataFrame:
+    """Number of items per current state, corrected after every batch of the
+    item log by the items that it changed, never recounted."""
+    root = root or fresh_path(spark, "item_state_counts")
+    table = _current_table(spark, data_dir, root)
+    counts = KeptCounts(table, f"{root}/counts", "state_id")
+    counts.seed()
+    _finish(stream_upsert_latest(_item_events(spark, data_dir, max_bytes), table, f"{root}/_checkpoint",
+                                 compact_every=compact_every, after_batch=counts.apply))
+    return counts.read()
+
+
+def shk_landing_to_current(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
+                           root: str | None = None) -> DataFrame:
+    """Current state of every item after all landed loads went to the item
+    log, and from there into the table."""
+    return current_state_pipeline(spark, f"{data_dir}/shk_moves.parquet", root or fresh_path(spark, "item_chain"), max_bytes)
+
+
 def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], name: str,
                     root: str | None) -> DataFrame:
     """Run a streaming aggregation in update mode, upserting the updated
@@ -144,21 +171,62 @@ def _running_counts(spark: SparkSession, stream: DataFrame, keys: list[str], nam
     return table.read(stream.schema)
 
 
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Events per UTC hour of event time and state. Copies (same ``seq``)
+    count once; late events always count, so state is kept without a
+    watermark: the de-duplication keys grow with the log, the counts with
+    hours times states."""
+    return (events.select("seq", "dt", "state_id").dropDuplicates(["seq"])
+                  .groupBy(F.window("dt", "1 hour").alias("w"), "state_id")
+                  .agg(F.count(F.lit(1)).alias("events"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "state_id", "events"))
+
+
 def shk_stream_hourly_counts(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
                              root: str | None = None) -> DataFrame:
     """Events per UTC hour of event time and state, from the item log read
-    as a stream. Copies (same ``seq``) count once; late events always count,
-    so state is kept without a watermark: the de-duplication keys grow with
-    the log, the counts with hours times states."""
-    src = _source(spark, f"{data_dir}/shk_moves.parquet", max_bytes).select("seq", "dt", "state_id")
-    counts = (src.dropDuplicates(["seq"])
-                 .groupBy(F.window("dt", "1 hour").alias("w"), "state_id")
-                 .agg(F.count(F.lit(1)).alias("events"))
-                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "state_id", "events"))
+    as a stream."""
+    counts = hourly_counts(_source(spark, f"{data_dir}/shk_moves.parquet", max_bytes))
     return _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts", root)
 
 
+def counted_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly counts that a stopped stream under ``root`` holds in its own
+    checkpoint: ``window_start``, ``state_id`` and ``counted``. Reading them
+    leaves the stream able to resume."""
+    if not storage.exists(spark, f"{root}/_checkpoint/state"):  # nothing has been counted yet
+        return spark.createDataFrame([], "window_start timestamp, state_id string, counted long")
+    state = spark.read.format("statestore").load(f"{root}/_checkpoint")  # of the stream's last operator, the count
+    return state.select(F.col("key.window.start").alias("window_start"), "key.state_id", F.col("value.count").alias("counted"))
+
+
+def compare_hours(counted: DataFrame, log: DataFrame) -> DataFrame:
+    """Hours and states in which a stream's counts differ from the log's."""
+    logged = hourly_counts(log).select("window_start", "state_id", F.col("events").alias("logged"))
+    # summed, not joined, so hours without a state meet too
+    both = counted.withColumn("logged", F.lit(0).cast("long")).unionByName(logged.withColumn("counted", F.lit(0).cast("long")))
+    return (both.groupBy("window_start", "state_id").agg(F.sum("counted").alias("counted"), F.sum("logged").alias("logged"))
+                .withColumn("behind", F.col("logged") - F.col("counted")).where("behind != 0"))
+
+
+def shk_stream_backlog(spark: SparkSession, data_dir: str, stopped_at: str = "2024-06-25 00:00:00",
+                       root: str | None = None) -> DataFrame:
+    """Where the hourly counts of a stream that stopped at ``stopped_at`` are
+    behind the item log, or wrong.
+
+    The loads that had landed by then are laid out as the stream's source, as
+    the log itself holds later ones too. Once more loads land there, the stream
+    goes on under the same ``root``."""
+    root = root or fresh_path(spark, "item_backlog")
+    log = read_table(spark, f"{data_dir}/shk_moves.parquet")
+    landed = BatchAppendTable(spark, f"{root}/landed")
+    if not landed.batches():
+        landed.write(log.where(F.col("loaded_at") <= utc(stopped_at)), 0)
+    counts = hourly_counts(file_stream(spark, f"{root}/landed/*", log.schema, max_bytes=MAX_BYTES))
+    _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts", root)
+    return compare_hours(counted_hours(spark, root), log)
+
+
 def dq_stream_profile(spark: SparkSession, data_dir: str, max_bytes: int = MAX_BYTES,
                       root: str | None = None) -> DataFrame:
     """Daily write-off counts kept current from write-offs read as a stream;
@@ -239,6 +307,15 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt))) AS window_start,
 FROM (SELECT DISTINCT ON (seq) * FROM shk_moves) GROUP BY 1, 2, 3
 """
 
+LIVE_STATE_COUNTS_SQL = f"SELECT state_id, count(*) AS items FROM ({CURRENT_MERGE_SQL}) GROUP BY state_id"
+
+STREAM_BACKLOG_SQL = """
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', dt))) AS window_start, state_id,
+       count(*) FILTER (WHERE loaded_at <= TIMESTAMPTZ '2024-06-25 00:00:00+00') AS counted, count(*) AS logged,
+       count(*) FILTER (WHERE loaded_at > TIMESTAMPTZ '2024-06-25 00:00:00+00') AS behind
+FROM (SELECT DISTINCT ON (seq) * FROM shk_moves ORDER BY seq, loaded_at) GROUP BY 1, 2 HAVING behind > 0
+"""
+
 DQ_STREAM_PROFILE_SQL = """
 SELECT CAST(timezone('UTC', dt_last) AS DATE) AS dt_date, count(shk_id) AS qty_shk,
        count(employee_id) AS qty_employee_id, count(*) FILTER (WHERE shk_id < 1) AS qty_null_shk_id

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotkit.functions.columns import date_range_filter, utc_day, utc_hour
+from depotkit.operators.bitmaps import DistinctStore
 from depotkit.operators.graph import connected_components
 from depotkit.operators.joins import asof_join
 from depotkit.operators.ordered import DEFAULT_SLICE_ROWS
@@ -93,6 +94,26 @@ def dq_daily_uniq_approx(spark: SparkSession, data_dir: str, start: str = REPORT
         *[distinct_count(c, exact=False).alias(f"uniq_{c}") for c in UNIQ_COLUMNS])
 
 
+def dq_range_uniq(spark: SparkSession, data_dir: str, first: str = REPORT_START, last: str = "2024-06-30",
+                  root: str | None = None) -> DataFrame:
+    """Exact distinct counts of the profile's nine id and code columns for
+    every range of days, from one stored bitmap per day and column. With a
+    ``root`` that holds these already, no records are read."""
+    store = DistinctStore(spark, root or fresh_path(spark, "dq_distinct"))
+    if store.bitmaps.latest() is None:
+        store.add(writeoffs(spark, data_dir, ["dt_last", *UNIQ_COLUMNS]), utc_day("dt_last"), UNIQ_COLUMNS)
+    return store.count_ranges(first, last, UNIQ_COLUMNS)
+
+
+DQ_RANGE_UNIQ_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT a.day AS from_date, b.day AS to_date, {", ".join(f"count(DISTINCT w.{c}) AS uniq_{c}" for c in UNIQ_COLUMNS)}
+FROM days a JOIN days b ON a.day <= b.day
+LEFT JOIN shk_writeoffs w ON CAST(timezone('UTC', w.dt_last) AS DATE) BETWEEN a.day AND b.day
+GROUP BY 1, 2
+"""
+
+
 def dq_missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per write-off column: true NULLs, missing-value markers and present
     values, over all rows. One aggregation pass, then an unpivot."""

@@ -10,7 +10,7 @@ and a replayed batch overwrites its own delta, so it changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +66,17 @@ class LatestStateTable:
         rows, _ = self._pending()
         return latest_by_key(rows, self.keys, self.order)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """Rows of the table as it stood before a batch, not yet collapsed."""
+        version = [v for v in self.base.versions() if v <= batch_id][-1]  # holds the deltas below it
+        rows = self.spark.read.parquet(self.base.path(version))
+        ids = [i for i in self._delta_ids() if version <= i < batch_id]
+        return rows.unionByName(self.spark.read.parquet(*[f"{self.delta_root}/batch={i}" for i in ids])) if ids else rows
+
+    def delta(self, batch_id: int) -> DataFrame:
+        """What a batch brought: one row per key."""
+        return self.spark.read.parquet(f"{self.delta_root}/batch={batch_id}")
+
     def compact(self, batch_id: int) -> None:
         """Fold deltas up to ``batch_id`` into base version ``batch_id + 1``."""
         rows, _ = self._pending(upto=batch_id)
@@ -75,16 +86,17 @@ class LatestStateTable:
 
 def stream_upsert_latest(stream: DataFrame, table: LatestStateTable, checkpoint: str,
                          compact_every: int = 20, available_now: bool = True,
-                         every: str | None = None):
+                         every: str | None = None, after_batch: Callable[[int], None] | None = None):
     """Keep ``table`` current from ``stream``; compaction every
-    ``compact_every`` batches. Returns the started query."""
+    ``compact_every`` batches. ``after_batch`` runs once a batch is in the
+    table, again if the batch is replayed. Returns the started query."""
     from depotkit.streaming.batches import micro_batch_sink
 
     def step(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch_id)
 
     return micro_batch_sink(stream, step, checkpoint, every=every, available_now=available_now)
-
-
