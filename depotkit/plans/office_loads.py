@@ -5,6 +5,8 @@ history that the message topic tells.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -13,7 +15,7 @@ from depotkit.functions.columns import utc_day
 from depotkit.operators.joins import left_any_join, one_per_key
 from depotkit.operators.latest import latest_by_key
 from depotkit.operators.ordered import DEFAULT_SLICE_ROWS, lag_within, lead_within, slice_keys
-from depotkit.plans.offices import EPOCH_DATE, PARSED_SQL, messages, parse_offices
+from depotkit.plans.offices import EPOCH_DATE, OFFICE_LATEST_STATUS_SQL, PARSED_SQL, dimension, messages, parse_offices
 from depotkit.session import fresh_path, stored
 from depotkit.sources.tables import VersionedTable, read_outcome, read_table
 
@@ -25,10 +27,10 @@ CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 CSV_LINE = rf"^{CSV_FIELD},{CSV_FIELD},{CSV_FIELD}\z"
 
 
-def csv_offices(lines: DataFrame) -> DataFrame:
+def csv_offices(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed office fields of CSV ``line`` texts and ``outcome``: ``office``,
     or ``quarantine`` for a line that doesn't fit, which keeps its raw text.
-    Empty lines and headers are left out."""
+    Empty lines and headers are left out; columns to ``keep`` come first."""
 
     def field(i: int) -> Column:
         raw = F.regexp_extract("line", CSV_LINE, i)
@@ -36,14 +38,14 @@ def csv_offices(lines: DataFrame) -> DataFrame:
         return F.when(raw.startswith('"'), inner).otherwise(raw)
 
     texts = lines.where(~F.col("line").isin("", CSV_HEADER)).select(
-        "line", F.col("line").rlike(CSV_LINE).alias("_whole"),
+        *keep, "line", F.col("line").rlike(CSV_LINE).alias("_whole"),
         field(1).alias("_id"), field(2).alias("office_name"), field(3).alias("_date"))
     typed = texts.select(
-        "line", "_whole", "office_name", "_date",
+        *keep, "line", "_whole", "office_name", "_date",
         F.when(F.col("_id").rlike(r"^-?[0-9]+\z"), F.col("_id").try_cast("bigint")).alias("office_id"),
         F.when(F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("_date").try_cast("date")).alias("open_date"))
     fits = F.col("_whole") & F.col("office_id").isNotNull() & ((F.col("_date") == "") | F.col("open_date").isNotNull())
-    return typed.select(*[F.when(fits, F.col(c)).alias(c) for c in CSV_SCHEMA.fieldNames()],
+    return typed.select(*keep, *[F.when(fits, F.col(c)).alias(c) for c in CSV_SCHEMA.fieldNames()],
                         F.when(~fits, F.col("line")).alias("line"),
                         F.when(fits, F.lit("office")).otherwise(F.lit("quarantine")).alias("outcome"))
 
@@ -58,17 +60,47 @@ def office_csv_load(spark: SparkSession, data_dir: str, root: str | None = None)
     return read_outcome(spark, table.path(version), "office", CSV_SCHEMA)
 
 
-OFFICE_CSV_LOAD_SQL = r"""
+FITTING_LINES_SQL = r"""
 WITH f AS (SELECT regexp_extract(line, '^("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*),("(?:[^"]|"")*"|[^",]*)$',
-                                 ['id', 'name', 'day']) AS f FROM office_csv),
+                                 ['id', 'name', 'day']) AS f{kept} FROM office_csv),
 u AS (SELECT CASE WHEN f.id LIKE '"%' THEN replace(f.id[2:-2], '""', '"') ELSE f.id END AS id,
              CASE WHEN f.name LIKE '"%' THEN replace(f.name[2:-2], '""', '"') ELSE f.name END AS name,
-             CASE WHEN f.day LIKE '"%' THEN replace(f.day[2:-2], '""', '"') ELSE f.day END AS day FROM f)
-SELECT CAST(id AS BIGINT) AS office_id, name AS office_name, TRY_CAST(nullif(day, '') AS DATE) AS open_date FROM u
+             CASE WHEN f.day LIKE '"%' THEN replace(f.day[2:-2], '""', '"') ELSE f.day END AS day{kept} FROM f)
+SELECT CAST(id AS BIGINT) AS office_id, name AS office_name, TRY_CAST(nullif(day, '') AS DATE) AS open_date{kept} FROM u
 WHERE regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
   AND (day = '' OR (regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(day AS DATE) IS NOT NULL))
 """
 
+OFFICE_CSV_LOAD_SQL = FITTING_LINES_SQL.replace("{kept}", "")
+
+
+def office_directory(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One row per office that any source names, stored at ``root`` in place of
+    an earlier directory: the name from its last line of the CSV export, the
+    open date from the dimension or else that line, and the warehouse and
+    deletion flag from its latest message."""
+    lines = csv_offices(read_table(spark, f"{data_dir}/office_csv.parquet", ["line_no", "line"]), keep=["line_no"])
+    named = latest_by_key(lines.where("outcome = 'office'"), ["office_id"], ["line_no"],
+                          ["office_name", "open_date"]).withColumnRenamed("open_date", "csv_date")
+    dated = one_per_key(dimension(spark, data_dir), ["office_id"], {"open_date": F.min("open_date")}).where("office_id IS NOT NULL")
+    read = parse_offices(messages(spark, data_dir, ["topic", "partition", "offset", "timestamp", "value"]),
+                         keep=("topic", "partition", "offset", "timestamp")).where("office_id IS NOT NULL")
+    told = latest_by_key(read, ["office_id"], ["timestamp", "partition", "offset", "topic"], ["wh_id", "isdeleted"])
+    table = VersionedTable(spark, root or fresh_path(spark, "office_directory"))
+    table.write(named.join(dated, "office_id", "full").join(told, "office_id", "full").select(
+        "office_id", "office_name", F.coalesce("open_date", "csv_date").alias("open_date"), "wh_id", "isdeleted"),
+        order_by=["office_id"])
+    return table.read()
+
+
+OFFICE_DIRECTORY_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (office_id) * FROM ({FITTING_LINES_SQL.replace("{kept}", ", line_no")}) ORDER BY office_id, line_no DESC),
+d AS (SELECT office_id, min(open_date) AS open_date FROM office_dim GROUP BY 1), m AS ({OFFICE_LATEST_STATUS_SQL}),
+o AS (SELECT office_id FROM c UNION SELECT office_id FROM d UNION SELECT office_id FROM m)
+SELECT office_id, c.office_name, coalesce(d.open_date, c.open_date) AS open_date, m.wh_id, m.isdeleted
+FROM o LEFT JOIN c USING (office_id) LEFT JOIN d USING (office_id) LEFT JOIN m USING (office_id)
+"""
+
 
 def dim_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/office_dim_loads.parquet", ["load_id", "loaded_at", "office_id", "open_date"])
