@@ -56,7 +56,11 @@ def identify_languages(docs: DataFrame, model: Network | None, id_col: str = "do
 def keep_known_languages(docs: DataFrame, model: Network | None, id_col: str = "doc_id", text_col: str = "text",
                          min_score: float = 0.35) -> DataFrame:
     """``docs`` without those whose text has no language: no letters at all,
-    or no language with a share of ``min_score``."""
+    or no language with a share of ``min_score``. Without a model, as from
+    documents without labels, all stay."""
+    if model is None:
+        return docs
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(text_col)

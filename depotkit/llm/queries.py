@@ -20,6 +20,11 @@ from depotkit.llm.near_duplicates import near_duplicate_groups
 from depotkit.llm.periodic_runs import collapse_runs
 from depotkit.llm.repeated_passages import drop_repeated_passages
 from depotkit.llm.repeated_strings import drop_repeated_strings
+from depotkit.llm.url_filter import declared_aliases, judge_pages
+
+# Host, start of the path and verdict of the rules for pages
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +108,10 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, cut: n + cut.end - cut.start)
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict of the URL rules for every page; blocks reach the other
+    addresses that pages declare."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_pages(pages, spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string"), declared_aliases(pages))

@@ -1,6 +1,7 @@
 """Remove lines and passages that an earlier document already has.
 
-A line goes if all its words make up an earlier line, however short it is.
+A line goes if all its words make up an earlier line. Short lines, such as
+headings, recur by nature: they go only if enough documents have them.
 For passages within lines, texts are cut into units: at line and sentence
 ends, and at every word whose hash is the smallest of some window of words. A
 passage is therefore cut the same way wherever it stands, and at least once a
@@ -25,18 +26,20 @@ from depotkit.llm.text import byte_slices, run_hashes, words
 from depotkit.session import shuffle_partitions
 
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
-# Packed columns of lines and pairs of units: hash, document, bytes and words where it starts and ends, whole line, known to repeat
+# Packed columns of lines and pairs of units: hash, document, bytes and words where it starts and ends, whole line, known to repeat;
+# documents that it stands for, if it is a short line
 UNIT = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4"), ("first", "<i4"), ("last", "<i4"),
-                 ("line", "?"), ("repeat", "?")])
+                 ("line", "?"), ("repeat", "?"), ("docs", "<i4")])
+PART_BYTES = 1 << 24  # of text whose lines and units are compared in one task
 SPAN = ["start", "end", "first", "last", "line"]
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25,
-                           min_line_words: int = 1) -> DataFrame:
-    """``docs`` with repeated lines of at least ``min_line_words`` words and
-    repeated passages of at least ``min_words`` cut out of the text, and a
-    column ``removed`` with their ``start`` and ``end`` in the original text,
-    in bytes of UTF-8.
+                           min_line_docs: int = 3) -> DataFrame:
+    """``docs`` with repeated lines and passages of at least ``min_words``
+    words cut out of the text, and repeated shorter lines that stand in at
+    least ``min_line_docs`` documents. The column ``removed`` has their
+    ``start`` and ``end`` in the original text, in bytes of UTF-8.
 
     Lines and passages are equal if their words are, whatever the white space between them
     and the case of A-Z. Ids must be whole numbers. Rows with the same id
@@ -46,12 +49,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     if not isinstance(docs.schema[id_col].dataType, IntegralType):
         raise ValueError("ids must be whole numbers, as they rank the documents")
     docs = docs.drop("removed")
-    n, window = shuffle_partitions(docs.sparkSession), max(1, (min_words + 1) // 2)
+    window = max(1, (min_words + 1) // 2)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(shuffle_partitions(docs.sparkSession), total // PART_BYTES)
     repeats = (texts.where("id IS NOT NULL AND text IS NOT NULL")
-                    .mapInArrow(lambda batches: _deal(batches, n, window, min_line_words), "part int, units binary")
-                    .repartition(n, "part").sortWithinPartitions("part")
-                    .mapInArrow(_later, "_id long, start int, end int, first int, last int, line boolean"))
+                    .mapInArrow(lambda batches: _deal(batches, n, window, min_words, min_line_docs), "part int, units binary")
+                    .repartitionById(n, "part")
+                    .mapInArrow(lambda batches: _later(batches, min_line_docs), "_id long, start int, end int, first int, last int, line boolean"))
     spans = repeats.groupBy("_id").agg(F.sort_array(F.collect_set(F.struct(*SPAN))).alias("_units"))
     joined = docs.join(spans, F.col(id_col) == F.col("_id"), "left").drop("_id")
     schema = docs.select("*", F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("removed")).schema
@@ -92,7 +97,7 @@ def _smallest(hashes: np.ndarray, of: np.ndarray, window: int) -> np.ndarray:
     return found
 
 
-def _deal(batches: Iterator[pa.RecordBatch], parts: int, window: int, min_line_words: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], parts: int, window: int, min_words: int, min_docs: int) -> Iterator[pa.RecordBatch]:
     """Lines and pairs of units of a batch of documents, packed by hash. Of equal ones only the
     first can be the first of all, so the others are marked and a unit found
     everywhere adds one entry per batch to its part."""
@@ -105,17 +110,17 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, window: int, min_line_w
             text, _, _, size, opens = units(raw, at, window, parsed)
             pair = np.flatnonzero(text[1:] == text[:-1])
             lines = np.append(np.flatnonzero(_line_starts(raw, start, of)), len(start))
-            long = np.diff(lines) >= min_line_words
-            for line, a, b in ((False, opens[pair], (opens + size)[pair + 1]), (True, lines[:-1][long], lines[1:][long])):
+            for line, a, b in ((False, opens[pair], (opens + size)[pair + 1]), (True, lines[:-1], lines[1:])):
                 own, text = np.empty(len(a), UNIT), np.searchsorted(of, a, "right") - 1
                 own["hash"] = run_hashes(hashes, a, b) ^ np.uint64(line)  # a line is compared with lines only
                 own["doc"], own["line"], own["repeat"] = ids[first + text], line, False
+                own["docs"] = line & (b - a < min_words)
                 own["start"], own["end"] = start[a] - at[text], end[b - 1] - at[text]
                 own["first"], own["last"] = a - of[text], b - of[text]
                 found.append(own)
         if not found or not sum(map(len, found)):
             continue
-        every = _mark_later(np.concatenate(found))
+        every = _mark_later(np.concatenate(found), min_docs)
         part = np.where(every["repeat"], every["doc"].astype(np.uint64), every["hash"]) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         every, part = every[order], part[order]
@@ -125,35 +130,33 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int, window: int, min_line_w
             ["part", "units"])
 
 
-def _mark_later(every: np.ndarray) -> np.ndarray:
-    """Sort by hash and rank, and mark all but the first of each hash. The
-    same place of a repeated row is not later than itself."""
+def _mark_later(every: np.ndarray, min_docs: int) -> np.ndarray:
+    """Sort by hash and rank, and mark all but the first of each hash; of a
+    short line only if enough documents have it. The first then stands for all
+    of them. The same place of a repeated row is not later than itself."""
     every = every[np.lexsort((every["start"], every["doc"], every["hash"]))]
     new = np.concatenate(([True], every["hash"][1:] != every["hash"][:-1]))
-    first = every[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    every["repeat"] = (every["doc"] != first["doc"]) | (every["start"] != first["start"])
+    begins, group = np.flatnonzero(new), np.cumsum(new) - 1
+    first, short = every[begins[group]], np.logical_or.reduceat(every["docs"] > 0, begins)
+    again = ~new & np.concatenate(([False], every["doc"][1:] == every["doc"][:-1]))
+    every["docs"] -= again & (every["docs"] > 0)  # a document counts once
+    total = np.add.reduceat(every["docs"], begins)
+    goes = ~short | (total >= min_docs)
+    every["repeat"] = goes[group] & ((every["doc"] != first["doc"]) | (every["start"] != first["start"]))
+    every["docs"][begins[short & goes]] = total[short & goes]
     return every
 
 
-def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units of each part that are not the first of their hash."""
-    def out(packed: list[bytes]) -> pa.RecordBatch:
-        every = np.frombuffer(b"".join(packed), UNIT)
-        known = every[every["repeat"]]
-        new = _mark_later(every[~every["repeat"]]) if not every["repeat"].all() else every[:0]
-        later = np.concatenate((known, new[new["repeat"]]))
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(later[c])) for c in ("doc", *SPAN)], ["_id", *SPAN])
-
-    part, packed = None, []
-    for batch in batches:
-        for now, data in zip(batch.column("part").to_pylist(), batch.column("units").to_pylist()):
-            if packed and now != part:
-                yield out(packed)
-                packed = []
-            part = now
-            packed.append(data)
+def _later(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+    """The units of a part that are not the first of their hash."""
+    packed = [np.frombuffer(x.as_buffer(), UNIT) for batch in batches for x in batch.column("units")]
     if packed:
-        yield out(packed)
+        every = np.concatenate(packed)
+        del packed
+        new = every[~every["repeat"]]
+        new = _mark_later(new, min_docs) if len(new) else new
+        later = np.concatenate((every[every["repeat"]], new[new["repeat"]]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(later[c])) for c in ("doc", *SPAN)], ["_id", *SPAN])
 
 
 def repeated_spans(found: list[dict], min_words: int) -> list[tuple[int, int]]:

@@ -53,6 +53,23 @@ def test_short_lines_go_wherever_they_stand(spark):
     assert got == {k: text.replace("Nine words.", "") if k else text for k, text in rows}
 
 
+def test_headings_of_few_documents_stay(spark):
+    """Which lines go, against a plain count; lines recur in one document, in two and in many."""
+    rnd = random.Random(9)
+    lines = {k: " ".join(made_up_words(rnd, 1 + k % 4)) for k in range(40)}
+    docs = {d: [rnd.choice([lines[rnd.randrange(40)], lines[rnd.randrange(4)], " ".join(made_up_words(rnd, 5))]) for _ in range(9)]
+            for d in range(30)}
+    places = {}
+    for d, own in docs.items():
+        for k, line in enumerate(own):
+            places.setdefault(line.lower(), []).append((d, k))
+    want = {d: "\n".join("" if len({x for x, _ in places[line.lower()]}) >= 3 and places[line.lower()][0] != (d, k) else line
+                         for k, line in enumerate(own)) for d, own in docs.items()}
+    df = spark.createDataFrame([(d, "\n".join(own)) for d, own in docs.items()], "doc_id long, text string")
+    for parts in (1, 8):
+        assert dict(drop_repeated_passages(df.repartition(parts)).select("doc_id", "text").collect()) == want
+
+
 def test_no_passage_of_over_fifty_words_is_missed(spark):
     rnd = random.Random(5)
     rows = []
