@@ -30,9 +30,10 @@ def byte_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.fill_null("") if texts.null_count else texts  # else no copy is made
     _, offsets, data = texts.buffers()
-    at = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    at = np.frombuffer(offsets if offsets and offsets.size else bytes(8), width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):

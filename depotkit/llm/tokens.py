@@ -35,9 +35,14 @@ class Encoder:
     """Ids of texts by a tokenizer file."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.path = path
         self.plain = plain_encoder(path)
 
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded once a text needs it, as it takes memory in every worker."""
+        return Tokenizer.from_file(self.path)
+
     def is_plain(self, text: str) -> bool:
         return bool(self.plain and "<|" not in text and PLAIN.fullmatch(text) and (len(text) < 100000 or not GAP.search(text)))
 
