@@ -54,12 +54,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         raise ValueError("percent must be from 50 to 100")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType
-    whole = docs.mapInArrow(lambda batches: _heads(batches, size, percent),
-                            f"id {id_type.simpleString()}, signature long, n_shingles long, head binary")
-    sets = stored(whole.drop("head"), "near-sets")  # heads are made again when they are dealt: they would fill the disk
+    sets = stored(docs.mapInArrow(lambda batches: _heads(batches, size, percent),
+                                  f"id {id_type.simpleString()}, signature long, n_shingles long, head binary")
+                      .drop("head"), "near-sets")  # heads are made again when they are dealt: they would fill the disk
     texts = stored(sets.where("n_shingles > 0").groupBy("signature").agg(F.min("id").alias("id")), "near-texts")
     tokens = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = stored(_blocks(whole, percent, tokens), "near-blocks")
+    blocks = stored(_blocks(docs, size, percent, tokens), "near-blocks")
 
     wanted = blocks.select("signature").distinct().join(texts, "signature").select("id")
     members = (docs.join(wanted, "id", "left_semi")
@@ -157,12 +157,13 @@ def _record(rows: list, names: list[str], types: list[pa.DataType]) -> pa.Record
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
-def _blocks(sets: DataFrame, percent: int, tokens: int) -> DataFrame:
+def _blocks(docs: DataFrame, size: int, percent: int, tokens: int) -> DataFrame:
     """``signature`` and ``block``: any two similar sets share a block. The
     sets hold so many ``tokens`` together."""
-    n = max(shuffle_partitions(sets.sparkSession), 8 * head(tokens, percent) // PART_BYTES)
-    holders = (sets.where("head IS NOT NULL").select("signature", "n_shingles", "head")
-                   .mapInArrow(lambda batches: _deal(batches, n), "part int, owners binary, sizes binary, tokens binary")
+    n = max(shuffle_partitions(docs.sparkSession), 8 * head(tokens, percent) // PART_BYTES)
+    # one function, so that a task needs one Python worker
+    holders = (docs.mapInArrow(lambda batches: _deal(_heads(batches, size, percent), n),
+                               "part int, owners binary, sizes binary, tokens binary")
                    .repartitionById(n, "part")
                    .mapInArrow(lambda batches: _count_holders(batches, percent),
                                "signature long, token long, holders int, leader long, allowed int"))
@@ -186,6 +187,7 @@ def _deal(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
     """Heads of many sets, cut by hash into ``parts`` packed columns, so that
     a row of the shuffle carries thousands of hashes."""
     for batch in batches:
+        batch = batch.filter(batch.column("head").is_valid())
         if not batch.num_rows:
             continue
         heads = [np.frombuffer(h, np.uint64) for h in batch.column("head").to_pylist()]
