@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Bytes handled at once; larger batches are cut between texts.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def ascii_lower(text: Column) -> Column:
