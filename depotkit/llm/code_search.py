@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from depotkit.session import shuffle_partitions, stored
 
-SHARD_CODES = 1 << 20
-QUERY_BLOCK = 1 << 10
+SHARD_CODES = 1 << 20  # most codes in one index
+LEAST_CODES = 1 << 12  # fewer aren't worth a task of their own
 
 
 def nearest_codes(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -43,22 +43,24 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id"
                        .groupBy("code").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids")),
                   "search-codes")
     asked = stored(_codes(queries, id_col, vector_col), "search-queries")
-    shards, blocks = (max(1, -(-n // size)) for n, size in ((base.count(), SHARD_CODES), (asked.count(), QUERY_BLOCK)))
-    part = lambda col, n: F.pmod(F.xxhash64(col), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = base.select(part("code", shards).alias("shard"), "code", "ids").withColumn("block", every(blocks))
-    right = asked.select(part("id", blocks).alias("block"), "code", F.array("id").alias("ids")).withColumn("shard", every(shards))
+    count = base.count()
+    shards = max(1, -(-count // SHARD_CODES), min(shuffle_partitions(spark), count // LEAST_CODES))
     id_type = vectors.schema[id_col].dataType.simpleString()
-    both = (left.withColumn("asks", F.lit(False)).unionByName(right.withColumn("asks", F.lit(True)))
-                .withColumn("task", F.col("shard").cast("long") * blocks + F.col("block")))
-    found = (both.select("task", "asks", "code", "ids")
-                 .repartition(min(shards * blocks, 8 * shuffle_partitions(spark)), "task").sortWithinPartitions("task", "asks")
+    found = (_dealt(base, asked, shards).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks")
                  .mapInArrow(lambda batches: _search(batches, k), f"query {id_type}, neighbour_id {id_type}, distance int"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= k)
                  .select(F.col("query").alias(id_col), "rank", "neighbour_id", "distance"))
 
 
+def _dealt(base: DataFrame, asked: DataFrame, shards: int) -> DataFrame:
+    """Every code in one shard, every query in each of them."""
+    own = F.pmod(F.xxhash64("code"), F.lit(shards)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    return base.select(own.alias("shard"), F.lit(False).alias("asks"), "code", "ids").unionByName(
+        asked.select(every.alias("shard"), F.lit(True).alias("asks"), "code", F.array("id").alias("ids")))
+
+
 def _codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Distinct ids with their code: a string of one bit per number."""
     bits = F.array_join(F.transform("vector", lambda x: F.when(x > 0, F.lit("1")).otherwise("0")), "")
@@ -110,18 +112,18 @@ def _segments(codes: list[str]) -> np.ndarray:
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Answer the queries of each task, whose codes come first."""
-    task, codes, ids, index = None, [], [], {}
+    """Answer the queries of each shard, whose codes come first."""
+    shard, codes, ids, index = None, [], [], {}
     for batch in batches:
         found: list[tuple] = []
-        for now, asks, code, own in zip(*(batch.column(c).to_pylist() for c in ("task", "asks", "code", "ids"))):
-            if now != task:
-                task, codes, ids, index = now, [], [], {}
+        for now, asks, code, own in zip(*(batch.column(c).to_pylist() for c in ("shard", "asks", "code", "ids"))):
+            if now != shard:
+                shard, codes, ids, index = now, [], [], {}
             if not asks:
                 codes.append(code)
                 ids.append(own)
                 continue
-            if codes:  # the first query of the task: build an index per length
+            if codes:  # the first query of the shard: build an index per length
                 for size in {len(c) for c in codes}:
                     rows = [r for r, c in enumerate(codes) if len(c) == size]
                     index[size] = SegmentIndex(_segments([codes[r] for r in rows])), [ids[r] for r in rows]

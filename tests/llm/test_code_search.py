@@ -17,10 +17,10 @@ def brute_force(rows, asked, k):
     return out
 
 
-@pytest.mark.parametrize("dims,shard,block", [(64, 1 << 20, 1 << 10), (20, 150, 7)])
-def test_matches_comparison_with_every_vector(spark, monkeypatch, dims, shard, block):
+@pytest.mark.parametrize("dims,shard,least", [(64, 1 << 20, 1 << 12), (20, 150, 1 << 12), (33, 1 << 20, 90)])
+def test_matches_comparison_with_every_vector(spark, monkeypatch, dims, shard, least):
     monkeypatch.setattr(code_search, "SHARD_CODES", shard)
-    monkeypatch.setattr(code_search, "QUERY_BLOCK", block)
+    monkeypatch.setattr(code_search, "LEAST_CODES", least)
     rnd = np.random.default_rng(dims)
     centres = rnd.normal(size=(8, dims))
     vectors = [(centres[k % 8] + rnd.normal(size=dims) * (0.3 if k % 3 else 2)).tolist() for k in range(600)]
@@ -33,6 +33,14 @@ def test_matches_comparison_with_every_vector(spark, monkeypatch, dims, shard, b
     assert got == brute_force(rows, [i for i, _ in rows if i % 20 == 0], 6)
 
 
+def test_codes_are_sent_once_however_many_queries(spark):
+    codes = spark.range(500).selectExpr("bin(id) AS code", "array(id) AS ids")
+    for queries in (10, 3000):
+        asked = spark.range(queries).selectExpr("bin(id) AS code", "id")
+        rows = code_search._dealt(codes, asked, 4).groupBy("asks").count().collect()
+        assert {r["asks"]: r["count"] for r in rows} == {False: 500, True: 4 * queries}
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_codes(df, df).count() == 0

@@ -1,9 +1,10 @@
 """Licence phrases against a search in Python, on made-up texts."""
 
+import math
 import random
 import re
 
-from depotkit.llm.license_scan import NOTICES, PHRASES, scan_licenses
+from depotkit.llm.license_scan import LEAST_SHARE, NOTICES, PHRASES, RARE_WORDS, scan_licenses
 
 FOLD = {i: i + 32 for i in range(65, 91)}
 
@@ -43,6 +44,50 @@ def test_every_notice_of_a_file_is_found(spark):
         assert labels == {NOTICES[n][0] for n in held}
 
 
+def aligned_labels(texts, notices):
+    """Labels of each text and its best share, by laying every notice on every place."""
+    texts = [t.split() for t in texts]
+    weight = lambda w: math.log((2 + len(texts)) / (1 + sum(w in t for t in texts)))
+    rare = {}
+    for label, text, _ in notices:
+        own = text.split()
+        by_weight = sorted(range(len(own)), key=lambda k: (-weight(own[k]), k))[:min(RARE_WORDS, -(-len(own) // 2))]
+        rare[label] = {k: (own[k], weight(own[k])) for k in by_weight}
+    out = []
+    for t in texts:
+        best = {}
+        for label, text, phrase in notices:
+            at, p = text[:text.index(phrase)].count(" "), phrase.split()
+            for start in range(-len(text.split()), len(t)):
+                if start + at < 0 or t[start + at:start + at + len(p)] != p:
+                    continue
+                agree = sum(v for k, (w, v) in rare[label].items() if 0 <= start + k < len(t) and t[start + k] == w)
+                best[label] = max(best.get(label, 0), agree / sum(v for _, v in rare[label].values()))
+        found = {k: v for k, v in best.items() if v >= LEAST_SHARE}
+        out.append((",".join(sorted(found)), round(max(found.values(), default=0), 6)))
+    return out
+
+
+def test_own_notices_match_laying_them_on_every_place(spark):
+    rnd = random.Random(4)  # made-up licences, several in a file, some with words changed
+    words = [f"w{k}" for k in range(150)]
+    notices = []
+    for k in range(8):
+        text = rnd.choices(words, k=rnd.randrange(5, 60))
+        at = rnd.randrange(len(text) - 2)
+        notices.append((f"own-{k}", " ".join(text), " ".join(text[at:at + 3])))
+    texts = []
+    for _ in range(120):
+        held = [w for _, text, _ in rnd.sample(notices, rnd.randrange(4)) for w in [*text.split(), *rnd.choices(words, k=5)]]
+        changed = rnd.choice([0, 0.03, 0.1])
+        texts.append(" ".join(rnd.choice(words) if rnd.random() < changed else w for w in rnd.choices(words, k=9) + held))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    table = spark.createDataFrame([*notices, (None, "w1 w2", "w1"), ("no phrase", "w1 w2", None)], "label string, text string, phrase string")
+    got = [(r["labels"], round(r["score"], 6)) for r in scan_licenses(docs, notices=table).orderBy("doc_id").collect()]
+    assert got == aligned_labels(texts, notices)
+    assert sum("," in labels for labels, _ in got) > 20
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "cc by"), (1, "cc by"), (None, "cc by"), (None, None)], "doc_id long, text string")
     assert sorted(r["n_base"] for r in scan_licenses(df).collect()) == [0, 1, 1, 1]
