@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from depotkit.llm.text import ascii_lower
 from depotkit.session import fresh_path, stored
+from depotkit.sources.storage import exists
 from depotkit.streaming.batches import file_stream, state_on_disk
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", store: str | None = None,
-                     earlier: DataFrame | None = None, digest_bytes: int = 32) -> DataFrame:
+                     earlier: DataFrame | None = None, delivery: str | None = None, digest_bytes: int = 32) -> DataFrame:
     """One row per row of ``docs``: its id, ``keep_id`` (largest id among equal
     texts), ``group_size``, ``kept`` and ``text_sha256`` of the compared text.
 
@@ -32,14 +33,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``store`` is a folder for the stream's state. Calling again with the same
     folder takes ``docs`` as further documents and compares them with all
     that came before, whose rows ``earlier`` must hold for the byte check.
+    Give each such call the name of its ``delivery``: a job that is repeated
+    with the same name then counts its documents once.
     ``digest_bytes`` of the SHA-256 digest key the state; texts that only
     share a digest are told apart by their bytes.
     """
     spark = docs.sparkSession
     store = store or fresh_path(spark, "exact-duplicates")
     rows = _rows(docs, id_col, text_col, digest_bytes)
-    landed = f"{store}/landed/{uuid.uuid4().hex}"
-    rows.drop("text").withColumn("row", F.monotonically_increasing_id()).write.parquet(landed)
+    landed = f"{store}/landed/{delivery or uuid.uuid4().hex}"
+    if not exists(spark, f"{landed}/_SUCCESS"):
+        rows.drop("text").withColumn("row", F.monotonically_increasing_id()).write.mode("append").parquet(landed)
     new = spark.read.parquet(landed)
     groups = stored(_remember(spark, store, new.schema), "exact-groups")
 

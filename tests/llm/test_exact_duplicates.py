@@ -44,7 +44,8 @@ def test_later_documents_are_compared_with_all_before(spark):
     a, b = (spark.createDataFrame(x, "doc_id long, text string") for x in (rows[:250], rows[250:]))
     assert result(a, store=store) == expected(rows[:250])
     both = expected(rows)
-    assert result(b, store=store, earlier=a) == {i: both[i] for i, _ in rows[250:]}
+    for _ in range(2):  # the second call repeats the job, as after a failure
+        assert result(b, store=store, earlier=a, delivery="b") == {i: both[i] for i, _ in rows[250:]}
 
 
 def test_repeated_rows_missing_ids_clashing_names_and_no_rows(spark):
