@@ -174,6 +174,11 @@ FROM shk_moves WHERE dt <= TIMESTAMPTZ '2024-06-15 00:00:00+00' GROUP BY shk_id
 """
 
 
+def whole_seconds(micros: F.Column, unit: int = 1) -> F.Column:
+    """Microseconds as whole units of so many seconds, rounded down."""
+    return F.floor(micros / F.lit(unit * 1_000_000)).cast("long")
+
+
 def shk_stale_items(spark: SparkSession, data_dir: str, at: str = "2024-07-01 00:00:00",
                     idle_hours: int = 72) -> DataFrame:
     """Items whose current state is older than ``idle_hours`` at ``at`` and is
@@ -184,8 +189,7 @@ def shk_stale_items(spark: SparkSession, data_dir: str, at: str = "2024-07-01 00
     return (cur.where((F.col("dt") < at_ts - F.expr(f"INTERVAL {idle_hours} HOURS"))
                       & ~norm.isin(*FINAL_STATES))
                .select(KEY, "state_id", "dt",
-                       F.floor((F.unix_seconds(at_ts) - F.unix_seconds(F.col("dt"))) / 3600)
-                       .cast("long").alias("hours_idle")))
+                       whole_seconds(F.unix_micros(at_ts) - F.unix_micros("dt"), 3600).alias("hours_idle")))
 
 
 STALE_ITEMS_SQL = f"""
@@ -279,14 +283,14 @@ def shk_late_rows(spark: SparkSession, data_dir: str,
     run = running_within(sliced, [KEY], ["seq"], "dt", "ahead_dt", how="max", exclusive=True)
     return (run.where(F.col("ahead_dt") > F.col("dt"))
                .select(KEY, "seq", "dt", "load_id", "ahead_dt",
-                       (F.unix_seconds("ahead_dt") - F.unix_seconds("dt")).alias("lag_seconds")))
+                       whole_seconds(F.unix_micros("ahead_dt") - F.unix_micros("dt")).alias("lag_seconds")))
 
 
 LATE_ROWS_SQL = """
 WITH e AS (SELECT DISTINCT ON (seq) * FROM shk_moves),
 r AS (SELECT *, max(dt) OVER (PARTITION BY shk_id ORDER BY seq
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_dt FROM e)
-SELECT shk_id, seq, dt, load_id, ahead_dt, CAST(epoch(ahead_dt) - epoch(dt) AS BIGINT) AS lag_seconds
+SELECT shk_id, seq, dt, load_id, ahead_dt, CAST(floor(epoch(ahead_dt) - epoch(dt)) AS BIGINT) AS lag_seconds
 FROM r WHERE ahead_dt > dt
 """
 
@@ -362,19 +366,19 @@ def closed_visits(df: DataFrame, slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFr
     v = versions_with_next(df, slice_rows)
     return (v.where(F.col("next_dt").isNotNull())
              .select(KEY, "state_id",
-                     (F.unix_seconds("next_dt") - F.unix_seconds("dt")).alias("seconds")))
+                     (F.unix_micros("next_dt") - F.unix_micros("dt")).alias("micros")))
 
 
 def shk_state_dwell(spark: SparkSession, data_dir: str,
                     slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Total seconds and visits per item and state over closed intervals."""
+    """Total whole seconds and visits per item and state over closed intervals."""
     return (closed_visits(moves(spark, data_dir), slice_rows)
             .groupBy(KEY, "state_id")
-            .agg(F.sum("seconds").cast("long").alias("seconds"), F.count(F.lit(1)).alias("visits")))
+            .agg(whole_seconds(F.sum("micros")).alias("seconds"), F.count(F.lit(1)).alias("visits")))
 
 
 STATE_DWELL_SQL = f"""
-SELECT shk_id, state_id, CAST(sum(epoch(valid_to) - epoch(valid_from)) AS BIGINT) AS seconds, count(*) AS visits
+SELECT shk_id, state_id, CAST(floor(sum(epoch(valid_to) - epoch(valid_from))) AS BIGINT) AS seconds, count(*) AS visits
 FROM ({STATE_INTERVALS_SQL}) WHERE valid_to IS NOT NULL GROUP BY 1, 2
 """
 
@@ -411,9 +415,9 @@ def shk_dwell_quantiles_approx(spark: SparkSession, data_dir: str,
     """Median, 90th and 99th percentile visit length per state, from a
     mergeable quantile sketch; each result is an actual visit length."""
     visits = closed_visits(moves(spark, data_dir), slice_rows)
-    q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    q = F.percentile_approx("micros", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (visits.groupBy("state_id").agg(F.count(F.lit(1)).alias("visits"), q.alias("_q"))
-                  .select("state_id", "visits", *[F.col("_q")[i].cast("double").alias(n)
+                  .select("state_id", "visits", *[(F.col("_q")[i] / 1e6).alias(n)
                                                    for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
@@ -423,9 +427,9 @@ def shk_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 6,
     order = ["dt", "seq"]
     sliced = sliced_events(moves(spark, data_dir, ["seq", "shk_id", "dt", "state_id"]), order, slice_rows)
     lagged = lag_within(sliced, [KEY], order, ["dt"])
-    gap = F.unix_seconds("dt") - F.unix_seconds("prev_dt")
+    gap = F.unix_micros("dt") - F.unix_micros("prev_dt")
     flagged = lagged.withColumn(
-        "_new", F.when(F.col("prev_dt").isNull() | (gap > gap_hours * 3600), 1).otherwise(0))
+        "_new", F.when(F.col("prev_dt").isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
     numbered = running_within(sliced.with_df(flagged.drop("_has_prev", "prev_dt")), [KEY], order,
                               "_new", "_session", how="sum", exclusive=False)
     return (numbered.groupBy(KEY, "_session")

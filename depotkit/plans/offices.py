@@ -223,13 +223,14 @@ def office_wh_moves(spark: SparkSession, data_dir: str, slice_rows: int = DEFAUL
 
 def office_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offices named in messages that the dimension lacks, with how often
-    and when they were named."""
+    and when they were named. Messages are counted per office before the
+    dimension is looked at, so a popular office is one row there."""
     m = messages(spark, data_dir, ["timestamp", "value"])
     parsed = parse_offices(m, keep=("timestamp",)).where(F.col("office_id").isNotNull())
-    missing = parsed.join(dimension(spark, data_dir).select("office_id"), "office_id", "left_anti")
-    return missing.groupBy("office_id").agg(F.count(F.lit(1)).alias("messages"),
+    named = parsed.groupBy("office_id").agg(F.count(F.lit(1)).alias("messages"),
                                             F.min("timestamp").alias("first_at"),
                                             F.max("timestamp").alias("last_at"))
+    return named.join(dimension(spark, data_dir).select("office_id"), "office_id", "left_anti")
 
 
 def office_daily_deletions(spark: SparkSession, data_dir: str) -> DataFrame:

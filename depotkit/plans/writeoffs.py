@@ -181,11 +181,11 @@ def clean_name(c: str) -> F.Column:
     """Name as compared by people: outer white space trimmed, case folded.
 
     Upper case first makes one of the letters that only lower case tells
-    apart (``ß`` and ``ss``, both forms of final sigma). The dotless ``ı`` is
-    set aside, as its upper case is that of ``i``.
+    apart (``ß`` and ``ss``, both forms of final sigma); the capital ``ẞ`` counts
+    as ``ß``. The dotless ``ı`` is set aside, as its upper case is that of ``i``.
     """
     trimmed = F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
-    return F.lower(F.translate(F.upper(F.translate(trimmed, "ı", "\u0001")), "\u0001", "ı"))
+    return F.lower(F.translate(F.upper(F.translate(trimmed, "ıẞ", "\u0001ß")), "\u0001", "ı"))
 
 
 def writeoff_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

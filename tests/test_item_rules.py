@@ -117,6 +117,24 @@ def test_sessions_snapshots_and_intervals(spark, tmp_path):
     assert items.shk_daily_snapshot(spark, str(tmp_path)).where(f"shk_id = {BIG + 8}").count() == 0
 
 
+def test_fractions_of_a_second_count(spark, tmp_path):
+    us = dt.timedelta(microseconds=1)
+    start = T0 + 900_000 * us
+    moves = [(BIG + 1, start, "RCV", 1, T0, 1),
+             (BIG + 1, start + 200_000 * us, "SRT", 1, T0, 2),                                   # 0.2 s, over a full second
+             (BIG + 1, start + dt.timedelta(hours=6) + 700_000 * us, "RCV", 1, T0, 4),           # 6 h 0.5 s later: new session
+             (BIG + 1, start + dt.timedelta(hours=6) + 1_600_000 * us, "SHP", 1, T0, 5),         # 0.9 s
+             (BIG + 2, T0 + dt.timedelta(seconds=2), "RCV", 1, T0, 6), (BIG + 2, T0 + 500_000 * us, "SRT", 1, T0, 7),
+             (BIG + 3, dt.datetime(2024, 6, 27, 23, 0, 0, 1, dt.timezone.utc), "STO", 1, T0, 8)]  # 73 h less 1 microsecond
+    root = str(tmp_path)
+    _write(spark, root, moves, [(BIG + 9, T0, "STO")])
+    assert items.shk_sessions(spark, root).where(f"shk_id = {BIG + 1}").count() == 2
+    assert [r["lag_seconds"] for r in items.shk_late_rows(spark, root).collect()] == [1]
+    dwell = {r["state_id"]: r["seconds"] for r in items.shk_state_dwell(spark, root).where(f"shk_id = {BIG + 1}").collect()}
+    assert dwell == {"RCV": 1, "SRT": 6 * 3600}
+    assert {r["hours_idle"] for r in items.shk_stale_items(spark, root).where(f"shk_id = {BIG + 3}").collect()} == {72}
+
+
 def test_asof_and_stale_boundaries(spark, tmp_path):
     at_asof = dt.datetime(2024, 6, 15, tzinfo=dt.timezone.utc)
     at_stale = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)

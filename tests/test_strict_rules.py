@@ -36,9 +36,9 @@ def test_text_after_a_closed_object_is_not_one_document(spark):
 def test_state_codes_and_folded_names(spark):
     df = spark.createDataFrame([("ABC",), ("ABC\n",), ("ABCD",), ("abc",)], "s string")
     assert [r["s"] for r in df.where(F.col("s").rlike(STATE_CODE)).collect()] == ["ABC"]
-    names = ["Straße", " STRASSE ", "ΟΔΟΣ", "οδος", "οδοσ", "ırmak", "irmak"]
+    names = ["Straße", " STRASSE ", "ΟΔΟΣ", "οδος", "οδοσ", "ırmak", "irmak", "STRAẞE"]
     folded = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(clean_name("n")).collect()]
-    assert folded[0] == folded[1] and folded[2] == folded[3] == folded[4] and folded[5] != folded[6]
+    assert folded[0] == folded[1] == folded[7] and folded[2] == folded[3] == folded[4] and folded[5] != folded[6]
 
 
 def test_a_file_that_lands_late_is_read(spark, tmp_path):
