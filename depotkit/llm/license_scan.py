@@ -77,6 +77,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     index = sorted({p[-2] for p in postings} | {lead[0] for lead in leads})
     hits = F.filter(F.transform("words", lambda w, k: F.struct(w.alias("word"), k.alias("at"))),
                     lambda x: F.array_contains(F.col("seen"), x["word"]))
+    # used twice, `seen` is computed once a text; Spark would else repeat it for every word
+    hits = F.when(F.size("seen") > 0, hits).otherwise(F.array().cast("array<struct<word: string, at: int>>"))
     scanned = stored(
         docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
             .withColumn("seen", F.array_intersect("words", F.lit(index))).withColumn("hits", hits)
