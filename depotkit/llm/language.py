@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotkit.llm import byte_network
 from depotkit.llm.byte_network import Network
-from depotkit.llm.text import byte_slices
+from depotkit.llm.text import bound_batches, byte_slices
 
 UNKNOWN = "und"
 
@@ -69,6 +69,7 @@ def keep_known_languages(docs: DataFrame, model: Network | None, id_col: str = "
                     zip(part.column("lang_pred").to_pylist(), part.column("score").to_pylist())]
             yield batch.filter(pa.array(fits, pa.bool_()))
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(keep, docs.schema)
 
 

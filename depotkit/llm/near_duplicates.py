@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotkit.llm.prefix_tree import similar_groups
-from depotkit.llm.text import byte_slices, mix, shingles, words
+from depotkit.llm.text import bound_batches, byte_slices, mix, shingles, words
 from depotkit.operators.graph import link_components
 from depotkit.session import shuffle_partitions, stored
 
@@ -82,6 +82,7 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with
     the smallest id; rows without an id are kept."""
+    bound_batches(docs.sparkSession)
     groups = near_duplicate_groups(docs, id_col, text_col, size, percent)
     dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -14,6 +14,16 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Bytes handled at once; larger batches are cut between texts.
 SLICE_BYTES = 1 << 19
 
+# Bytes that Spark hands to a Python worker at once.
+BATCH_BYTES = 1 << 23
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the batches between Spark and Python by BATCH_BYTES for the rest
+    of the session. Spark's own limits let long texts take several times that
+    in both processes. Results don't depend on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII text takes the fast built-in, which
