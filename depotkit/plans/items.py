@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from depotkit.functions.columns import utc, utc_day, utc_hour
 from depotkit.operators.latest import latest_by_key
 from depotkit.operators.profile import distinct_count
-from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, SLICE, lag_within, lead_within,
+from depotkit.operators.ordered import (DEFAULT_SLICE_ROWS, SLICE, lead_within,
                                         running_within, slice_keys)
 from depotkit.session import fresh_path
 from depotkit.sources.tables import VersionedTable, log_append, read_outcome, read_table
@@ -423,19 +423,28 @@ def shk_dwell_quantiles_approx(spark: SparkSession, data_dir: str,
 
 def shk_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 6,
                  slice_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """Bursts of an item's activity separated by more than ``gap_hours``."""
+    """Bursts of an item's activity separated by more than ``gap_hours``.
+
+    Events are grouped where the slices put them, so they are shuffled once.
+    Only sessions meet again, to join those that run on in the next slice.
+    """
+    def numbered(df: DataFrame, keys: list[str], order: list[str], start: str, end: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        gap = F.unix_micros(start) - F.unix_micros(F.lag(end).over(w))
+        return (df.withColumn("_new", F.when(gap > gap_hours * 3_600_000_000, 1).otherwise(0))
+                  .withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
     order = ["dt", "seq"]
     sliced = sliced_events(moves(spark, data_dir, ["seq", "shk_id", "dt", "state_id"]), order, slice_rows)
-    lagged = lag_within(sliced, [KEY], order, ["dt"])
-    gap = F.unix_micros("dt") - F.unix_micros("prev_dt")
-    flagged = lagged.withColumn(
-        "_new", F.when(F.col("prev_dt").isNull() | (gap > gap_hours * 3_600_000_000), 1).otherwise(0))
-    numbered = running_within(sliced.with_df(flagged.drop("_has_prev", "prev_dt")), [KEY], order,
-                              "_new", "_session", how="sum", exclusive=False)
-    return (numbered.groupBy(KEY, "_session")
-                    .agg(F.min("dt").alias("session_start"), F.max("dt").alias("session_end"),
-                         F.count(F.lit(1)).alias("events"), F.count_distinct("state_id").alias("states"))
-                    .drop("_session"))
+    found = (numbered(sliced.df, [KEY, SLICE], order, "dt", "dt").groupBy(KEY, SLICE, "_session")
+             .agg(F.min("dt").alias("session_start"), F.max("dt").alias("session_end"),
+                  F.count(F.lit(1)).alias("events"), F.collect_set("state_id").alias("_states")))
+    if sliced.heavy:
+        found = (numbered(found.drop("_session"), [KEY], ["session_start"], "session_start", "session_end")
+                 .groupBy(KEY, "_session")
+                 .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                      F.sum("events").alias("events"), F.array_distinct(F.flatten(F.collect_list("_states"))).alias("_states")))
+    return found.select(KEY, "session_start", "session_end", "events", F.size("_states").cast("long").alias("states"))
 
 
 SESSIONS_SQL = """

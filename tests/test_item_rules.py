@@ -150,3 +150,20 @@ def test_asof_and_stale_boundaries(spark, tmp_path):
     assert asof[BIG + 1] == "AAA"
     stale = {r["shk_id"]: r["hours_idle"] for r in items.shk_stale_items(spark, str(tmp_path)).collect()}
     assert stale == {BIG + 1: 383, BIG + 3: 72}
+
+
+def test_sessions_run_on_across_slices(spark, tmp_path, monkeypatch):
+    minutes = [0, 10, 200, 559, 560, 921, 1500, 1501, 1502, 3000, 3001]  # quiet gaps before 921, 1500 and 3000
+    states = ["WIJ", "AIP", "WIJ", None, "SRT", "AIP", "AIP", "wij", "AIP", "", "SRT"]
+    rows = [(BIG, at(m), s, 1, at(m + 1), k) for k, (m, s) in enumerate(zip(minutes, states))]
+    rows += [rows[1], (None, at(5), "WIJ", 1, at(6), 90), (None, at(6), "AIP", 1, at(7), 91), (7, at(5), "WIJ", 1, at(6), 92)]
+    _write(spark, tmp_path, rows, CURRENT)
+    want = {(BIG, 5, 3), (BIG, 1, 1), (BIG, 3, 2), (BIG, 2, 2), (None, 2, 2), (7, 1, 1)}
+    for slice_rows in (2, 3, 1000):
+        found = items.shk_sessions(spark, str(tmp_path), slice_rows=slice_rows)
+        got = found.collect()
+        assert {(r["shk_id"], r["events"], r["states"]) for r in got} == want and len(got) == len(want)
+        assert {r["session_end"] - r["session_start"] for r in got if r["events"] == 5} == {dt.timedelta(minutes=560)}
+        # the log itself is read once, however many slices there are
+        leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").split("\n")
+        assert sum("seq#" in leaf for leaf in leaves) == 1
