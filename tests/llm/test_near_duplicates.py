@@ -76,6 +76,26 @@ def test_blocks_dealt_into_parts_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, 4, 85)
 
 
+@pytest.mark.parametrize("size,percent", [(4, 85), (1, 60), (3, 100)])
+def test_crowded_blocks_lose_no_link(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(nd, "CROWD", 2)
+    rows = made_up_texts(21) + ODD
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=size, percent=percent).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, size, percent)
+
+
+def test_short_texts_around_one_passage_are_not_all_compared(spark, monkeypatch):
+    tables = {}
+    store = nd.stored
+    monkeypatch.setattr(nd, "stored", lambda df, name: tables.setdefault(name, store(df, name)))
+    passage = " ".join(f"common{k}" for k in range(14))
+    rows = [(k, f"{passage} " + " ".join(f"w{k}x{i}" for i in range(16))) for k in range(600)]
+    rows.append((600, rows[7][1] + " more"))
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {k: 7 if k == 600 else k for k in range(601)}
+    assert max(r["count"] for r in tables["near-blocks"].groupBy("block").count().collect()) < 10
+
+
 def test_repeated_rows_missing_ids_other_columns_and_no_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (None, "a b c d e f", None), (None, "z", None), (2, "q r", "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, signature string")
