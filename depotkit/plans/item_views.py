@@ -122,12 +122,15 @@ def writeoff_revived_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items with events later than their first write-off, and the state they
     moved to last: candidates for reversing the write-off.
 
-    The later events are dealt out by item and event before they are counted.
-    That leaves adaptive execution free to split a busy item in the join.
+    The join looks events up in the first write-offs, one row per item, so
+    the log isn't sorted and a busy item takes no memory there. The later
+    events are dealt out by item and event before they are counted. That
+    leaves adaptive execution free to split a busy item in the join.
     """
     first = (read_table(spark, f"{data_dir}/shk_writeoffs.parquet", [KEY, "dt_last"]).where(F.col(KEY) > 0)
              .groupBy(KEY).agg(F.min("dt_last").alias("written_off_at")))
-    later = (moves(spark, data_dir, [KEY, "dt", "state_id", "seq"]).join(stored(first, "first-writeoffs"), KEY)
+    later = (moves(spark, data_dir, [KEY, "dt", "state_id", "seq"])
+             .join(stored(first, "first-writeoffs").hint("shuffle_hash"), KEY)
              .where(F.col("dt") > F.col("written_off_at")).repartition(KEY, "seq"))
     return (later.groupBy(KEY)
                  .agg(F.max("written_off_at").alias("written_off_at"), F.count_distinct("seq").alias("events_after"),

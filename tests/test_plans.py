@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from depotkit.plans import items, loss, offices, topics, writeoffs
+from depotkit.plans import item_views, items, loss, offices, topics, writeoffs
 
 BATCH_JOBS = [
     items.shk_current_counts, items.shk_state_asof, items.shk_late_rows, items.shk_state_intervals,
@@ -49,3 +49,14 @@ def test_history_uses_one_exchange_without_heavy_keys(spark, sf0001):
     explained = _formatted(items.versions_with_next(items.moves(spark, sf0001)))
     assert _nodes(explained, "Exchange") == 1
     assert _nodes(explained, "BroadcastExchange") == 0
+
+
+def test_events_are_not_sorted_to_meet_their_writeoff(spark, sf0001):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        explained = _formatted(item_views.writeoff_revived_items(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert _nodes(explained, "ShuffledHashJoin") == 1
+    assert _nodes(explained, "SortMergeJoin") == 0
