@@ -35,6 +35,9 @@ from depotkit.streaming.upsert import LatestStateTable, stream_upsert_latest
 
 # intake cap: bytes of landed files per micro-batch
 MAX_BYTES = 128 * 1024 * 1024
+# the same where a stream reads a long log at once: every task on a state store reports figures
+# to the driver in each batch, so few large batches keep their sum small
+CATCH_UP_BYTES = 1024 * 1024 * 1024
 
 
 def _source(spark: SparkSession, path: str, max_bytes: int = MAX_BYTES) -> DataFrame:
@@ -222,7 +225,7 @@ def shk_stream_backlog(spark: SparkSession, data_dir: str, stopped_at: str = "20
     landed = BatchAppendTable(spark, f"{root}/landed")
     if not landed.batches():
         landed.write(log.where(F.col("loaded_at") <= utc(stopped_at)), 0)
-    counts = hourly_counts(file_stream(spark, f"{root}/landed/*", log.schema, max_bytes=MAX_BYTES))
+    counts = hourly_counts(file_stream(spark, f"{root}/landed/*", log.schema, max_bytes=CATCH_UP_BYTES))
     _running_counts(spark, counts, ["window_start", "state_id"], "item_hourly_counts", root)
     return compare_hours(counted_hours(spark, root), log)
 

@@ -99,6 +99,14 @@ def test_stopped_stream_goes_on_and_damage_shows(spark, odd):
     assert streams.shk_stream_backlog(spark, odd, root=root).isEmpty()
 
 
+def test_long_log_is_counted_in_few_batches(spark, odd, split, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_BYTES", 1)  # one file a batch
+    root = folder()
+    assert assert_same(streams.shk_stream_backlog(spark, split, root=root), streams.STREAM_BACKLOG_SQL, odd)
+    assert len([f for f in os.listdir(f"{root}/landed/batch=000000000000") if f.startswith("part-")]) > 1
+    assert [f for f in os.listdir(f"{root}/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
 def test_restated_days_alone_are_rewritten(spark, odd):
     root = folder()
     log = spark.read.parquet(f"{odd}/shk_moves.parquet")
