@@ -69,3 +69,13 @@ def test_odd_rows_and_no_rows(spark):
     assert sorted(map(tuple, mix_documents(df, max_repeats=1).collect()), key=str) == sorted(rows, key=str)
     assert mix_documents(df.limit(0)).count() == 0
     assert mix_documents(df.where("text = ''")).count() == 1
+
+
+def test_texts_are_shuffled_compressed_and_come_back_whole(spark):
+    texts = {0: None, 1: "", 2: "\u00fc \U0001f600 \0", **{k: f"{k} " + "some words " * k for k in range(3, 90)}}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "'web' AS source")
+    mixed = mix_documents(df)
+    assert {r.doc_id: r.text for r in mixed.collect()} == texts
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    steps = [plan.index(step) for step in ("[decompressed(", "Sort [", "Join Inner", "[compressed(")]
+    assert steps == sorted(steps)  # from the result down to the documents
