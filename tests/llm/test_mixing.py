@@ -77,5 +77,7 @@ def test_texts_are_shuffled_compressed_and_come_back_whole(spark):
     mixed = mix_documents(df)
     assert {r.doc_id: r.text for r in mixed.collect()} == texts
     plan = mixed._jdf.queryExecution().optimizedPlan().toString()
-    steps = [plan.index(step) for step in ("[decompressed(", "Sort [", "Join Inner", "[compressed(")]
-    assert steps == sorted(steps)  # from the result down to the documents
+    steps = [plan.index(step) for step in ("Sort [", "Generate explode(", "Relation [")]
+    assert steps == sorted(steps)  # from the result down to the stored texts
+    assert "Join" not in plan and "compressed(" not in plan and "Python" not in plan
+    assert all(f.endswith(".zstd.parquet") for f in mixed.inputFiles())

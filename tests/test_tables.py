@@ -2,14 +2,18 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from depotkit.functions.json import encode_json, json_records
 from depotkit.plans import loss
+from depotkit.session import passing_tables, stored
 from depotkit.sources.jdbc import merge_statement
+from depotkit.sources.storage import exists
 from depotkit.sources.tables import VersionedTable, insert_values, log_append, read_table
 from depotkit.sources.topics import Topic, topic_publish, topic_replay
 
@@ -180,3 +184,32 @@ def test_json_escapes_quotes_and_keeps_big_ids(spark):
     big = spark.createDataFrame([(2 ** 62 + 7, None)], "shk_id long, tare_id long")
     value = encode_json(big, ["shk_id", "tare_id"]).collect()[0]["value"]
     assert json.loads(bytes(value)) == {"shk_id": 2 ** 62 + 7, "tare_id": None}
+
+
+def test_sparing_disk_leaves_no_shuffle_files(spark):
+    folders = [d.getPath() for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled():
+        return {f for top in folders for _, _, names in os.walk(top) for f in names if f.startswith("shuffle_")}
+
+    before = shuffled()
+    df = spark.range(1000).repartition(5, "id")
+    stored(df, "kept-files")
+    assert shuffled() - before
+    before = shuffled()
+    table = stored(df, "no-files", spare_disk=True)
+    until = time.time() + 20
+    while (left := shuffled() - before) and time.time() < until:
+        time.sleep(0.1)
+    assert not left
+    assert table.count() == 1000
+
+
+def test_passing_tables_are_deleted_and_others_stay(spark):
+    with passing_tables(spark) as passing:
+        gone = passing(spark.range(5), "gone")
+        stays = stored(gone.selectExpr("id * 2 AS id"), "stays")
+        files = gone.inputFiles()
+        assert gone.count() == 5 and all(exists(spark, f) for f in files)
+    assert not any(exists(spark, f) for f in files)
+    assert sorted(r.id for r in stays.collect()) == [0, 2, 4, 6, 8]
